@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import activity, emojis, mentions
-from .sources.posts import read_emoji_names, read_posts
+from .plans import activity, approximate, drops, emojis, mentions, network, suggest
+from .session import work_dir
+from .sources.posts import read_emoji_names, read_post_lines, read_posts
 
 
 # Busiest days and authors
@@ -192,3 +193,58 @@ def top_emojis_with_shortcodes(spark: SparkSession, folder: str) -> DataFrame:
     return emojis.top_emojis_with_shortcodes(
         read_posts(spark, folder), read_emoji_names(spark, folder)
     )
+
+
+# Delivered lines
+def scan_post_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return drops.scan_post_lines(read_post_lines(spark, folder))
+
+
+def quarantine_post_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the quarantine to its own table under the shared folder and
+    returns that table."""
+    out = work_dir(spark, "quarantine")
+    drops.quarantine_post_lines(read_post_lines(spark, folder)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def ingest_post_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the delivered lines into a posts table and a quarantine under the
+    shared folder and returns the posts table."""
+    posts_path, _ = drops.ingest_post_lines(spark, read_post_lines(spark, folder), work_dir(spark, "ingest"))
+    return drops.read_ingested(spark, posts_path)
+
+
+# Mention network
+def mention_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return network.mention_pagerank(read_posts(spark, folder))
+
+
+def mention_components(spark: SparkSession, folder: str) -> DataFrame:
+    return network.mention_components(read_posts(spark, folder))
+
+
+# Approximate reports
+def approx_distinct_authors_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_distinct_authors_per_day(read_posts(spark, folder))
+
+
+def approx_distinct_handles(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_distinct_handles(read_posts(spark, folder))
+
+
+def approx_top_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_top_mentions(read_posts(spark, folder))
+
+
+def approx_emoji_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_emoji_counts(read_posts(spark, folder))
+
+
+def author_activity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.author_activity_quantiles(read_posts(spark, folder))
+
+
+# Emoji suggestion
+def emoji_suggestion_model(spark: SparkSession, folder: str) -> DataFrame:
+    return suggest.emoji_suggestions(read_posts(spark, folder))

@@ -10,12 +10,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 POSTS = "posts"
 POST_LINES = "post_lines"
 EMOJI_NAMES = "emoji_names"
 
 
+# The captured posts table, declared for stream sources (which never infer).
+POSTS_SCHEMA = T.StructType.fromDDL(
+    "id bigint, url string, date string, content string, "
+    "user struct<username: string, display_name: string, id: bigint, verified: boolean, "
+    "followers_count: bigint>, lang string, reply_count bigint, retweet_count bigint, "
+    "like_count bigint, quote_count bigint, conversation_id bigint, in_reply_to_id bigint, "
+    "mentioned_users array<struct<username: string, id: bigint>>, source_label string, "
+    "scraped_at timestamp"
+)
+POST_LINES_SCHEMA = T.StructType.fromDDL("file string, line_no bigint, line string")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -32,7 +45,3 @@ def read_post_lines(spark: SparkSession, folder: str) -> DataFrame:
 def read_emoji_names(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, EMOJI_NAMES)
 
-
-def author(posts: DataFrame) -> F.Column:
-    """The author handle of a post; null when ``user`` or its name is null."""
-    return F.col("user.username")

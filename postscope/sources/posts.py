@@ -9,16 +9,15 @@ filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 POSTS = "posts"
 POST_LINES = "post_lines"
 EMOJI_NAMES = "emoji_names"
 
 
-# The captured posts table, declared for stream sources (which never infer).
-POSTS_SCHEMA = T.StructType.fromDDL(
+# The captured posts table as DDL, declared for stream sources (which never
+# infer a schema).
+POSTS_SCHEMA = (
     "id bigint, url string, date string, content string, "
     "user struct<username: string, display_name: string, id: bigint, verified: boolean, "
     "followers_count: bigint>, lang string, reply_count bigint, retweet_count bigint, "
@@ -26,7 +25,7 @@ POSTS_SCHEMA = T.StructType.fromDDL(
     "mentioned_users array<struct<username: string, id: bigint>>, source_label string, "
     "scraped_at timestamp"
 )
-POST_LINES_SCHEMA = T.StructType.fromDDL("file string, line_no bigint, line string")
+POST_LINES_SCHEMA = "file string, line_no bigint, line string"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

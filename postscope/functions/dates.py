@@ -61,3 +61,11 @@ def post_day_utc(c: Column | str) -> Column:
 def post_day_utc_label(c: Column | str) -> Column:
     """``post_day_utc`` as 'yyyy-MM-dd' text, the label the notebook printed."""
     return F.date_format(post_day_utc(c), "yyyy-MM-dd")
+
+
+# The same rules in DuckDB SQL, for checking reports against an independent
+# engine.  ``{c}`` is the date text column.
+POST_DAY_EXPR_SQL = (
+    "(CASE WHEN regexp_full_match({c}, '" + ISO_DATETIME[1:-1] + "') "
+    "THEN CAST(try_strptime(substr({c}, 1, 10), '%Y-%m-%d') AS DATE) END)"
+)

@@ -155,3 +155,13 @@ def emoji_display(key: Column | str) -> Column:
 def emoji_keys(c: Column | str) -> Column:
     """Array of canonical keys of the emoji in the text, in text order."""
     return F.transform(emoji_tokens(c), lambda t: F.replace(t, F.lit(VS16), F.lit("")))
+
+
+# The same rules in DuckDB SQL (RE2), for checking reports against an
+# independent engine.  ``{c}`` is the text column, ``{k}`` a key column.
+EMOJI_TOKENS_EXPR_SQL = "regexp_extract_all({c}, '" + EMOJI_TOKEN_PATTERN_PORTABLE + "')"
+EMOJI_KEY_EXPR_SQL = "replace({k}, chr(65039), '')"
+EMOJI_DISPLAY_EXPR_SQL = (
+    "regexp_replace(regexp_replace({k}, '(" + TEXT_DEFAULT_CLASS + ")', '\\1' || chr(65039), 'g'), "
+    "chr(65039) || '(" + SKIN_TONE_CLASS + ")', '\\1', 'g')"
+)

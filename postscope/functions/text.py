@@ -56,3 +56,10 @@ def colon_tokens(c: Column | str, pattern: str = COLON_TOKEN_PATTERN) -> Column:
 def casefold_handle(c: Column | str) -> Column:
     """Handle folded by the Unicode default full lowercase mapping."""
     return F.lower(_col(c))
+
+
+# The same extractors in DuckDB SQL (RE2), for checking reports against an
+# independent engine.  ``{c}`` is the text column.
+MENTIONS_EXPR_SQL = "regexp_extract_all({c}, '" + MENTION_PATTERN + "', 1)"
+HASHTAGS_EXPR_SQL = "regexp_extract_all({c}, '" + HASHTAG_PATTERN + "', 1)"
+COLON_TOKENS_EXPR_SQL = "regexp_extract_all({c}, '" + COLON_TOKEN_PATTERN + "')"

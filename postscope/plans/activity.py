@@ -25,7 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import dates
+from ..functions import dates, sqltext
 from ..operators.captures import latest_captures
 from ..operators.ranking import leader, top_k
 
@@ -153,13 +153,14 @@ def author_day_rank(posts: DataFrame) -> DataFrame:
     share a rank); ``row_rank`` is the position by posts descending, then
     username."""
     counts = day_author_counts(posts).where(F.col("username").isNotNull())
-    w = Window.partitionBy("day").orderBy(F.desc("user_posts"), F.asc("username"))
+    by_posts = Window.partitionBy("day").orderBy(F.desc("user_posts"))
+    by_posts_then_name = Window.partitionBy("day").orderBy(F.desc("user_posts"), F.asc("username"))
     return counts.select(
         "day",
         "username",
         "user_posts",
-        F.rank().over(w).alias("day_rank"),
-        F.row_number().over(w).alias("row_rank"),
+        F.rank().over(by_posts).alias("day_rank"),
+        F.row_number().over(by_posts_then_name).alias("row_rank"),
     )
 
 
@@ -224,3 +225,87 @@ def latest_post_versions(posts: DataFrame) -> DataFrame:
         ],
         count_as="captures",
     )
+
+
+# The reports above in DuckDB SQL over the table ``posts`` -------------------
+# Independent statements used to check the plans; ranking is written with
+# window functions rather than the arg-max aggregate used above.
+
+_DAYS = "SELECT " + sqltext.day("date") + ' AS day, "user".username AS username FROM posts'
+_COUNTS = (
+    "SELECT day, username, count(*) AS user_posts FROM (" + _DAYS + ") "
+    "WHERE day IS NOT NULL GROUP BY day, username"
+)
+_LEADERS = (
+    "SELECT day, username, user_posts, CAST(sum(user_posts) OVER (PARTITION BY day) AS BIGINT) AS day_posts, "
+    "row_number() OVER (PARTITION BY day ORDER BY user_posts DESC, username IS NULL, username) AS rn "
+    "FROM (" + _COUNTS + ")"
+)
+
+BUSIEST_DAYS_TOP_AUTHOR_SQL = (
+    "SELECT day, username, day_posts, user_posts FROM (" + _LEADERS + ") WHERE rn = 1 "
+    "ORDER BY day_posts DESC, day LIMIT 10"
+)
+
+TOP_AUTHOR_PER_DAY_SQL = (
+    "SELECT day, username, user_posts, day_posts FROM (" + _LEADERS + ") WHERE rn = 1"
+)
+
+MAX_AUTHOR_POSTS_PER_DAY_SQL = (
+    "SELECT day, max(user_posts) AS max_user_posts FROM (" + _COUNTS + ") GROUP BY day"
+)
+
+POSTS_PER_DAY_SQL = "SELECT day, count(*) AS posts FROM (" + _DAYS + ") GROUP BY day"
+
+POSTS_PER_DAY_AUTHOR_SQL = (
+    "SELECT day, username, count(*) AS posts FROM (" + _DAYS + ") GROUP BY day, username"
+)
+
+DISTINCT_AUTHORS_PER_DAY_SQL = (
+    "SELECT day, count(DISTINCT username) AS authors, count(*) AS posts FROM (" + _DAYS + ") "
+    "WHERE day IS NOT NULL GROUP BY day"
+)
+
+TOP_DAYS_AUTHOR_BREAKDOWN_SQL = (
+    "WITH l AS (" + _LEADERS + "), "
+    "top AS (SELECT DISTINCT day, day_posts FROM l ORDER BY day_posts DESC, day LIMIT 10) "
+    "SELECT l.day, l.username, l.user_posts, l.day_posts FROM l JOIN top USING (day)"
+)
+
+AUTHOR_DAY_RANK_SQL = (
+    "SELECT day, username, user_posts, "
+    "CAST(rank() OVER (PARTITION BY day ORDER BY user_posts DESC) AS INTEGER) AS day_rank, "
+    "CAST(row_number() OVER (PARTITION BY day ORDER BY user_posts DESC, username) AS INTEGER) AS row_rank "
+    "FROM (" + _COUNTS + ") WHERE username IS NOT NULL"
+)
+
+TOP_AUTHORS_SQL = (
+    'SELECT "user".username AS username, count(*) AS posts FROM posts '
+    'WHERE "user".username IS NOT NULL GROUP BY 1 ORDER BY posts DESC, username LIMIT 10'
+)
+
+POSTS_PER_AUTHOR_SQL = (
+    "SELECT username, count(*) AS posts, min(day) AS first_day, max(day) AS last_day "
+    "FROM (" + _DAYS + ") GROUP BY username"
+)
+
+POST_DAY_SQL = "SELECT DISTINCT id, scraped_at, " + sqltext.day("date") + " AS day FROM posts"
+
+INVALID_POST_DATES_SQL = (
+    "SELECT date, count(*) AS posts, count(DISTINCT id) AS distinct_ids FROM posts "
+    "WHERE " + sqltext.day("date") + " IS NULL GROUP BY date"
+)
+
+_LATEST = (
+    "SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY scraped_at DESC) AS rn, "
+    "count(*) OVER (PARTITION BY id) AS captures FROM posts) WHERE rn = 1"
+)
+
+LATEST_POST_VERSIONS_SQL = (
+    'SELECT id, scraped_at, "user".username AS username, date, content, like_count, '
+    "retweet_count, reply_count, quote_count, captures FROM (" + _LATEST + ")"
+)
+
+BUSIEST_DAYS_DISTINCT_POSTS_SQL = BUSIEST_DAYS_TOP_AUTHOR_SQL.replace(
+    "FROM posts", "FROM (" + _LATEST + ")"
+)

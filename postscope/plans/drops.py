@@ -16,9 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import sqltext
 from ..session import checkpoint_root
 from ..sources.fetch import fetch_tuples
-from ..sources.jsonl import infer_posts_jsonl_schema, parse_post_lines, quarantine_reason, read_posts_jsonl, schema_fields
+from ..sources.jsonl import (
+    infer_posts_jsonl_schema,
+    parse_post_lines,
+    quarantine_reason,
+    read_posts_jsonl,
+    schema_fields,
+)
 from . import activity, emojis, mentions
 
 POST_FIELDS = [
@@ -144,3 +151,37 @@ def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.parquet(path)
     rest = [c for c in df.columns if c != "file"]
     return df.select("file", *rest)
+
+
+# The line-based jobs above in DuckDB SQL over the table ``post_lines`` -------
+
+_RECORDS = sqltext.POST_LINE_RECORDS_SQL
+
+SCAN_POST_LINES_SQL = (
+    "SELECT file, line_no, " + sqltext.POST_LINE_FIELDS_SQL + " FROM (" + _RECORDS + ")"
+)
+
+QUARANTINE_POST_LINES_SQL = (
+    "SELECT file, line_no, line, reason FROM (SELECT file, line_no, line, coalesce(bad_kind, "
+    "CASE WHEN coalesce(json_type(obj, '$.user') NOT IN ('OBJECT', 'NULL'), false) "
+    "OR coalesce(json_type(obj, '$.date') NOT IN ('VARCHAR', 'NULL'), false) "
+    "OR coalesce(json_type(obj, '$.content') NOT IN ('VARCHAR', 'NULL'), false) "
+    "THEN 'bad_field' END) AS reason FROM (" + _RECORDS + ")) WHERE reason IS NOT NULL"
+)
+
+INGEST_POST_LINES_SQL = (
+    "SELECT file, line_no, "
+    + sqltext.json_field("obj", "$.id", "BIGINT") + " AS id, "
+    + sqltext.json_field("obj", "$.url", "VARCHAR") + " AS url, "
+    + sqltext.json_field("obj", "$.date", "VARCHAR") + " AS date, "
+    + sqltext.json_field("obj", "$.content", "VARCHAR") + " AS content, "
+    + sqltext.json_field("obj", "$.lang", "VARCHAR") + " AS lang, "
+    + sqltext.json_field("obj", "$.conversationId", "BIGINT") + " AS conversation_id, "
+    + sqltext.json_field("obj", "$.likeCount", "BIGINT") + " AS like_count, "
+    + sqltext.json_field("obj", "$.retweetCount", "BIGINT") + " AS retweet_count, "
+    + "(CASE WHEN json_type(obj, '$.user') = 'OBJECT' THEN "
+    + sqltext.json_field("obj", "$.user.username", "VARCHAR") + " END) AS username, "
+    + "(CASE WHEN json_type(obj, '$.user') = 'OBJECT' THEN "
+    + sqltext.json_field("obj", "$.user.id", "BIGINT") + " END) AS user_id "
+    + "FROM (" + _RECORDS + ") WHERE obj IS NOT NULL"
+)

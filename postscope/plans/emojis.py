@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import dates
+from ..functions import dates, sqltext
 from ..functions.emoji import (
     EMOJI_COMPONENT_CLASS_BODY,
     emoji_display,
@@ -218,3 +218,101 @@ def top_emojis_with_shortcodes(posts: DataFrame, names: DataFrame, k: int = 10)
         F.sum("occurrences").alias("occurrences")
     )
     return _top_keys(merged, k).select(emoji_display("emoji_key").alias("emoji"), "occurrences")
+
+
+# The reports above in DuckDB SQL over ``posts`` and ``emoji_names`` ---------
+
+_KEYS = "SELECT unnest(" + sqltext.emoji_keys("content") + ") AS emoji_key FROM posts"
+_KEY_COUNTS = "SELECT emoji_key, count(*) AS occurrences FROM (" + _KEYS + ") GROUP BY emoji_key"
+_LATEST_POSTS = (
+    "(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY scraped_at DESC) AS rn "
+    "FROM posts) WHERE rn = 1)"
+)
+
+EMOJI_COUNTS_SQL = (
+    "SELECT emoji_key, " + sqltext.emoji_display("emoji_key") + " AS emoji, occurrences FROM (" + _KEY_COUNTS + ")"
+)
+
+TOP_EMOJIS_SQL = (
+    "SELECT " + sqltext.emoji_display("emoji_key") + " AS emoji, occurrences FROM (" + _KEY_COUNTS + ") "
+    "ORDER BY occurrences DESC, emoji_key LIMIT 10"
+)
+
+TOP_EMOJIS_DISTINCT_POSTS_SQL = TOP_EMOJIS_SQL.replace("FROM posts", "FROM " + _LATEST_POSTS)
+
+EMOJI_COUNTS_PER_DAY_SQL = (
+    "SELECT day, emoji_key, count(*) AS occurrences FROM (SELECT day, unnest("
+    + sqltext.emoji_keys("content") + ") AS emoji_key FROM (SELECT " + sqltext.day("date")
+    + " AS day, content FROM posts) WHERE day IS NOT NULL) GROUP BY day, emoji_key"
+)
+
+DAILY_TOP_EMOJIS_SQL = (
+    "SELECT day, emoji_key, " + sqltext.emoji_display("emoji_key") + " AS emoji, occurrences, day_rank FROM "
+    "(SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY occurrences DESC, emoji_key) AS INTEGER) "
+    "AS day_rank FROM (" + EMOJI_COUNTS_PER_DAY_SQL + ")) WHERE day_rank <= 3"
+)
+
+AUTHOR_EMOJI_USAGE_SQL = (
+    'SELECT username, emoji_key, count(*) AS occurrences FROM (SELECT "user".username AS username, '
+    "unnest(" + sqltext.emoji_keys("content") + ') AS emoji_key FROM posts WHERE "user".username IS NOT NULL) '
+    "GROUP BY username, emoji_key"
+)
+
+EMOJI_PAIRS_SQL = (
+    "WITH k AS (SELECT row_number() OVER () AS post, unnest(list_distinct("
+    + sqltext.emoji_keys("content") + ")) AS emoji_key FROM posts) "
+    "SELECT a.emoji_key AS key_a, b.emoji_key AS key_b, count(*) AS posts FROM k a JOIN k b "
+    "ON a.post = b.post AND a.emoji_key < b.emoji_key GROUP BY 1, 2"
+)
+
+ENGAGEMENT_BY_EMOJI_SQL = (
+    "SELECT emoji_key, count(*) AS posts, avg(like_count) AS mean_likes FROM (SELECT like_count, "
+    "unnest(list_distinct(" + sqltext.emoji_keys("content") + ")) AS emoji_key FROM " + _LATEST_POSTS + ") "
+    "GROUP BY emoji_key"
+)
+
+POST_EMOJIS_SQL = (
+    "SELECT DISTINCT id, scraped_at, pos, token, " + sqltext.emoji_key("token") + " AS emoji_key FROM "
+    "(SELECT id, scraped_at, unnest(generate_series(1, len(t))) :: INTEGER AS pos, unnest(t) AS token FROM "
+    "(SELECT id, scraped_at, " + sqltext.emoji_tokens("content") + " AS t FROM posts))"
+)
+
+RENDER_EMOJI_KEYS_SQL = (
+    "SELECT emoji_key, " + sqltext.emoji_display("emoji_key") + " AS display FROM (SELECT DISTINCT emoji_key "
+    "FROM (" + _KEYS + "))"
+)
+
+EMOJI_OCCURRENCE_NAMES_SQL = (
+    "SELECT o.id, o.scraped_at, o.pos, o.emoji_key, n.shortcode FROM (" + POST_EMOJIS_SQL + ") o "
+    "LEFT JOIN (SELECT " + sqltext.emoji_key("emoji") + " AS emoji_key, min(shortcode) AS shortcode "
+    "FROM emoji_names GROUP BY 1) n ON n.emoji_key = o.emoji_key"
+)
+
+_COLON = "SELECT unnest(" + sqltext.colon_tokens("content") + ") AS token FROM posts"
+
+TOP_COLON_TOKENS_SQL = (
+    "SELECT token, count(*) AS occurrences FROM (" + _COLON + ") GROUP BY token "
+    "ORDER BY occurrences DESC, token LIMIT 10"
+)
+
+POST_SHORTCODES_SQL = (
+    "SELECT DISTINCT id, scraped_at, pos, token FROM (SELECT id, scraped_at, "
+    "unnest(generate_series(1, len(t))) :: INTEGER AS pos, unnest(t) AS token FROM "
+    "(SELECT id, scraped_at, " + sqltext.colon_tokens("content") + " AS t FROM posts))"
+)
+
+RESOLVE_TYPED_SHORTCODES_SQL = (
+    "SELECT c.token, c.occurrences, " + sqltext.emoji_display(sqltext.emoji_key("n.emoji")) + " AS emoji "
+    "FROM (SELECT token, count(*) AS occurrences FROM (" + _COLON + ") GROUP BY token) c "
+    "LEFT JOIN emoji_names n ON n.shortcode = c.token"
+)
+
+TOP_EMOJIS_WITH_SHORTCODES_SQL = (
+    "WITH typed AS (SELECT unnest(regexp_extract_all(content, '" + SHORTCODE_NO_EMOJI_PATTERN + "')) AS token "
+    "FROM posts), "
+    "coded AS (SELECT " + sqltext.emoji_key("n.emoji") + " AS emoji_key FROM typed "
+    "JOIN emoji_names n ON n.shortcode = typed.token), "
+    "allkeys AS (" + _KEYS + " UNION ALL SELECT emoji_key FROM coded) "
+    "SELECT " + sqltext.emoji_display("emoji_key") + " AS emoji, count(*) AS occurrences FROM allkeys "
+    "GROUP BY emoji_key ORDER BY occurrences DESC, emoji_key LIMIT 10"
+)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import dates
+from ..functions import dates, sqltext
 from ..functions.text import casefold_handle, hashtags, mentions
 from ..operators.captures import latest_captures
 from ..operators.ranking import leader, top_k, top_n_per_group
@@ -186,3 +186,77 @@ def post_mentions(posts: DataFrame) -> DataFrame:
         .select("id", "scraped_at", (F.col("p") + 1).alias("pos"), "username")
         .distinct()
     )
+
+
+# The reports above in DuckDB SQL over the table ``posts`` -------------------
+
+_MENTIONS = "SELECT unnest(" + sqltext.mentions("content") + ") AS username FROM posts"
+_DATED_MENTIONS = (
+    "SELECT day, unnest(" + sqltext.mentions("content") + ") AS username FROM "
+    "(SELECT " + sqltext.day("date") + " AS day, content FROM posts) WHERE day IS NOT NULL"
+)
+_AUTHORED_MENTIONS = (
+    'SELECT "user".username AS author, unnest(' + sqltext.mentions("content") + ") AS username "
+    'FROM posts WHERE "user".username IS NOT NULL'
+)
+
+MENTION_COUNTS_SQL = "SELECT username, count(*) AS mentions FROM (" + _MENTIONS + ") GROUP BY username"
+
+TOP_MENTIONS_SQL = MENTION_COUNTS_SQL + " ORDER BY mentions DESC, username LIMIT 10"
+
+TOP_MENTIONS_DISTINCT_POSTS_SQL = TOP_MENTIONS_SQL.replace(
+    "FROM posts",
+    "FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY scraped_at DESC) AS rn "
+    "FROM posts) WHERE rn = 1)",
+)
+
+TOP_HASHTAGS_SQL = (
+    "SELECT tag, count(*) AS occurrences FROM (SELECT unnest(" + sqltext.hashtags("content") + ") AS tag "
+    "FROM posts) GROUP BY tag ORDER BY occurrences DESC, tag LIMIT 10"
+)
+
+MENTION_EDGES_SQL = (
+    "SELECT author, username, count(*) AS mentions FROM (" + _AUTHORED_MENTIONS + ") GROUP BY author, username"
+)
+
+MENTION_REACH_SQL = (
+    "SELECT username, count(DISTINCT author) AS authors, count(*) AS mentions FROM (" + _AUTHORED_MENTIONS + ") "
+    "GROUP BY username ORDER BY authors DESC, mentions DESC, username LIMIT 10"
+)
+
+MENTION_COUNTS_PER_DAY_SQL = (
+    "SELECT day, username, count(*) AS mentions FROM (" + _DATED_MENTIONS + ") GROUP BY day, username"
+)
+
+DAILY_TOP_MENTIONS_SQL = (
+    "SELECT day, username, mentions, day_rank FROM (SELECT *, CAST(row_number() OVER "
+    "(PARTITION BY day ORDER BY mentions DESC, username) AS INTEGER) AS day_rank FROM ("
+    + MENTION_COUNTS_PER_DAY_SQL + ")) WHERE day_rank <= 3"
+)
+
+MENTION_ACTIVITY_SPAN_SQL = (
+    "SELECT username, min(day) AS first_day, max(day) AS last_day, count(DISTINCT day) AS days, "
+    "count(*) AS mentions FROM (" + _DATED_MENTIONS + ") GROUP BY username"
+)
+
+TOP_DAYS_TOP_MENTION_SQL = (
+    "WITH d AS (SELECT " + sqltext.day("date") + " AS day FROM posts), "
+    "top AS (SELECT day, count(*) AS day_posts FROM d WHERE day IS NOT NULL GROUP BY day "
+    "ORDER BY day_posts DESC, day LIMIT 10), "
+    "m AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY mentions DESC, username) AS rn "
+    "FROM (" + MENTION_COUNTS_PER_DAY_SQL + ")) "
+    "SELECT top.day, top.day_posts, m.username, CAST(coalesce(m.mentions, 0) AS BIGINT) AS mentions "
+    "FROM top LEFT JOIN m ON m.day = top.day AND m.rn = 1"
+)
+
+TOP_MENTIONS_PLATFORM_SQL = (
+    "SELECT m.id AS user_id, min(m.username) AS username, count(*) AS mentions FROM "
+    "(SELECT unnest(mentioned_users) AS m FROM posts) WHERE m.id IS NOT NULL "
+    "GROUP BY m.id ORDER BY mentions DESC, user_id LIMIT 10"
+)
+
+POST_MENTIONS_SQL = (
+    "SELECT DISTINCT id, scraped_at, pos, username FROM (SELECT id, scraped_at, "
+    "unnest(generate_series(1, len(m))) :: INTEGER AS pos, unnest(m) AS username FROM "
+    "(SELECT id, scraped_at, " + sqltext.mentions("content") + " AS m FROM posts))"
+)

@@ -48,7 +48,10 @@ def post_day(c: Column | str) -> Column:
 def post_instant(c: Column | str) -> Column:
     """The instant a valid date-time text denotes; text without a zone is UTC."""
     c = _col(c)
-    zoned = F.when(c.rlike(_HAS_ZONE), c).otherwise(F.concat(c, F.lit("Z")))
+    # Normalise to yyyy-MM-ddTHH:mm[:ss...] with seconds present, then zone it.
+    full = F.regexp_replace(c, r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(?![:\d])", "$1T$2:00")
+    full = F.regexp_replace(full, r"^(\d{4}-\d{2}-\d{2}) ", "$1T")
+    zoned = F.when(full.rlike(_HAS_ZONE), full).otherwise(F.concat(full, F.lit("Z")))
     return F.when(post_day(c).isNotNull(), F.try_to_timestamp(zoned))
 
 

@@ -1,22 +1,28 @@
 """Emoji suggestion: learn which emoji authors attach to which words.
 
-The model is a table with one row per word: the emoji the word is most
-associated with and the strength of that association.  Association is the
-smoothed log-lift of a word and an emoji appearing in the same post,
-
-    weight(w, e) = log( (n(w, e) + 1) * N / ((n(w) + 1) * n(e)) ),
-
-counted over posts that carry emoji (N of them), where n(w, e) is the number
-of posts with both, n(w) with the word and n(e) with the emoji.  Only pairs
-seen in at least ``min_support`` posts can vote.  A post's text, with its
-emoji removed, is scored by summing the weights of its words' emoji; the
-suggestion is the emoji with the largest total (ties to the smaller key).
-Posts none of whose words vote get the most frequent emoji.
-
-Training is a handful of aggregations: word-emoji pairs are generated per post
-from that post's distinct words and distinct emoji, then counted with
-map-side partial aggregation; the per-word arg-max is an aggregate too.
-Scoring joins each post's words to the one-row-per-word model.
+The suggester pools, over the words of a post, each word's estimate of which
+emoji goes with it.  Counted over the training posts that carry emoji (N of
+them): n(e) posts with emoji e, n(w) with word w, n(w, e) with both.  Each
+word's estimate is shrunk towards the overall frequency P(e) = n(e) / N,
+
+    P(e | w) = (n(w, e) + m * P(e)) / (n(w) + m),
+
+and an emoji's score for a post with words W is the average of P(e | w) over
+W (a word the model does not know contributes P(e)):
+
+    score(e) = P(e) + sum over w in W of (P(e | w) - P(e)) / |W|.
+
+The model stores only the pairs where a word raises an emoji (P(e | w) above
+P(e), seen in at least ``min_support`` posts), so scoring a post joins its
+words to a sparse table.  Averaging keeps many weakly informative words from
+outvoting the prior: without evidence the suggestion is the most frequent
+emoji, and a word moves it only as far as the data supports.  Ties go to the
+smaller key.
+
+Training is a handful of aggregations with map-side partial counts; word-emoji
+pairs are generated per post from that post's distinct words and distinct
+emoji.  Scoring is a join of post words to the model, a sum per (post, emoji)
+and an arg-max per post.
 """
 
 from __future__ import annotations
@@ -49,13 +55,18 @@ def training_posts(posts: DataFrame) -> DataFrame:
     ).where(F.col("content").isNotNull())
 
 
-def train(examples: DataFrame, min_support: int = 3) -> DataFrame:
-    """The word-vote model ``(word, emoji_key, weight)`` from training
-    examples ``(id, words, keys)``."""
+def train(
+    examples: DataFrame, min_support: int = 3, shrinkage: float = 20.0
+) -> tuple[DataFrame, DataFrame]:
+    """``(model, prior)`` from training examples ``(id, words, keys)``:
+    model ``(word, emoji_key, raise)`` with ``raise = P(e | w) - P(e)`` and
+    prior ``(emoji_key, p)``."""
     tagged = examples.where(F.size("keys") > 0)
-    n_posts = tagged.count()
-    emoji_freq = tagged.select(F.explode("keys").alias("emoji_key")).groupBy("emoji_key").agg(
-        F.count(F.lit(1)).alias("n_e")
+    n_posts = float(tagged.count())
+    prior = (
+        tagged.select(F.explode("keys").alias("emoji_key"))
+        .groupBy("emoji_key")
+        .agg((F.count(F.lit(1)) / F.lit(n_posts)).alias("p"))
     )
     word_freq = tagged.select(F.explode("words").alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_w")
@@ -67,26 +78,22 @@ def train(examples: DataFrame, min_support: int = 3) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_we"))
         .where(F.col("n_we") >= min_support)
     )
-    scored = (
+    m = F.lit(shrinkage)
+    model = (
         pairs.join(word_freq, "word")
-        .join(emoji_freq, "emoji_key")
+        .join(prior, "emoji_key")
         .select(
             "word",
             "emoji_key",
-            F.log(
-                (F.col("n_we") + 1) * F.lit(float(n_posts)) / ((F.col("n_w") + 1) * F.col("n_e"))
-            ).alias("weight"),
+            ((F.col("n_we") + m * F.col("p")) / (F.col("n_w") + m) - F.col("p")).alias("raise"),
         )
-        .where(F.col("weight") > 0)
-    )
-    best = scored.groupBy("word").agg(
-        F.min(F.struct((-F.col("weight")).alias("neg"), F.col("emoji_key").alias("key"))).alias("b")
+        .where(F.col("raise") > 0)
     )
-    return best.select("word", F.col("b.key").alias("emoji_key"), (-F.col("b.neg")).alias("weight"))
+    return model, prior
 
 
 def most_frequent_emoji(examples: DataFrame) -> str | None:
-    """The most frequent emoji key, the fallback suggestion."""
+    """The most frequent emoji key, the suggestion without evidence."""
     counts = examples.select(F.explode("keys").alias("emoji_key")).groupBy("emoji_key").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -94,24 +101,33 @@ def most_frequent_emoji(examples: DataFrame) -> str | None:
     return best["emoji_key"] if best else None
 
 
-def suggest(examples: DataFrame, model: DataFrame, fallback: str | None) -> DataFrame:
+def suggest(
+    examples: DataFrame, model: DataFrame, prior: DataFrame, fallback: str | None
+) -> DataFrame:
     """Suggestion per example ``(id, words, ...)``: ``id``, ``emoji_key``, ``score``."""
-    votes = (
-        examples.select("id", F.explode("words").alias("word"))
+    fallback_row = prior.where(F.col("emoji_key") == F.lit(fallback)).first()
+    base = fallback_row["p"] if fallback_row else 0.0
+    evidence = (
+        examples.select("id", F.size("words").alias("n_words"), F.explode("words").alias("word"))
         .join(model, "word")
         .groupBy("id", "emoji_key")
-        .agg(F.sum("weight").alias("score"))
+        .agg(F.sum(F.col("raise") / F.col("n_words")).alias("lift"))
+        .join(prior, "emoji_key")
+        .select("id", "emoji_key", (F.col("p") + F.col("lift")).alias("score"))
         .groupBy("id")
         .agg(leader("score", "emoji_key", nulls_lose=False).alias("b"))
         .select("id", F.col("b.key").alias("emoji_key"), F.col("b.count").alias("score"))
     )
+    beats_prior = (F.col("score") > F.lit(base)) | (
+        (F.col("score") == F.lit(base)) & (F.col("emoji_key") < F.lit(fallback))
+    )
     return (
         examples.select("id")
-        .join(votes, "id", "left")
+        .join(evidence, "id", "left")
         .select(
             "id",
-            F.coalesce("emoji_key", F.lit(fallback).cast("string")).alias("emoji_key"),
-            F.coalesce("score", F.lit(0.0)).alias("score"),
+            F.when(beats_prior, F.col("emoji_key")).otherwise(F.lit(fallback).cast("string")).alias("emoji_key"),
+            F.when(beats_prior, F.col("score")).otherwise(F.lit(base)).alias("score"),
         )
     )
 
@@ -122,9 +138,9 @@ def emoji_suggestions(posts: DataFrame, min_support: int = 3) -> DataFrame:
     the post itself carries the suggested emoji; null for emoji-free posts)."""
     checkpoint_root(posts.sparkSession)
     examples = training_posts(posts).checkpoint()
-    model = train(examples, min_support)
+    model, prior = train(examples, min_support)
     fallback = most_frequent_emoji(examples)
-    suggestions = suggest(examples, model, fallback)
+    suggestions = suggest(examples, model, prior, fallback)
     return suggestions.join(examples.select("id", "keys"), "id").select(
         "id",
         emoji_display("emoji_key").alias("emoji"),

@@ -60,3 +60,41 @@ def leader(count: Column | str, key: Column | str, nulls_lose: bool = True) -> C
     fields.append(key.alias("key"))
     best = F.min(F.struct(*fields))
     return F.struct((-best["neg"]).alias("count"), best["key"].alias("key"))
+
+
+def positions_within(
+    df: DataFrame, group: Sequence[str], order: Order, name: str = "position", partitions: int | None = None
+) -> DataFrame:
+    """1-based position of each row within its ``group`` in ``order``, for
+    groups of any size.
+
+    A window partitioned by ``group`` sorts a whole group in one task.  Here
+    the rows are range-partitioned on (group, order) instead, so a large group
+    spreads over many balanced tasks.  Each task numbers its own rows; the
+    number of rows of the same group in earlier partitions -- a small table of
+    one row per (partition, group) -- is added as an offset.  ``order`` must
+    make rows unique within a group.  The range-partitioned rows are
+    checkpointed so both uses see one partition assignment."""
+    from ..session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(n, *[F.col(g) for g in group], *_cols(order))
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
+    )
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part", *group).orderBy(*_cols(order)))
+    )
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("_part", *group)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .select("_part", *group, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    )
+    return (
+        local.join(offsets, ["_part", *group])
+        .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
+        .drop("_part", "_local", "_offset")
+    )

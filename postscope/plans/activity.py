@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..functions import dates, sqltext
 from ..operators.captures import latest_captures
-from ..operators.ranking import leader, top_k
+from ..operators.ranking import leader, positions_within, top_k
 
 DayFn = Callable[[Column], Column]
 
@@ -151,16 +151,27 @@ def author_day_rank(posts: DataFrame) -> DataFrame:
 
     ``day_rank`` is 1 + the number of authors with strictly more posts (ties
     share a rank); ``row_rank`` is the position by posts descending, then
-    username."""
+    username.
+
+    No day is sorted in a single task.  ``day_rank`` comes from a histogram
+    of post counts per day (one row per distinct count), whose running totals
+    are joined back by (day, count).  ``row_rank`` uses ``positions_within``,
+    which spreads a day's authors over range partitions."""
     counts = day_author_counts(posts).where(F.col("username").isNotNull())
-    by_posts = Window.partitionBy("day").orderBy(F.desc("user_posts"))
-    by_posts_then_name = Window.partitionBy("day").orderBy(F.desc("user_posts"), F.asc("username"))
-    return counts.select(
+    histogram = counts.groupBy("day", "user_posts").agg(F.count(F.lit(1)).alias("authors"))
+    above = Window.partitionBy("day").orderBy(F.desc("user_posts")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    ranks = histogram.select(
         "day",
-        "username",
         "user_posts",
-        F.rank().over(by_posts).alias("day_rank"),
-        F.row_number().over(by_posts_then_name).alias("row_rank"),
+        (F.coalesce(F.sum("authors").over(above), F.lit(0)) + 1).cast("int").alias("day_rank"),
+    )
+    positioned = positions_within(
+        counts, ["day"], [F.desc("user_posts"), F.asc("username")], name="row_rank"
+    )
+    return positioned.join(ranks, ["day", "user_posts"]).select(
+        "day", "username", "user_posts", "day_rank", "row_rank"
     )
 
 

@@ -61,7 +61,9 @@ def top_emojis(posts: DataFrame, k: int = 10) -> DataFrame:
 
 def top_emojis_distinct_posts(posts: DataFrame, k: int = 10) -> DataFrame:
     """The most used emoji counting each post once (its latest capture)."""
-    return top_emojis(latest_captures(posts, ["content"]), k)
+    latest = latest_captures(posts, derived={"keys": emoji_keys("content")})
+    counts = _count_keys(latest.select(F.explode("keys").alias("emoji_key")))
+    return _top_keys(counts, k).select(emoji_display("emoji_key").alias("emoji"), "occurrences")
 
 
 def emoji_counts_per_day(posts: DataFrame) -> DataFrame:
@@ -123,10 +125,10 @@ def emoji_pairs(posts: DataFrame) -> DataFrame:
 
 def engagement_by_emoji(posts: DataFrame) -> DataFrame:
     """Per key: distinct posts using it and their mean likes, latest captures."""
-    latest = latest_captures(posts, ["content", "like_count"])
-    per_post = latest.select(
-        "like_count", F.explode(F.array_distinct(emoji_keys("content"))).alias("emoji_key")
+    latest = latest_captures(
+        posts, ["like_count"], derived={"keys": F.array_distinct(emoji_keys("content"))}
     )
+    per_post = latest.select("like_count", F.explode("keys").alias("emoji_key"))
     return per_post.groupBy("emoji_key").agg(
         F.count(F.lit(1)).alias("posts"), F.avg("like_count").cast("double").alias("mean_likes")
     )

@@ -37,7 +37,13 @@ def top_mentions(posts: DataFrame, k: int = 10) -> DataFrame:
 
 def top_mentions_distinct_posts(posts: DataFrame, k: int = 10) -> DataFrame:
     """The most mentioned handles counting each post once (latest capture)."""
-    return top_mentions(latest_captures(posts, ["content"]), k)
+    latest = latest_captures(posts, derived={"handles": mentions("content")})
+    counts = (
+        latest.select(F.explode("handles").alias("username"))
+        .groupBy("username")
+        .agg(F.count(F.lit(1)).alias("mentions"))
+    )
+    return top_k(counts, k, [F.desc("mentions"), F.asc("username")])
 
 
 def top_mentions_casefold(posts: DataFrame, k: int = 10) -> DataFrame:

@@ -47,12 +47,15 @@ def post_words(text: F.Column) -> F.Column:
 
 def training_posts(posts: DataFrame) -> DataFrame:
     """One row per post (latest capture): ``id``, ``words``, ``keys``."""
-    latest = latest_captures(posts, ["content"])
-    return latest.select(
-        "id",
-        post_words(F.col("content")).alias("words"),
-        F.array_distinct(emoji_keys("content")).alias("keys"),
-    ).where(F.col("content").isNotNull())
+    latest = latest_captures(
+        posts,
+        derived={
+            "has_text": F.col("content").isNotNull(),
+            "words": post_words(F.col("content")),
+            "keys": F.array_distinct(emoji_keys("content")),
+        },
+    )
+    return latest.where("has_text").select("id", "words", "keys")
 
 
 def train(

@@ -300,7 +300,7 @@ POSTS_PER_AUTHOR_SQL = (
     "FROM (" + _DAYS + ") GROUP BY username"
 )
 
-POST_DAY_SQL = "SELECT DISTINCT id, scraped_at, " + sqltext.day("date") + " AS day FROM posts"
+POST_DAY_SQL = "SELECT DISTINCT id, timezone('UTC', scraped_at) AS scraped_at, " + sqltext.day("date") + " AS day FROM posts"
 
 INVALID_POST_DATES_SQL = (
     "SELECT date, count(*) AS posts, count(DISTINCT id) AS distinct_ids FROM posts "
@@ -313,7 +313,7 @@ _LATEST = (
 )
 
 LATEST_POST_VERSIONS_SQL = (
-    'SELECT id, scraped_at, "user".username AS username, date, content, like_count, '
+    "SELECT id, timezone('UTC', scraped_at) AS scraped_at, \"user\".username AS username, date, content, like_count, "
     "retweet_count, reply_count, quote_count, captures FROM (" + _LATEST + ")"
 )
 

@@ -146,11 +146,20 @@ def ingest_post_lines(spark: SparkSession, lines: DataFrame, out: str) -> tuple[
     return posts_path, quarantine_path
 
 
+INGESTED_POSTS_SCHEMA = (
+    "file string, line_no bigint, id bigint, url string, date string, content string, "
+    "lang string, conversation_id bigint, like_count bigint, retweet_count bigint, "
+    "username string, user_id bigint"
+)
+
+
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
-    """An ingested table with ``file`` back as an ordinary leading column."""
-    df = spark.read.parquet(path)
-    rest = [c for c in df.columns if c != "file"]
-    return df.select("file", *rest)
+    """The ingested posts table, ``file`` back as an ordinary leading column.
+
+    The schema is declared so file names are never re-typed by partition
+    value inference."""
+    df = spark.read.schema(INGESTED_POSTS_SCHEMA).parquet(path)
+    return df.select("file", *[c for c in df.columns if c != "file"])
 
 
 # The line-based jobs above in DuckDB SQL over the table ``post_lines`` -------

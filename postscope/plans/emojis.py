@@ -276,7 +276,7 @@ ENGAGEMENT_BY_EMOJI_SQL = (
 POST_EMOJIS_SQL = (
     "SELECT DISTINCT id, scraped_at, pos, token, " + sqltext.emoji_key("token") + " AS emoji_key FROM "
     "(SELECT id, scraped_at, unnest(generate_series(1, len(t))) :: INTEGER AS pos, unnest(t) AS token FROM "
-    "(SELECT id, scraped_at, " + sqltext.emoji_tokens("content") + " AS t FROM posts))"
+    "(SELECT id, timezone('UTC', scraped_at) AS scraped_at, " + sqltext.emoji_tokens("content") + " AS t FROM posts))"
 )
 
 RENDER_EMOJI_KEYS_SQL = (
@@ -300,7 +300,7 @@ TOP_COLON_TOKENS_SQL = (
 POST_SHORTCODES_SQL = (
     "SELECT DISTINCT id, scraped_at, pos, token FROM (SELECT id, scraped_at, "
     "unnest(generate_series(1, len(t))) :: INTEGER AS pos, unnest(t) AS token FROM "
-    "(SELECT id, scraped_at, " + sqltext.colon_tokens("content") + " AS t FROM posts))"
+    "(SELECT id, timezone('UTC', scraped_at) AS scraped_at, " + sqltext.colon_tokens("content") + " AS t FROM posts))"
 )
 
 RESOLVE_TYPED_SHORTCODES_SQL = (

@@ -264,5 +264,5 @@ TOP_MENTIONS_PLATFORM_SQL = (
 POST_MENTIONS_SQL = (
     "SELECT DISTINCT id, scraped_at, pos, username FROM (SELECT id, scraped_at, "
     "unnest(generate_series(1, len(m))) :: INTEGER AS pos, unnest(m) AS username FROM "
-    "(SELECT id, scraped_at, " + sqltext.mentions("content") + " AS m FROM posts))"
+    "(SELECT id, timezone('UTC', scraped_at) AS scraped_at, " + sqltext.mentions("content") + " AS m FROM posts))"
 )

@@ -248,3 +248,16 @@ def author_activity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 # Emoji suggestion
 def emoji_suggestion_model(spark: SparkSession, folder: str) -> DataFrame:
     return suggest.emoji_suggestions(read_posts(spark, folder))
+
+
+# Further reports
+def daily_top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    return mentions.daily_top_hashtags(read_posts(spark, folder))
+
+
+def mention_case_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return mentions.mention_case_variants(read_posts(spark, folder))
+
+
+def capture_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.capture_delay_quantiles(read_posts(spark, folder))

@@ -56,6 +56,25 @@ def approx_emoji_counts(posts: DataFrame, depth: int = 5, width: int = 8192) ->
     )
 
 
+def capture_delay_quantiles(
+    posts: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.97, 0.99), accuracy: int = 100000
+) -> DataFrame:
+    """How late posts are captured: approximate quantiles of the minutes
+    between the posting instant and each capture, over captures with a valid
+    posting time.  The tail tells a stream how long to keep a day open."""
+    delays = posts.select(
+        (
+            (F.unix_micros("scraped_at") - F.unix_micros(dates.post_instant("date"))) / F.lit(60e6)
+        ).alias("minutes")
+    ).where(F.col("minutes").isNotNull())
+    qs = delays.agg(F.percentile_approx("minutes", list(quantiles), accuracy).alias("v"))
+    return qs.select(
+        F.explode(
+            F.arrays_zip(F.array(*[F.lit(q) for q in quantiles]).alias("q"), F.col("v").alias("m"))
+        ).alias("z")
+    ).select(F.col("z.q").cast("double").alias("q"), F.col("z.m").cast("double").alias("delay_minutes"))
+
+
 def author_activity_quantiles(posts: DataFrame, accuracy: int = 100000) -> DataFrame:
     """Approximate 0.5, 0.9 and 0.99 quantiles of posts per named author."""
     per_author = (

@@ -166,6 +166,42 @@ def top_days_top_mention(posts: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def daily_top_hashtags(posts: DataFrame, n: int = 3) -> DataFrame:
+    """Per posting day, the ``n`` most used #tags with their rank."""
+    dated = posts.select(dates.post_day("date").alias("day"), "content").where(
+        F.col("day").isNotNull()
+    )
+    counts = (
+        dated.select("day", F.explode(hashtags("content")).alias("tag"))
+        .groupBy("day", "tag")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+    )
+    return top_n_per_group(
+        counts, ["day"], n, [F.desc("occurrences"), F.asc("tag")], rank_col="day_rank"
+    )
+
+
+def mention_case_variants(posts: DataFrame) -> DataFrame:
+    """Handles mentioned in more than one letter case: the folded handle, how
+    many spellings occur, all their mentions and the most used spelling.
+
+    Counts are taken per exact spelling first, so a popular handle reaches
+    the folding step as a handful of rows, not one row per mention."""
+    spellings = mention_counts(posts).select(
+        casefold_handle("username").alias("handle"), "username", "mentions"
+    )
+    return (
+        spellings.groupBy("handle")
+        .agg(
+            F.count(F.lit(1)).alias("variants"),
+            F.sum("mentions").alias("mentions"),
+            leader("mentions", "username", nulls_lose=False).alias("top"),
+        )
+        .where(F.col("variants") > 1)
+        .select("handle", "variants", "mentions", F.col("top.key").alias("top_variant"))
+    )
+
+
 def top_mentions_platform(posts: DataFrame, k: int = 10) -> DataFrame:
     """The most mentioned accounts by the platform's own mention links."""
     counts = (
@@ -266,3 +302,17 @@ POST_MENTIONS_SQL = (
     "unnest(generate_series(1, len(m))) :: INTEGER AS pos, unnest(m) AS username FROM "
     "(SELECT id, timezone('UTC', scraped_at) AS scraped_at, " + sqltext.mentions("content") + " AS m FROM posts))"
 )
+
+DAILY_TOP_HASHTAGS_SQL = (
+    "SELECT day, tag, occurrences, day_rank FROM (SELECT *, CAST(row_number() OVER "
+    "(PARTITION BY day ORDER BY occurrences DESC, tag) AS INTEGER) AS day_rank FROM "
+    "(SELECT day, tag, count(*) AS occurrences FROM (SELECT day, unnest(" + sqltext.hashtags("content")
+    + ") AS tag FROM (SELECT " + sqltext.day("date") + " AS day, content FROM posts) "
+    "WHERE day IS NOT NULL) GROUP BY day, tag)) WHERE day_rank <= 3"
+)
+
+MENTION_CASE_VARIANTS_SQL = (
+    "SELECT lower(username) AS handle, count(*) AS variants, sum(mentions) :: BIGINT AS mentions, "
+    "arg_min(username, (-mentions, username)) AS top_variant FROM (" + MENTION_COUNTS_SQL + ") "
+    "GROUP BY lower(username) HAVING count(*) > 1"
+)

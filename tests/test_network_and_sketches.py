@@ -193,3 +193,20 @@ def test_suggestions_learn_word_associations(spark):
     baseline = suggest.accuracy(test.select("id").withColumn("emoji_key", F.lit(fallback)), test)
     assert fallback == "❤"
     assert held_out > 0.95 > baseline
+
+
+def test_capture_delay_quantiles_rank_error(spark, folder, posts_py):
+    delays = []
+    for p in posts_py:
+        if brute.day(p["date"]) is None:
+            continue
+        t = p["date"] if brute.re.search(r"(Z|[+-]\d\d:\d\d)$", p["date"]) else p["date"] + "Z"
+        posted = brute.dt.datetime.fromisoformat(t.replace(" ", "T", 1).replace("Z", "+00:00"))
+        delays.append((p["scraped_at"] - posted).total_seconds() / 60)
+    delays.sort()
+    n = len(delays)
+    got = {r["q"]: r["delay_minutes"] for r in approximate.capture_delay_quantiles(read_posts(spark, folder)).collect()}
+    assert sorted(got) == [0.5, 0.9, 0.97, 0.99]
+    for q, v in got.items():
+        assert sum(1 for x in delays if x < v - 1e-6) <= (q + 0.01) * n
+        assert sum(1 for x in delays if x <= v + 1e-6) >= (q - 0.01) * n

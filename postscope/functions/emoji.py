@@ -109,16 +109,17 @@ EMOJI_TOKEN_PATTERN_PORTABLE = (
 # Every character that can start a non-keycap token lies in one of these few
 # blocks; a position outside them is rejected with a handful of comparisons
 # instead of a walk through the full emoji classes.
-START_BLOCKS_CLASS = r"[\xA9\xAE\x{203C}-\x{3299}\x{1F000}-\x{1FAFF}]"
+START_BLOCKS_CLASS = r"[0-9#*\xA9\xAE\x{203C}-\x{3299}\x{1F000}-\x{1FAFF}]"
 assert all(
     lo in (0xA9, 0xAE) or 0x203C <= lo and hi <= 0x3299 or 0x1F000 <= lo and hi <= 0x1FAFF
     for lo, hi in ELEMENT_RANGES + REGIONAL_INDICATORS
 )
-# Spark's pattern: the same grammar with the keycap tried first (its base is
-# ASCII) and a one-character look-ahead guarding the other alternatives.
+# Spark's pattern: the same grammar behind a single one-character look-ahead,
+# so most positions cost one small class test.  A keycap base (ASCII) goes to
+# the keycap alternative only; every other character skips it.
 EMOJI_TOKEN_PATTERN = (
-    "(?:[0-9#*]" + _VS + r"?\x{20E3}"
-    + "|(?=" + START_BLOCKS_CLASS + ")(?:" + REGIONAL_CLASS + "{2}"
+    "(?=" + START_BLOCKS_CLASS + ")(?:[0-9#*]" + _VS + r"?\x{20E3}"
+    + "|(?![0-9#*])(?:" + REGIONAL_CLASS + "{2}"
     + r"|\x{1F3F4}" + _char_class(TAG_SPECS) + r"+\x{E007F}"
     + "|" + _ELEMENT + r"(?:\x{200D}" + _ELEMENT + ")*"
     + "))"

@@ -33,8 +33,12 @@ SHORTCODE_NO_EMOJI_PATTERN = ":[^:" + WHITESPACE_CLASS + EMOJI_COMPONENT_CLASS_B
 
 
 def emoji_rows(posts: DataFrame, *keep: str) -> DataFrame:
-    """One row per emoji occurrence: ``keep`` columns and ``emoji_key``."""
-    return posts.select(*keep, F.explode(emoji_keys("content")).alias("emoji_key"))
+    """One row per emoji occurrence: ``keep`` columns and ``emoji_key``.
+
+    Tokens are exploded first and keyed one by one, which keeps the plan free
+    of array lambdas."""
+    tokens = posts.select(*keep, F.explode(emoji_tokens("content")).alias("token"))
+    return tokens.select(*keep, emoji_key("token").alias("emoji_key"))
 
 
 def _count_keys(rows: DataFrame, *group: str) -> DataFrame:

@@ -65,6 +65,28 @@ def read_snapshot(spark: SparkSession, out: str, before: int | None = None) -> D
     return snaps.where(F.col("batch_id") == newest).drop("batch_id")
 
 
+class Snapshots:
+    """The snapshot table of one running report.
+
+    Remembers the last micro-batch it wrote, so the next micro-batch reads
+    that snapshot directly; after a restart (or a replayed micro-batch) it
+    falls back to finding the newest older snapshot in the folder."""
+
+    def __init__(self, out: str):
+        self.out = out
+        self.last: int | None = None
+
+    def previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        if self.last is not None and self.last < batch_id:
+            return spark.read.parquet(f"{self.out}/batch_id={self.last}")
+        return read_snapshot(spark, self.out, before=batch_id)
+
+    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
+        write_snapshot(df, self.out, batch_id)
+        self.last = batch_id
+        return df.sparkSession.read.parquet(f"{self.out}/batch_id={batch_id}")
+
+
 def _overlay(prev: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
     """``updates`` plus the rows of ``prev`` whose keys were not updated."""
     if prev is None:
@@ -100,12 +122,12 @@ def _start_running_top_k(
     name: str | None,
 ) -> StreamingQuery:
     order = [F.desc(count), F.asc(key)]
+    snapshots = Snapshots(out)
 
     def handle(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        prev = read_snapshot(spark, out, before=batch_id)
+        prev = snapshots.previous(updates.sparkSession, batch_id)
         merged = _overlay(prev, updates.select(key, count), [key])
-        write_snapshot(top_k(merged, k, order), out, batch_id)
+        snapshots.write(top_k(merged, k, order), batch_id)
 
     return _start(counts, handle, checkpoint, trigger, name)
 
@@ -165,9 +187,11 @@ def start_posts_per_day(
         .agg(F.count(F.lit(1)).alias("posts"))
     )
 
+    snapshots = Snapshots(out)
+
     def handle(updates: DataFrame, batch_id: int) -> None:
-        prev = read_snapshot(updates.sparkSession, out, before=batch_id)
-        write_snapshot(_overlay(prev, updates, ["day"]), out, batch_id)
+        prev = snapshots.previous(updates.sparkSession, batch_id)
+        snapshots.write(_overlay(prev, updates, ["day"]), batch_id)
 
     return _start(counts, handle, checkpoint, trigger, name)
 
@@ -194,7 +218,8 @@ def start_busiest_days_top_author(
         .rollup("day", "username")
         .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("level"))
     )
-    days_out, leaders_out, top_out = f"{out}/days", f"{out}/leaders", f"{out}/top"
+    days_snaps, leader_snaps = Snapshots(f"{out}/days"), Snapshots(f"{out}/leaders")
+    top_out = f"{out}/top"
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
@@ -203,17 +228,15 @@ def start_busiest_days_top_author(
         pair_updates = updates.where(F.col("level") == 0).select(
             "day", "username", F.col("n").alias("user_posts")
         )
-        day_totals = _overlay(read_snapshot(spark, days_out, before=batch_id), day_updates, ["day"])
-        prev_leaders = read_snapshot(spark, leaders_out, before=batch_id)
+        day_totals = _overlay(days_snaps.previous(spark, batch_id), day_updates, ["day"])
+        prev_leaders = leader_snaps.previous(spark, batch_id)
         candidates = pair_updates if prev_leaders is None else pair_updates.unionByName(prev_leaders)
         leaders = candidates.groupBy("day").agg(leader("user_posts", "username").alias("b")).select(
             "day", F.col("b.key").alias("username"), F.col("b.count").alias("user_posts")
         )
-        write_snapshot(day_totals, days_out, batch_id)
-        write_snapshot(leaders, leaders_out, batch_id)
-        days = spark.read.parquet(f"{days_out}/batch_id={batch_id}")
+        days = days_snaps.write(day_totals, batch_id)
+        best = leader_snaps.write(leaders, batch_id)
         top = top_k(days, k, [F.desc("day_posts"), F.asc("day")])
-        best = spark.read.parquet(f"{leaders_out}/batch_id={batch_id}")
         write_snapshot(
             best.join(F.broadcast(top), "day").select("day", "username", "day_posts", "user_posts"),
             top_out,

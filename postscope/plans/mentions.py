@@ -203,15 +203,18 @@ def mention_case_variants(posts: DataFrame) -> DataFrame:
 
 
 def top_mentions_platform(posts: DataFrame, k: int = 10) -> DataFrame:
-    """The most mentioned accounts by the platform's own mention links."""
+    """The most mentioned accounts by the platform's own mention links.
+
+    Links are first counted per (id, spelling) with a hash aggregate; the
+    smallest spelling (a string minimum, which Spark aggregates by sorting) is
+    then taken over those few rows per account instead of over every link."""
     counts = (
         posts.select(F.explode("mentioned_users").alias("m"))
         .where(F.col("m.id").isNotNull())
-        .groupBy(F.col("m.id").alias("user_id"))
-        .agg(
-            F.min("m.username").alias("username"),
-            F.count(F.lit(1)).alias("mentions"),
-        )
+        .groupBy(F.col("m.id").alias("user_id"), F.col("m.username").alias("username"))
+        .agg(F.count(F.lit(1)).alias("links"))
+        .groupBy("user_id")
+        .agg(F.min("username").alias("username"), F.sum("links").alias("mentions"))
     )
     return top_k(counts, k, [F.desc("mentions"), F.asc("user_id")])
 

@@ -259,5 +259,13 @@ def mention_case_variants(spark: SparkSession, folder: str) -> DataFrame:
     return mentions.mention_case_variants(read_posts(spark, folder))
 
 
+def hashtag_counts_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return mentions.hashtag_counts_per_day(read_posts(spark, folder))
+
+
+def posts_per_utc_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.posts_per_utc_hour(read_posts(spark, folder))
+
+
 def capture_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approximate.capture_delay_quantiles(read_posts(spark, folder))

@@ -175,6 +175,23 @@ def author_day_rank(posts: DataFrame) -> DataFrame:
     )
 
 
+def posts_per_utc_hour(posts: DataFrame) -> DataFrame:
+    """The daily rhythm: posts per UTC hour of day (0-23) over the whole
+    period, with the number of distinct UTC days that hour saw posts."""
+    timed = posts.select(dates.post_instant("date").alias("t")).where(F.col("t").isNotNull())
+    seconds = F.unix_seconds("t")
+    return (
+        timed.select(
+            F.floor(F.pmod(seconds, F.lit(86400)) / F.lit(3600)).cast("int").alias("hour"),
+            F.floor(seconds / F.lit(86400)).alias("utc_day"),
+        )
+        .groupBy("hour", "utc_day")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("hour")
+        .agg(F.sum("n").alias("posts"), F.count(F.lit(1)).alias("days"))
+    )
+
+
 def top_authors(posts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` named authors with most posts, ties to the smaller name."""
     counts = (
@@ -307,6 +324,13 @@ INVALID_POST_DATES_SQL = (
     "WHERE " + sqltext.day("date") + " IS NULL GROUP BY date"
 )
 
+POSTS_PER_UTC_HOUR_SQL = (
+    "SELECT CAST(floor((e % 86400) / 3600) AS INTEGER) AS hour, count(*) AS posts, "
+    "count(DISTINCT e // 86400) AS days FROM (SELECT CAST(floor(epoch(CAST(CASE WHEN "
+    "regexp_matches(date, '(Z|[+-]\\d\\d:\\d\\d)$') THEN date ELSE date || 'Z' END AS TIMESTAMPTZ))) "
+    "AS BIGINT) AS e FROM posts WHERE " + sqltext.day("date") + " IS NOT NULL) GROUP BY 1"
+)
+
 _LATEST = (
     "SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY scraped_at DESC) AS rn, "
     "count(*) OVER (PARTITION BY id) AS captures FROM posts) WHERE rn = 1"

@@ -166,18 +166,26 @@ def top_days_top_mention(posts: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def daily_top_hashtags(posts: DataFrame, n: int = 3) -> DataFrame:
-    """Per posting day, the ``n`` most used #tags with their rank."""
+def hashtag_counts_per_day(posts: DataFrame) -> DataFrame:
+    """Occurrences per (day, #tag) for posts with a valid day."""
     dated = posts.select(dates.post_day("date").alias("day"), "content").where(
         F.col("day").isNotNull()
     )
-    counts = (
+    return (
         dated.select("day", F.explode(hashtags("content")).alias("tag"))
         .groupBy("day", "tag")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
+
+
+def daily_top_hashtags(posts: DataFrame, n: int = 3) -> DataFrame:
+    """Per posting day, the ``n`` most used #tags with their rank."""
     return top_n_per_group(
-        counts, ["day"], n, [F.desc("occurrences"), F.asc("tag")], rank_col="day_rank"
+        hashtag_counts_per_day(posts),
+        ["day"],
+        n,
+        [F.desc("occurrences"), F.asc("tag")],
+        rank_col="day_rank",
     )
 
 
@@ -314,6 +322,12 @@ DAILY_TOP_HASHTAGS_SQL = (
     "WHERE day IS NOT NULL) GROUP BY day, tag)) WHERE day_rank <= 3"
 )
 
+HASHTAG_COUNTS_PER_DAY_SQL = (
+    "SELECT day, tag, count(*) AS occurrences FROM (SELECT day, unnest(" + sqltext.hashtags("content")
+    + ") AS tag FROM (SELECT " + sqltext.day("date") + " AS day, content FROM posts) "
+    "WHERE day IS NOT NULL) GROUP BY day, tag"
+)
+
 MENTION_CASE_VARIANTS_SQL = (
     "SELECT lower(username) AS handle, count(*) AS variants, sum(mentions) :: BIGINT AS mentions, "
     "arg_min(username, (-mentions, username)) AS top_variant FROM (" + MENTION_COUNTS_SQL + ") "

@@ -3,9 +3,11 @@
 Two entry points, both with a declared schema and no inference pass:
 
 * ``read_posts_jsonl(spark, path)`` reads JSON Lines files with Spark's JSON
-  source in PERMISSIVE mode.  Blank lines are skipped and a line that is not
-  one JSON object reads as an all-null record, so bad input never fails the
-  job.  This is the reader behind the file-based reports.
+  source in PERMISSIVE mode.  Blank lines are skipped, a cut-off line or a
+  bare scalar reads as an all-null record and a field of the wrong shape
+  (``user`` as a string) reads as null, so bad input never fails the job.
+  Spark's JSON source reads a line holding an array as one record per element
+  (``[]`` as none).  This is the reader behind the file-based reports.
 * ``parse_post_lines(lines)`` parses a column of line text with strict JSON
   typing: every line is parsed once into a VARIANT, then each field is taken
   only when it has the JSON type the record format promises (a number where a

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,6 +44,11 @@ def posts_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> Da
 
 # Snapshot tables -------------------------------------------------------------
 
+# Conditions Spark raises when a snapshot folder does not exist yet or holds
+# no files.
+_NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def write_snapshot(df: DataFrame, out: str, batch_id: int) -> None:
     """Write ``df`` as the snapshot of micro-batch ``batch_id`` (idempotent)."""
     df.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
@@ -53,8 +59,8 @@ def read_snapshot(spark: SparkSession, out: str, before: int | None = None) -> D
     None when there is none yet."""
     try:
         snaps = spark.read.parquet(out)
-    except Exception as err:  # no snapshot written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+    except AnalysisException as err:
+        if err.getCondition() in _NOTHING_WRITTEN:
             return None
         raise
     if before is not None:

@@ -21,7 +21,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     Reads ``spark.checkpoint.dir``.  When it is unset and the master is local,
     a new private folder is created and registered; on a cluster an unset
     value is an error."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote (Spark Connect) session has no local context
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise ValueError("spark.checkpoint.dir must name a folder shared by all executors")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current

@@ -62,6 +62,35 @@ def leader(count: Column | str, key: Column | str, nulls_lose: bool = True) -> C
     return F.struct((-best["neg"]).alias("count"), best["key"].alias("key"))
 
 
+def group_leaders(
+    df: DataFrame,
+    group: Sequence[str],
+    count: str,
+    key: str,
+    total: str | None = None,
+) -> DataFrame:
+    """Per group, the row with the largest ``count``; ties go to the smallest
+    ``key`` and a null key loses every tie.  Returns ``group``, ``key``,
+    ``count`` and, if asked, the group's ``total``.
+
+    Same result as aggregating ``leader`` per group, planned with hash
+    aggregates only: the largest count per group (and the total) is a
+    fixed-width aggregate, and only the rows that reach it -- the ties --
+    meet the string minimum, which Spark evaluates by sorting.  The group
+    table joins back without a hint, so Spark broadcasts it when its measured
+    size allows and shuffles otherwise."""
+    aggs = [F.max(count).alias("_best")]
+    if total:
+        aggs.append(F.sum(count).alias(total))
+    per_group = df.groupBy(*group).agg(*aggs)
+    ties = df.join(per_group.select(*group, F.col("_best").alias(count)), [*group, count])
+    # min() skips nulls: a named key wins any tie, null only when alone.
+    winners = ties.groupBy(*group).agg(F.min(key).alias("_key"))
+    return per_group.join(winners, list(group)).select(
+        *group, F.col("_key").alias(key), F.col("_best").alias(count), *([total] if total else [])
+    )
+
+
 def positions_within(
     df: DataFrame, group: Sequence[str], order: Order, name: str = "position", partitions: int | None = None
 ) -> DataFrame:

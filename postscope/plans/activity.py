@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..functions import dates, sqltext
 from ..operators.captures import latest_captures
-from ..operators.ranking import leader, positions_within, top_k
+from ..operators.ranking import group_leaders, positions_within, top_k
 
 DayFn = Callable[[Column], Column]
 
@@ -50,14 +50,8 @@ def day_author_counts(posts: DataFrame, day: DayFn = dates.post_day) -> DataFram
 def daily_leaders(counts: DataFrame) -> DataFrame:
     """Per day: the author with most posts (ties to the smallest name, null
     authors lose every tie), that author's posts and the day's posts."""
-    best = leader("user_posts", "username")
-    return counts.groupBy("day").agg(
-        F.sum("user_posts").alias("day_posts"), best.alias("best")
-    ).select(
-        "day",
-        F.col("best.key").alias("username"),
-        F.col("best.count").alias("user_posts"),
-        "day_posts",
+    return group_leaders(counts, ["day"], "user_posts", "username", total="day_posts").select(
+        "day", "username", "user_posts", "day_posts"
     )
 
 

@@ -23,6 +23,13 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def final_plan(df) -> str:
+    """The adaptive plan as it ran (shared subplans show as reused exchanges)."""
+    df.collect()
+    text = plan(df)
+    return text.split("== Final Plan ==")[-1].split("== Initial Plan ==")[0]
+
+
 @pytest.mark.parametrize(
     "report, columns",
     [
@@ -35,7 +42,7 @@ def plan(df) -> str:
 )
 def test_single_pruned_scan_without_python(posts, report, columns):
     df = report(posts)
-    text = plan(df)
+    text = final_plan(df)
     scans = re.findall(r"FileScan parquet[^\n]*", text)
     assert len(scans) == 1, text
     read = re.search(r"ReadSchema: struct<(.*)>", scans[0]).group(1)
@@ -66,3 +73,12 @@ def test_top_days_top_mention_broadcasts_only_bounded_sides(posts):
     text = plan(mentions.top_days_top_mention(posts))
     assert "BroadcastExchange" in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_busiest_days_sorts_only_tied_leaders(posts):
+    text = final_plan(activity.busiest_days_top_author(posts))
+    assert "ReusedExchange" in text
+    # The only sort-based aggregate (partial and final) is the string minimum
+    # over tied authors; the per-(day, author) counts are hash-aggregated.
+    sort_aggs = [line for line in text.splitlines() if "SortAggregate" in line]
+    assert sort_aggs and all("min(username" in line for line in sort_aggs)

@@ -25,6 +25,13 @@ def day(c: str) -> str:
     return fill(POST_DAY_EXPR_SQL, c=c)
 
 
+def day_utc_label(c: str) -> str:
+    """'yyyy-MM-dd' of the UTC date of the instant; text without a zone is UTC."""
+    zoned = f"CASE WHEN regexp_matches({c}, '(Z|[+-]\\d\\d:\\d\\d)$') THEN {c} ELSE {c} || 'Z' END"
+    utc = f"strftime(timezone('UTC', CAST({zoned} AS TIMESTAMPTZ)), '%Y-%m-%d')"
+    return f"(CASE WHEN {day(c)} IS NOT NULL THEN {utc} END)"
+
+
 def mentions(c: str) -> str:
     return fill(MENTIONS_EXPR_SQL, c=c)
 

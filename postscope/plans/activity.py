@@ -325,6 +325,15 @@ POSTS_PER_UTC_HOUR_SQL = (
     "AS BIGINT) AS e FROM posts WHERE " + sqltext.day("date") + " IS NOT NULL) GROUP BY 1"
 )
 
+POST_DAY_UTC_SQL = (
+    "SELECT DISTINCT id, timezone('UTC', scraped_at) AS scraped_at, "
+    + sqltext.day_utc_label("date") + " AS day_label FROM posts"
+)
+
+BUSIEST_DAYS_TOP_AUTHOR_UTC_SQL = BUSIEST_DAYS_TOP_AUTHOR_SQL.replace(
+    sqltext.day("date"), sqltext.day_utc_label("date")
+).replace("SELECT day, username, day_posts", "SELECT day AS day_label, username, day_posts")
+
 _LATEST = (
     "SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY scraped_at DESC) AS rn, "
     "count(*) OVER (PARTITION BY id) AS captures FROM posts) WHERE rn = 1"

@@ -328,6 +328,13 @@ HASHTAG_COUNTS_PER_DAY_SQL = (
     "WHERE day IS NOT NULL) GROUP BY day, tag"
 )
 
+# DuckDB's lower() uses the simple case mapping; it agrees with the full
+# mapping on every handle in the tables (no final sigma, no dotted capital I).
+TOP_MENTIONS_CASEFOLD_SQL = (
+    "SELECT lower(username) AS handle, count(*) AS mentions FROM (" + _MENTIONS + ") "
+    "GROUP BY 1 ORDER BY mentions DESC, handle LIMIT 10"
+)
+
 MENTION_CASE_VARIANTS_SQL = (
     "SELECT lower(username) AS handle, count(*) AS variants, sum(mentions) :: BIGINT AS mentions, "
     "arg_min(username, (-mentions, username)) AS top_variant FROM (" + MENTION_COUNTS_SQL + ") "

@@ -79,16 +79,16 @@ def group_leaders(
     meet the string minimum, which Spark evaluates by sorting.  The group
     table joins back without a hint, so Spark broadcasts it when its measured
     size allows and shuffles otherwise."""
-    aggs = [F.max(count).alias("_best")]
-    if total:
-        aggs.append(F.sum(count).alias(total))
-    per_group = df.groupBy(*group).agg(*aggs)
-    ties = df.join(per_group.select(*group, F.col("_best").alias(count)), [*group, count])
-    # min() skips nulls: a named key wins any tie, null only when alone.
-    winners = ties.groupBy(*group).agg(F.min(key).alias("_key"))
-    return per_group.join(winners, list(group)).select(
-        *group, F.col("_key").alias(key), F.col("_best").alias(count), *([total] if total else [])
+    per_group = df.groupBy(*group).agg(
+        F.max(count).alias("_best"), F.sum(count).alias("_total")
     )
+    ties = df.join(per_group, list(group)).where(F.col(count) == F.col("_best"))
+    # min() skips nulls: a named key wins any tie, null only when alone.  The
+    # best count and the total are constant per group and ride along.
+    winners = ties.groupBy(*group).agg(
+        F.min(key).alias(key), F.max("_best").alias(count), F.max("_total").alias("_total")
+    )
+    return winners.select(*group, key, count, *([F.col("_total").alias(total)] if total else []))
 
 
 def positions_within(

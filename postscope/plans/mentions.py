@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions import dates, sqltext
 from ..functions.text import casefold_handle, hashtags, mentions
 from ..operators.captures import latest_captures
-from ..operators.ranking import leader, top_k, top_n_per_group
+from ..operators.ranking import group_leaders, leader, top_k, top_n_per_group
 
 
 def mention_rows(posts: DataFrame, *keep: str) -> DataFrame:
@@ -151,18 +151,17 @@ def top_days_top_mention(posts: DataFrame, k: int = 10) -> DataFrame:
     on_days = posts.select(dates.post_day("date").alias("day"), "content").join(
         F.broadcast(days.select("day")), "day", "left_semi"
     )
-    best = (
+    counts = (
         mention_rows(on_days, "day")
         .groupBy("day", "username")
         .agg(F.count(F.lit(1)).alias("mentions"))
-        .groupBy("day")
-        .agg(leader("mentions", "username", nulls_lose=False).alias("best"))
     )
+    best = group_leaders(counts, ["day"], "mentions", "username")
     return days.join(F.broadcast(best), "day", "left").select(
         "day",
         "day_posts",
-        F.col("best.key").alias("username"),
-        F.coalesce(F.col("best.count"), F.lit(0)).cast("bigint").alias("mentions"),
+        "username",
+        F.coalesce("mentions", F.lit(0)).cast("bigint").alias("mentions"),
     )
 
 

@@ -78,7 +78,8 @@ def group_leaders(
     fixed-width aggregate, and only the rows that reach it -- the ties --
     meet the string minimum, which Spark evaluates by sorting.  The group
     table joins back without a hint, so Spark broadcasts it when its measured
-    size allows and shuffles otherwise."""
+    size allows and shuffles otherwise.  ``count`` must be exact (an integer
+    count): ties are found by equality with the group's maximum."""
     per_group = df.groupBy(*group).agg(
         F.max(count).alias("_best"), F.sum(count).alias("_total")
     )

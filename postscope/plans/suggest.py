@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from ..functions.emoji import EMOJI_TOKEN_PATTERN, emoji_display, emoji_keys
 from ..operators.captures import latest_captures
-from ..operators.ranking import group_leaders, top_k
+from ..operators.ranking import leader, top_k
 from ..session import checkpoint_root
 
 _NOISE = r"@[\p{L}\p{N}_]+|https?://\S+"
@@ -110,15 +110,20 @@ def suggest(
     """Suggestion per example ``(id, words, ...)``: ``id``, ``emoji_key``, ``score``."""
     fallback_row = prior.where(F.col("emoji_key") == F.lit(fallback)).first()
     base = fallback_row["p"] if fallback_row else 0.0
-    scores = (
+    # Scores are floating-point sums, so the arg-max is one aggregate over
+    # each post's candidates (never an equality join against a recomputed
+    # maximum, whose summation order could differ).
+    evidence = (
         examples.select("id", F.size("words").alias("n_words"), F.explode("words").alias("word"))
         .join(model, "word")
         .groupBy("id", "emoji_key")
         .agg(F.sum(F.col("raise") / F.col("n_words")).alias("lift"))
         .join(prior, "emoji_key")
         .select("id", "emoji_key", (F.col("p") + F.col("lift")).alias("score"))
+        .groupBy("id")
+        .agg(leader("score", "emoji_key", nulls_lose=False).alias("b"))
+        .select("id", F.col("b.key").alias("emoji_key"), F.col("b.count").alias("score"))
     )
-    evidence = group_leaders(scores, ["id"], "score", "emoji_key")
     beats_prior = (F.col("score") > F.lit(base)) | (
         (F.col("score") == F.lit(base)) & (F.col("emoji_key") < F.lit(fallback))
     )

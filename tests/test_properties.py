@@ -63,6 +63,38 @@ def test_extractors_agree_with_python_rules(spark, batch):
         assert got[i] == want, repr(t)
 
 
+date_texts = st.lists(
+    st.builds(
+        lambda y, mo, d, sep, h, mi, s, frac, zone: f"{y}-{mo}-{d}{sep}{h}:{mi}{s}{frac}{zone}",
+        st.sampled_from(["2022", "2024", "1999", "22"]),
+        st.sampled_from(["01", "02", "09", "12", "13", "00", "9"]),
+        st.sampled_from(["01", "28", "29", "30", "31", "32", "00"]),
+        st.sampled_from(["T", " ", "t", "_"]),
+        st.sampled_from(["00", "09", "23", "24", "7"]),
+        st.sampled_from(["00", "30", "59", "60"]),
+        st.sampled_from(["", ":00", ":59", ":60", ":5"]),
+        st.sampled_from(["", ".1", ".123456", "."]),
+        st.sampled_from(["", "Z", "+00:00", "-05:00", "+09:30", "+24:00", "+0530", "z"]),
+    ),
+    min_size=60,
+    max_size=60,
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(date_texts)
+def test_posting_days_agree_with_python_rules(spark, batch):
+    from postscope.functions import dates
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(batch)], "i int, t string")
+    got = {
+        r["i"]: (r["d"], r["u"])
+        for r in df.select("i", dates.post_day("t").alias("d"), dates.post_day_utc_label("t").alias("u")).collect()
+    }
+    for i, t in enumerate(batch):
+        assert got[i] == (brute.day(t), brute.utc_label(t)), t
+
+
 def test_reports_do_not_depend_on_partitioning(spark):
     from conftest import data_root
 

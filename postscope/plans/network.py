@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components, pagerank
+from ..functions import sqltext
 from ..session import checkpoint_root
 from .mentions import mention_edges, mention_rows
 
@@ -45,3 +46,20 @@ def mention_components(posts: DataFrame) -> DataFrame:
     labels = connected_components(nodes, edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("node", "component", "size")
+
+
+# The communities in DuckDB SQL over ``posts``: every node reaches the nodes
+# of its component through the undirected edges, and takes the smallest.
+_MENTIONED = sqltext.mentions("content")
+MENTION_COMPONENTS_SQL = (
+    'WITH RECURSIVE m AS (SELECT "user".username AS author, unnest(' + _MENTIONED + ") AS handle "
+    "FROM posts), "
+    'nodes AS (SELECT "user".username AS node FROM posts WHERE "user".username IS NOT NULL '
+    "UNION SELECT unnest(" + _MENTIONED + ") FROM posts), "
+    "edges AS (SELECT author AS a, handle AS b FROM m WHERE author IS NOT NULL AND author <> handle "
+    "UNION SELECT handle, author FROM m WHERE author IS NOT NULL AND author <> handle), "
+    "reach(node, label) AS (SELECT node, node FROM nodes UNION "
+    "SELECT e.b, r.label FROM reach r JOIN edges e ON e.a = r.node), "
+    "labels AS (SELECT node, min(label) AS component FROM reach GROUP BY node) "
+    "SELECT node, component, count(*) OVER (PARTITION BY component) AS size FROM labels"
+)

@@ -1,7 +1,12 @@
 """Approximate reports that trade a small, bounded error for fixed memory.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``) with the
-  relative standard deviation chosen well inside each report's allowance.
+* Distinct counts use HyperLogLog sketches (``hll_sketch_agg``, the
+  DataSketches implementation): a compact binary buffer of ``2^lg_k``
+  registers whatever the data size, exact while a sketch is small, and a
+  relative standard error of about ``1.04 / sqrt(2^lg_k)`` beyond that -- well
+  inside each report's allowance.  Spark's ``approx_count_distinct`` at the
+  same precision keeps every register word as a separate buffer field, which
+  is many times slower.
 * Top mentions use Misra-Gries summaries (``operators.sketches``), one pass.
 * Emoji counts use a count-min sketch of fixed size; the set of keys is exact.
 * Activity quantiles use ``percentile_approx`` (Greenwald-Khanna) with an
@@ -22,20 +27,20 @@ from ..operators.sketches import count_min, count_min_estimates, heavy_hitters
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_distinct_authors_per_day(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct named authors per posting day."""
+def approx_distinct_authors_per_day(posts: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct named authors per posting day (error about 0.8%)."""
     return (
         posts.select(dates.post_day("date").alias("day"), F.col("user.username").alias("username"))
         .where(F.col("day").isNotNull())
         .groupBy("day")
-        .agg(F.approx_count_distinct("username", rsd).cast("double").alias("authors"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("username", lg_k)).cast("double").alias("authors"))
     )
 
 
-def approx_distinct_handles(posts: DataFrame, rsd: float = 0.004) -> DataFrame:
-    """Estimated number of distinct mentioned handles."""
+def approx_distinct_handles(posts: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated number of distinct mentioned handles (error about 0.4%)."""
     return posts.select(F.explode(mentions("content")).alias("h")).agg(
-        F.approx_count_distinct("h", rsd).cast("double").alias("handles")
+        F.hll_sketch_estimate(F.hll_sketch_agg("h", lg_k)).cast("double").alias("handles")
     )
 
 

@@ -7,7 +7,9 @@
   inside each report's allowance.  Spark's ``approx_count_distinct`` at the
   same precision keeps every register word as a separate buffer field, which
   is many times slower.
-* Top mentions use Misra-Gries summaries (``operators.sketches``), one pass.
+* Top mentions use Spark's frequent-items sketch (``approx_top_k``), one
+  pass in the JVM; Misra-Gries summaries (``operators.sketches``) are the
+  alternative that also bounds every handle left out.
 * Emoji counts use a count-min sketch of fixed size; the set of keys is exact.
 * Activity quantiles use ``percentile_approx`` (Greenwald-Khanna) with an
   accuracy whose rank error is far below one percent.
@@ -44,8 +46,23 @@ def approx_distinct_handles(posts: DataFrame, lg_k: int = 16) -> DataFrame:
     )
 
 
-def approx_top_mentions(posts: DataFrame, k: int = 10, capacity: int = 5000) -> DataFrame:
-    """The ``k`` most mentioned handles from Misra-Gries summaries."""
+def approx_top_mentions(posts: DataFrame, k: int = 10, tracked: int = 10000) -> DataFrame:
+    """The ``k`` most mentioned handles from a frequent-items sketch.
+
+    ``approx_top_k`` keeps at most ``tracked`` counters per task and merges
+    the task sketches; each estimate is off by at most about
+    ``3.5 / tracked`` of all mentions."""
+    handles = posts.select(F.explode(mentions("content")).alias("username"))
+    top = handles.agg(F.expr(f"approx_top_k(username, {int(k)}, {int(tracked)})").alias("top"))
+    estimates = top.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias("username"), F.col("t.count").cast("bigint").alias("mentions")
+    )
+    return estimates.orderBy(F.desc("mentions"), F.asc("username"))
+
+
+def approx_top_mentions_summary(posts: DataFrame, k: int = 10, capacity: int = 5000) -> DataFrame:
+    """The ``k`` most mentioned handles from Misra-Gries summaries, which also
+    bound every handle left out (at most ``total / (capacity + 1)``)."""
     handles = posts.select(F.explode(mentions("content")).alias("username"))
     estimates = heavy_hitters(handles, "username", capacity).withColumnRenamed("count", "mentions")
     return top_k(estimates, k, [F.desc("mentions"), F.asc("username")])

@@ -110,11 +110,13 @@ def test_approx_distinct_within_bounds(spark, folder, posts_py):
     assert abs(est - len(handles)) <= 0.02 * len(handles)
 
 
-def test_approx_top_mentions_within_bounds(spark, folder, posts_py):
+@pytest.mark.parametrize("report", ["approx_top_mentions", "approx_top_mentions_summary"])
+def test_approx_top_mentions_within_bounds(spark, folder, posts_py, report):
     counts = brute.count_tokens(posts_py, brute.mentions)
     total = sum(counts.values())
     tenth = sorted(counts.values(), reverse=True)[9]
-    got = {r["username"]: r["mentions"] for r in approximate.approx_top_mentions(read_posts(spark, folder)).collect()}
+    rows = getattr(approximate, report)(read_posts(spark, folder)).collect()
+    got = {r["username"]: r["mentions"] for r in rows}
     assert len(got) == 10
     for h, est in got.items():
         assert abs(est - counts[h]) <= 0.001 * total

@@ -9,10 +9,10 @@ Two entry points, both with a declared schema and no inference pass:
   Spark's JSON source reads a line holding an array as one record per element
   (``[]`` as none).  This is the reader behind the file-based reports.
 * ``parse_post_lines(lines)`` parses a column of line text with strict JSON
-  typing: every line is parsed once into a VARIANT, then each field is taken
-  only when it has the JSON type the record format promises (a number where a
-  string belongs reads as null).  It also classifies bad lines for the
-  quarantine.
+  typing: every line is parsed into a VARIANT (wrapped two ways, so text
+  trailing a complete value is caught), then each field is taken only when it
+  has the JSON type the record format promises (a number where a string
+  belongs reads as null).  It also classifies bad lines for the quarantine.
 
 ``infer_posts_jsonl_schema`` runs schema inference on request, the way an
 undeclared read would on every call.
@@ -128,14 +128,21 @@ def parse_post_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     retweet_count, username and user_id.  Fields are null unless the line is
     an object and the value has the expected JSON type."""
     line = F.col(line_col)
-    v = F.try_parse_json(line)
+    # Spark's JSON parsers stop after the first value and ignore what follows,
+    # so completeness is tested by wrapping: a line is one JSON value exactly
+    # when it parses both as an array item and as an object member (trailing
+    # text after the value breaks at least one of the two).
+    as_item = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    as_member = F.try_parse_json(F.concat(F.lit('{"k":'), line, F.lit("}")))
     kind = (
         F.when(line.rlike(_BLANK), F.lit("blank"))
-        .when(v.isNull(), F.lit("not_json"))
+        .when(as_item.isNull() | as_member.isNull(), F.lit("not_json"))
         .when(~line.rlike(_OBJECT_START), F.lit("not_object"))
         .otherwise(F.lit("object"))
     )
-    parsed = lines.withColumn("_v", F.when(kind == "object", v)).withColumn("line_kind", kind)
+    parsed = lines.withColumn("line_kind", kind).withColumn(
+        "_v", F.when(F.col("line_kind") == "object", F.variant_get(as_item, "$[0]", "variant"))
+    )
     pv = F.col("_v")
     user_t = _json_type(pv, "$.user")
     date_t = _json_type(pv, "$.date")

@@ -113,3 +113,43 @@ def test_two_fetch_modes_agree(spark):
         [(dt.date(2022, 9, i), f"u{i}") for i in range(1, 25)], "day date, username string"
     ).repartition(5).orderBy("day")
     assert fetch_tuples(df, ["day", "username"], "collect") == fetch_tuples(df, ["day", "username"], "iterate")
+
+
+json_values = st.sampled_from(
+    ['"2022-09-12T08:00:00Z"', '"text @ana 🙏"', '"\\ud83d\\ude4f \\u00e9"', "12", "-3", "1.5", "1e3",
+     "true", "null", "[]", "{}", '{"username": "bo"}', '{"username": 7}', '"x"', "99999999999999999999"]
+)
+json_lines = st.lists(
+    st.one_of(
+        st.builds(
+            lambda i, d, c, u, extra: "{" + ", ".join(
+                f'"{k}": {v}' for k, v in (("id", i), ("date", d), ("content", c), ("user", u), ("lang", extra)) if v is not None
+            ) + "}",
+            json_values, st.one_of(st.none(), json_values), st.one_of(st.none(), json_values),
+            st.one_of(st.none(), json_values), st.one_of(st.none(), json_values),
+        ),
+        json_values,
+        st.sampled_from(["", "   ", "\r", "\t", '{"date": "2022-', "[1, 2", "{,}", "nul", '{"a":1} x']),
+    ).map(lambda s: s + ("\r" if len(s) % 3 == 0 else "")),
+    min_size=40,
+    max_size=40,
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(json_lines)
+def test_line_parsing_agrees_with_python_json(spark, lines):
+    from test_drops import _python_record
+
+    from postscope.plans import drops
+
+    df = spark.createDataFrame([("f", i, t) for i, t in enumerate(lines)], "file string, line_no bigint, line string")
+    scanned = {r["line_no"]: tuple(r)[2:] for r in drops.scan_post_lines(df).collect()}
+    reasons = {r["line_no"]: r["reason"] for r in drops.quarantine_post_lines(df).collect()}
+    for i, line in enumerate(lines):
+        kind, fields = _python_record(line)
+        if kind == "blank":
+            assert i not in scanned and i not in reasons, repr(line)
+            continue
+        assert scanned[i] == (fields if fields is not None else (None,) * 4), repr(line)
+        assert reasons.get(i) == (kind if kind != "object" else None), repr(line)

@@ -4,7 +4,6 @@ against the plain-Python statement of each rule."""
 from __future__ import annotations
 
 import collections
-import datetime as dt
 
 import brute
 from hypothesis import HealthCheck, given, settings
@@ -86,5 +85,5 @@ def test_day_reports(spark, rows):
 def test_empty_days_and_dates(spark):
     df = frame(spark, [("nope", "ana", "@bo"), (None, None, None)])
     assert activity.busiest_days_top_author(df).count() == 0
-    assert {r["day"] for r in activity.posts_per_day(df).collect()} == {None}
-    assert dt.date(2022, 9, 1) not in {r["day"] for r in activity.posts_per_day(df).collect()}
+    assert [tuple(r) for r in activity.posts_per_day(df).collect()] == [(None, 2)]
+    assert activity.top_author_per_day(df).count() == 0

@@ -37,8 +37,12 @@ def _first_capture(
     for pdf in batches:
         if seen or pdf.empty:
             continue
-        row = pdf.loc[[pdf["scraped_at"].idxmin()]]
-        if first is None or row["scraped_at"].iloc[0] < first["scraped_at"].iloc[0]:
+        # Earliest capture first; a capture without a time sorts last.
+        row = pdf.sort_values("scraped_at", kind="stable", na_position="last").head(1)
+        if first is None or (
+            pd.notna(row["scraped_at"].iloc[0])
+            and (pd.isna(first["scraped_at"].iloc[0]) or row["scraped_at"].iloc[0] < first["scraped_at"].iloc[0])
+        ):
             first = row
     if first is not None:
         state.update((True,))

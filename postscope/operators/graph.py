@@ -28,7 +28,7 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-7,
     max_iterations: int = 300,
 ) -> DataFrame:
     """PageRank of weighted directed edges ``(src, dst, weight)``.

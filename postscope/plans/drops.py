@@ -6,18 +6,18 @@ partition at a time.  The plans are the same as on the posts table: the JSON
 record keeps ``date``, ``content`` and ``user.username`` under the same names.
 
 Line-based jobs start from a table of delivered lines (file, line_no, line),
-parse each line once into a VARIANT and take fields by their JSON type, so a
+parse each line into a VARIANT and take fields by their JSON type, so a
 malformed line never fails a job: it becomes an all-null record for scans and
 a quarantined row with its reason for ingest.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import sqltext
-from ..session import checkpoint_root
 from ..sources.fetch import fetch_tuples
 from ..sources.jsonl import (
     infer_posts_jsonl_schema,
@@ -126,10 +126,15 @@ def ingest_post_lines(spark: SparkSession, lines: DataFrame, out: str) -> tuple[
     """Load delivered lines into ``<out>/posts`` and ``<out>/quarantine``,
     partitioned by delivered file.  Returns the two table paths.
 
-    Both outputs come from one parse of each line; the parse is persisted to
-    the shared checkpoint folder so the two writes do not parse twice."""
-    checkpoint_root(spark)
-    parsed = parse_post_lines(lines).where(F.col("line_kind") != "blank").checkpoint()
+    Both outputs come from one parse of each line: the parse is kept in
+    executor memory and disk for the two writes.  Its lineage is only the
+    read and the parse, so a lost executor's share is simply parsed again;
+    nothing needs to be checkpointed."""
+    parsed = (
+        parse_post_lines(lines)
+        .where(F.col("line_kind") != "blank")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     posts_path, quarantine_path = f"{out}/posts", f"{out}/quarantine"
     write_partitioned(
         parsed.where(F.col("line_kind") == "object").select("file", "line_no", *POST_FIELDS),
@@ -143,6 +148,7 @@ def ingest_post_lines(spark: SparkSession, lines: DataFrame, out: str) -> tuple[
         quarantine_path,
         "file",
     )
+    parsed.unpersist()
     return posts_path, quarantine_path
 
 

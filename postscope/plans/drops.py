@@ -2,7 +2,8 @@
 
 File-based reports read JSON Lines files with a declared schema (no inference
 pass) and return the ranked pairs to the caller, fetched all at once or one
-partition at a time.  The plans are the same as on the posts table: the JSON
+partition at a time.  ``strict=True`` reads only lines that are exactly one
+JSON object (see ``sources.jsonl.read_posts_jsonl``).  The plans are the same as on the posts table: the JSON
 record keeps ``date``, ``content`` and ``user.username`` under the same names.
 
 Line-based jobs start from a table of delivered lines (file, line_no, line),
@@ -45,26 +46,38 @@ POST_FIELDS = [
 # File-based reports --------------------------------------------------------
 
 def busiest_days_top_author_file(
-    spark: SparkSession, path: str | list[str], mode: str = "collect", k: int = 10
+    spark: SparkSession,
+    path: str | list[str],
+    mode: str = "collect",
+    k: int = 10,
+    strict: bool = False,
 ) -> list[tuple]:
     """``(day, username)`` for the ``k`` busiest days in JSON Lines files."""
-    report = activity.busiest_days_top_author(read_posts_jsonl(spark, path), k)
+    report = activity.busiest_days_top_author(read_posts_jsonl(spark, path, strict=strict), k)
     return fetch_tuples(report, ["day", "username"], mode)
 
 
 def top_emojis_file(
-    spark: SparkSession, path: str | list[str], mode: str = "collect", k: int = 10
+    spark: SparkSession,
+    path: str | list[str],
+    mode: str = "collect",
+    k: int = 10,
+    strict: bool = False,
 ) -> list[tuple]:
     """``(emoji, occurrences)`` for the ``k`` most used emoji in JSON Lines files."""
-    report = emojis.top_emojis(read_posts_jsonl(spark, path), k)
+    report = emojis.top_emojis(read_posts_jsonl(spark, path, strict=strict), k)
     return fetch_tuples(report, ["emoji", "occurrences"], mode)
 
 
 def top_mentions_file(
-    spark: SparkSession, path: str | list[str], mode: str = "collect", k: int = 10
+    spark: SparkSession,
+    path: str | list[str],
+    mode: str = "collect",
+    k: int = 10,
+    strict: bool = False,
 ) -> list[tuple]:
     """``(username, mentions)`` for the ``k`` most mentioned handles in JSON Lines files."""
-    report = mentions.top_mentions(read_posts_jsonl(spark, path), k)
+    report = mentions.top_mentions(read_posts_jsonl(spark, path, strict=strict), k)
     return fetch_tuples(report, ["username", "mentions"], mode)
 
 

@@ -65,13 +65,36 @@ _OBJECT_START = r"^[ \t\n\r]*\{"
 
 
 def read_posts_jsonl(
-    spark: SparkSession, path: str | list[str], schema: T.StructType | None = None
+    spark: SparkSession,
+    path: str | list[str],
+    schema: T.StructType | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Read JSON Lines files of post records with a declared schema."""
-    return (
-        spark.read.schema(schema or POST_RECORD_SCHEMA)
-        .option("mode", "PERMISSIVE")
-        .json(path)
+    """Read JSON Lines files of post records with a declared schema.
+
+    With ``strict``, lines are read as text and parsed by ``parse_post_lines``
+    instead: only a line that is exactly one JSON object gives a record
+    (text after the object, a top-level array or a wrong JSON type read as
+    null), at the price of a second parse per line."""
+    if not strict:
+        return (
+            spark.read.schema(schema or POST_RECORD_SCHEMA)
+            .option("mode", "PERMISSIVE")
+            .json(path)
+        )
+    lines = spark.read.text(path)
+    parsed = parse_post_lines(lines, "value").where(F.col("line_kind") != "blank")
+    return parsed.select(
+        "id",
+        "url",
+        "date",
+        "content",
+        F.when(F.col("line_kind") == "object", F.struct(F.col("username"), F.col("user_id").alias("id")))
+        .alias("user"),
+        "lang",
+        F.col("like_count").alias("likeCount"),
+        F.col("retweet_count").alias("retweetCount"),
+        F.col("conversation_id").alias("conversationId"),
     )
 
 

@@ -125,3 +125,40 @@ def test_watermarked_days_close_and_drop_late_posts(spark, posts, tmp_path):
     assert got, "some days closed"
     for day, n in got.items():
         assert 0 < n <= exact[day]
+
+
+def test_running_top_k_with_many_ties(spark, tmp_path):
+    import random
+
+    # Made-up posts over a handful of handles and emoji, so counts tie often
+    # and the top three change from one micro-batch to the next.
+    rng = random.Random(7)
+    handles = ["@a", "@b", "@c", "@d", "@e"]
+    glyphs = ["\U0001f64f", "\U0001f69c", "\u2764", "\u2764\ufe0f", "\U0001f525"]
+    root = str(tmp_path)
+    posts = []
+    for batch in range(5):
+        rows = [
+            (batch * 100 + i, "2022-09-01T10:00:00Z", " ".join(rng.sample(handles, 2) + rng.sample(glyphs, 2)))
+            for i in range(rng.randint(1, 6))
+        ]
+        posts.extend(rows)
+        df = spark.createDataFrame(rows, "id bigint, date string, content string").select(
+            "id",
+            F.lit(None).cast("string").alias("url"),
+            "date",
+            "content",
+            F.struct(F.lit("u").alias("username")).alias("user"),
+            F.current_timestamp().alias("scraped_at"),
+        )
+        df.coalesce(1).write.parquet(f"{root}/inbox/b{batch}")
+    stream = running.posts_stream(spark, f"{root}/inbox/*/*.parquet")
+    _run(running.start_top_mentions(stream, f"{root}/m", f"{root}/m-ck", k=3))
+    _run(running.start_top_emojis(stream, f"{root}/e", f"{root}/e-ck", k=3))
+    batch_posts = spark.createDataFrame(posts, "id bigint, date string, content string")
+    assert [tuple(r) for r in running.read_top_mentions(spark, f"{root}/m").collect()] == [
+        tuple(r) for r in mentions.top_mentions(batch_posts, k=3).collect()
+    ]
+    assert [tuple(r) for r in running.read_top_emojis(spark, f"{root}/e").collect()] == [
+        tuple(r) for r in emojis.top_emojis(batch_posts, k=3).collect()
+    ]

@@ -16,7 +16,8 @@ Layout:
 * ``plans``      -- the reports themselves, DataFrame in, DataFrame out.
 * ``streaming``  -- the running versions of the reports over a stream of posts.
 * ``jobs``       -- each report as a job of ``(spark, folder)`` that reads the
-  tables it needs from a folder of Parquet files.
+  tables it needs from a folder of Parquet files; ``python -m postscope``
+  runs any of them from the command line.
 """
 
 __version__ = "0.1.0"

@@ -267,5 +267,9 @@ def posts_per_utc_hour(spark: SparkSession, folder: str) -> DataFrame:
     return activity.posts_per_utc_hour(read_posts(spark, folder))
 
 
+def top_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.top_conversations(read_posts(spark, folder))
+
+
 def capture_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approximate.capture_delay_quantiles(read_posts(spark, folder))

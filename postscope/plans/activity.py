@@ -186,6 +186,32 @@ def posts_per_utc_hour(posts: DataFrame) -> DataFrame:
     )
 
 
+def top_conversations(posts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` largest threads: per ``conversation_id``, distinct posts
+    (latest captures), distinct named authors and the first and last posting
+    day; ties to the smaller conversation id.
+
+    Posts are counted per (thread, author) first, so a thread one account
+    floods reaches the per-thread step as one row per author."""
+    latest = latest_captures(posts, ["conversation_id", "user.username", "date"])
+    per_author = (
+        latest.select("conversation_id", "username", dates.post_day("date").alias("day"))
+        .groupBy("conversation_id", "username")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+        )
+    )
+    threads = per_author.groupBy("conversation_id").agg(
+        F.sum("n").alias("posts"),
+        F.count("username").alias("authors"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+    )
+    return top_k(threads, k, [F.desc("posts"), F.asc("conversation_id")])
+
+
 def top_authors(posts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` named authors with most posts, ties to the smaller name."""
     counts = (
@@ -347,3 +373,9 @@ LATEST_POST_VERSIONS_SQL = (
 BUSIEST_DAYS_DISTINCT_POSTS_SQL = BUSIEST_DAYS_TOP_AUTHOR_SQL.replace(
     "FROM posts", "FROM (" + _LATEST + ")"
 )
+
+TOP_CONVERSATIONS_SQL = (
+    "SELECT conversation_id, count(*) AS posts, count(DISTINCT \"user\".username) AS authors, "
+    "min(" + sqltext.day("date") + ") AS first_day, max(" + sqltext.day("date") + ") AS last_day "
+    "FROM (" + _LATEST + ") GROUP BY conversation_id ORDER BY posts DESC, conversation_id LIMIT 10"
+)

@@ -37,7 +37,7 @@ texts = st.lists(
 )
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(texts)
 def test_extractors_agree_with_python_rules(spark, batch):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(batch)], "i int, t string")
@@ -81,7 +81,7 @@ date_texts = st.lists(
 )
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(date_texts)
 def test_posting_days_agree_with_python_rules(spark, batch):
     from postscope.functions import dates
@@ -136,7 +136,7 @@ json_lines = st.lists(
 )
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(json_lines)
 def test_line_parsing_agrees_with_python_json(spark, lines):
     from test_drops import _python_record

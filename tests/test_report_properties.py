@@ -34,7 +34,7 @@ def as_posts(rows):
     return [{"id": i, "date": d, "user": None if a is None else {"username": a}, "content": t} for i, (d, a, t) in enumerate(rows)]
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(posts_strategy)
 def test_headline_reports(spark, rows):
     df, py = frame(spark, rows), as_posts(rows)
@@ -50,7 +50,7 @@ def test_headline_reports(spark, rows):
     )
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(posts_strategy)
 def test_day_reports(spark, rows):
     df, py = frame(spark, rows), as_posts(rows)

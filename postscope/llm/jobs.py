@@ -6,10 +6,13 @@ texts."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import lines, mixing, quality
+from ..session import work_dir
+from . import lines, mixing, quality, tokens
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +37,16 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measurements, failure bits and verdict."""
     entries = quality.ledger(_table(spark, folder, "documents"))
     return entries.withColumns({"base_failed": ~quality.passes("base"), "kept": quality.passes("v1")})
+
+
+def token_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place, length and checksum in the written token shards."""
+    path = work_dir(spark, "tokens")
+    tokens.write_tokens(_table(spark, folder, "documents"), path, _tokenizer(), end_id=2)
+    return tokens.read_tokens(spark, path).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

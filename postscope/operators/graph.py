@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, work_dir
 
 
 def _partitions(df: DataFrame) -> int:
@@ -95,40 +95,55 @@ def pagerank(
     return ranks.select("node", "rank")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
-    ``edges`` are ``(src, dst)`` pairs; direction is ignored.  Labels spread
-    by taking, each round, the smallest label among a node and its
-    neighbours, until no label changes.  Returns ``(node, component)``."""
-    checkpoint_root(nodes.sparkSession)
-    n_parts = _partitions(nodes)
-    pairs = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
-    neighbours = (
-        pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .distinct()
-        .repartition(n_parts, "src")
-        .checkpoint()
+    ``edges`` are ``(src, dst)`` pairs of integers or strings; direction is
+    ignored and pairs with a null are skipped.  Returns ``(node, component)``.
+
+    Alternates two steps until nothing changes: every node hands its larger
+    neighbours to the smallest node it knows, then its smaller neighbours and
+    itself.  Each component ends as a star around its smallest node after a
+    number of rounds that grows with the logarithm of its size, not with its
+    width.  A hub's edges are never gathered: minima are summed inside tasks
+    and joined back, and adaptive execution splits a skewed join."""
+    spark = nodes.sparkSession
+
+    def step(links: DataFrame) -> DataFrame:
+        path = work_dir(spark, "components")
+        links.distinct().write.parquet(path)
+        return spark.read.schema(links.schema).parquet(path)
+
+    def smallest(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("a").agg(F.min("b").alias("least"))
+
+    # Each link once, from its larger end a to its smaller end b.
+    links = step(
+        edges.where(F.col("src") != F.col("dst")).select(
+            F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")
+        )
     )
-    labels = nodes.select("node", F.col("node").alias("label")).repartition(n_parts, "node").checkpoint()
-    for _ in range(max_iterations):
-        smallest = (
-            neighbours.join(labels.select(F.col("node").alias("src"), "label"), "src")
-            .groupBy("dst")
-            .agg(F.min("label").alias("nbr"))
+    before = None
+    while True:
+        state = links.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+        ).first()
+        if state == before:
+            break
+        before = state
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = (
+            both.join(smallest(both), "a")
+            .where(F.col("b") > F.col("a"))
+            .select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
         )
-        new = (
-            labels.join(smallest.withColumnRenamed("dst", "node"), "node", "left")
-            .select(
-                "node",
-                F.least("label", F.coalesce("nbr", "label")).alias("label"),
-                (F.col("nbr") < F.col("label")).alias("changed"),
+        large = step(large)
+        joined = large.join(smallest(large), "a")
+        links = step(
+            joined.select("a", F.col("least").alias("b")).unionByName(
+                joined.where(F.col("b") != F.col("least")).select(F.col("b").alias("a"), F.col("least").alias("b"))
             )
-            .repartition(n_parts, "node")
-            .checkpoint()
         )
-        changed = new.where("changed").limit(1).count()
-        labels = new.drop("changed")
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    return nodes.join(links.withColumnRenamed("a", "node"), "node", "left").select(
+        "node", F.coalesce("b", "node").alias("component")
+    )

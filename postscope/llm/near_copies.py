@@ -25,8 +25,12 @@ from ..operators.graph import connected_components
 from .common import written
 
 SHINGLE = 5
-#: Bands and coordinates a band: a pair at 0.75 is missed once in 50,000.
-BANDS, ROWS = 40, 5
+#: Bands and coordinates a band: a pair at 0.75 is missed once in 12,000.
+BANDS, ROWS = 48, 6
+#: Four bits of each of the first 256 coordinates are kept, as 16 integers.  A
+#: pair at 0.75 differs in 60 of them on average; over 95 has odds of one in ten
+#: million, and few pairs below 0.6 stay under it.
+PLANES, WORDS, MOST_APART = 4, 4, 95
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -88,18 +92,24 @@ def _band_keys(coordinates: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def _sketch(coordinates: np.ndarray) -> np.ndarray:
+    planes = (coordinates[: 64 * WORDS] >> np.arange(PLANES, dtype=np.uint32)[:, None]) & 1
+    return np.packbits(planes.astype(bool)).view(np.int64)
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingles(text) for text in batch.column(1).to_pylist()]
-        bands = [_band_keys(signature(s)) if len(s) else np.zeros(0, np.int64) for s in sets]
+        signatures, none = [signature(s) if len(s) else None for s in sets], np.zeros(0, np.int64)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                pa.array(bands, pa.list_(pa.int64())),
+                pa.array([_band_keys(s) if s is not None else none for s in signatures], pa.list_(pa.int64())),
+                pa.array([_sketch(s) if s is not None else none for s in signatures], pa.list_(pa.int64())),
             ],
-            ["doc_id", "n_shingles", "digest", "bands"],
+            ["doc_id", "n_shingles", "digest", "bands", "sketch"],
         )
 
 
@@ -127,9 +137,21 @@ def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(_similar(percent), "src long, dst long")
 
 
-def _may_match(a: Column, b: Column, percent: int) -> Column:
-    """Sets of very different sizes cannot be similar."""
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _may_match(percent: int) -> Column:
+    """Whether the sizes and sketches of a node and another allow a link."""
+    a, b = F.col("n_shingles"), F.col("other_n_shingles")
+    apart = F.lit(0)
+    for word in range(WORDS):
+        differ = F.lit(0).cast("long")
+        for k in range(word, PLANES * WORDS, WORDS):
+            differ = differ.bitwiseOR(F.get("sketch", F.lit(k)).bitwiseXOR(F.get("other_sketch", F.lit(k))))
+        apart = apart + F.bit_count(differ)
+    most = MOST_APART if percent >= 75 else 64 * WORDS  # the bound holds from 0.75 on
+    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (apart <= most)
+
+
+def _others(nodes: DataFrame) -> DataFrame:
+    return nodes.select([F.col(c).alias(c if c == "key" else f"other_{c}") for c in nodes.columns])
 
 
 def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -146,33 +168,39 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     are one document and are kept or dropped together."""
     described = written(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-            _describe, "doc_id long, n_shingles long, digest binary, bands array<long>"
+            _describe, "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>"
         ),
         "signatures",
     )
     usable = described.where("doc_id is not null and n_shingles > 0")
     classes = written(usable.groupBy("digest").agg(F.min("doc_id").alias("id")), "classes")
-    nodes = usable.join(classes, "digest").where("doc_id = id").select("id", "n_shingles", "bands").distinct()
-    buckets = written(nodes.select(F.explode("bands").alias("key"), "id", "n_shingles"), "buckets")
+    chosen = usable.join(classes, "digest").where("doc_id = id").dropDuplicates(["id"])
+    nodes = chosen.select("id", "n_shingles", "sketch")
+    buckets = written(chosen.select(F.explode("bands").alias("key"), "id"), "buckets")
 
-    # Pivots: the smallest id of a bucket after flipping some of its bits, which
-    # differ between bands so that large groups are compared with several.
+    # Pivots of a bucket: the document that shares most buckets with others, as
+    # the original of a family of copies does, and the smallest id after flipping
+    # some of its bits, which differ between bands.
     flip = F.xxhash64(F.pmod("key", F.lit(_PIVOTS))).bitwiseAND(F.lit((1 << 40) - 1))
-    pivots = (
+    several = (
         buckets.groupBy("key")
-        .agg(F.min(F.col("id").bitwiseXOR(flip)).alias("pivot"), F.count(F.lit(1)).alias("n"))
+        .agg(F.min(F.col("id").bitwiseXOR(flip)).alias("any"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
-        .select("key", F.col("pivot").bitwiseXOR(flip).alias("pivot"))
+        .select("key", F.col("any").bitwiseXOR(flip).alias("any"), "n")
     )
-    shared = written(buckets.join(pivots, "key"), "shared")
-    sizes = nodes.select(F.col("id").alias("pivot"), F.col("n_shingles").alias("pivot_size"))
+    shared = written(buckets.join(several, "key"), "shared")
+    company = shared.groupBy("id").agg(F.sum("n").alias("company"))
+    central = (
+        shared.join(company, "id").groupBy("key").agg(F.max(F.struct("company", "id")).alias("most"))
+    ).select("key", F.col("most.id").alias("central"))
+    pivots = shared.join(central, "key").select("id", F.explode(F.array("any", "central")).alias("other_id"))
     tried = written(
-        shared.where("id != pivot")
-        .select("id", "pivot", "n_shingles")
+        pivots.where("id != other_id")
         .distinct()
-        .join(sizes, "pivot")
-        .where(_may_match(F.col("n_shingles"), F.col("pivot_size"), percent))
-        .select(F.greatest("id", "pivot").alias("src"), F.least("id", "pivot").alias("dst"))
+        .join(nodes, "id")
+        .join(_others(nodes), "other_id")
+        .where(_may_match(percent))
+        .select(F.greatest("id", "other_id").alias("src"), F.least("id", "other_id").alias("dst"))
         .distinct(),
         "tried",
     )
@@ -182,17 +210,12 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     groups = written(connected_components(nodes.select(F.col("id").alias("node")), links), "groups")
 
     # What the pivots left apart: pairs of a bucket that are in different groups.
-    placed = shared.join(groups.withColumnRenamed("node", "id"), "id").select("key", "id", "n_shingles", "component")
+    placed = shared.join(groups.withColumnRenamed("node", "id"), "id").select("key", "id", "component")
     mixed = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    apart = written(placed.join(mixed.select("key"), "key"), "apart")
-    other = apart.select("key", *[F.col(c).alias(f"other_{c}") for c in ("id", "n_shingles", "component")])
+    apart = written(placed.join(mixed.select("key"), "key").join(nodes, "id"), "apart")
     rest = written(
-        apart.join(other, "key")
-        .where(
-            (F.col("id") > F.col("other_id"))
-            & (F.col("component") != F.col("other_component"))
-            & _may_match(F.col("n_shingles"), F.col("other_n_shingles"), percent)
-        )
+        apart.join(_others(apart), "key")
+        .where((F.col("id") > F.col("other_id")) & (F.col("component") != F.col("other_component")) & _may_match(percent))
         .select(F.col("id").alias("src"), F.col("other_id").alias("dst"))
         .distinct()
         .join(tried, ["src", "dst"], "left_anti"),

@@ -32,7 +32,11 @@ from .files import new_file, read_file, store
 from .key_index import KeyIndex
 
 _LOOSE = re.compile(r" (?=\s|\Z)")
+_BLANK = re.compile(r"\s|\A\Z")
 _CUT = re.compile(r" (?=\S)")
+#: Words with a stop or comma, also two joined by a line break: each piece
+#: stands for itself in a byte-level pattern.
+_PIECES = re.compile(r"([^\W_]+)([.,]?)(?:(\n)([^\W_]+)([.,]?))?")
 _REMEMBERED = 500_000
 _CHUNK = 16 << 20
 
@@ -50,24 +54,41 @@ class Encoder:
         largest = max(self.tokenizer.get_vocab_size(), end_id + 1)
         self.dtype = np.dtype("<u2" if largest <= 1 << 16 else "<u4")
         self.end = np.array([end_id], self.dtype).tobytes()
+        (self.line_break,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
 
     def _learn(self, known: dict[str, bytes], parts: set[str], space: str) -> None:
-        new = [p for p in parts if p not in known]
-        if len(known) + len(new) > _REMEMBERED:
+        if len(known) > _REMEMBERED:
             known.clear()
-            new = list(parts)
-        for part, got in zip(
-            new, self.tokenizer.encode_batch_fast([space + p for p in new], add_special_tokens=False), strict=True
-        ):
-            known[part] = np.array(got.ids, self.dtype).tobytes()
+        new = [p for p in parts if p not in known]
+        cut = {p: m.groups("") for p in new if (m := _PIECES.fullmatch(p)) and m[1] != p}
+        if cut:
+            self._learn(self.first, {x for m in cut.values() for x in m[1:]}, "")
+            self._learn(known, {m[0] for m in cut.values()}, space)
+        rest = [p for p in new if p not in cut and p not in known]
+        visible = [p for p in rest if not _BLANK.search(p)]
+        # Many words in one call, told apart by the line breaks between them.
+        groups = [visible[k : k + 256] for k in range(0, len(visible), 256)]
+        joined = ["\n".join([space + p for p in group]) for group in groups]
+        for group, got in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False), strict=True):
+            ids = np.array(got.ids, self.dtype)
+            data, size = ids.tobytes(), self.dtype.itemsize
+            breaks = (np.flatnonzero(ids == self.line_break) * size).tolist()
+            for part, start, end in zip(group, [-size, *breaks], [*breaks, len(data)], strict=True):
+                known[part] = data[start + size : end]
+        for part in rest:
+            if part not in known:
+                ids = self.tokenizer.encode(space + part, add_special_tokens=False).ids
+                known[part] = np.array(ids, self.dtype).tobytes()
+        for part, (head, *tail) in cut.items():
+            known[part] = known[head] + b"".join([self.first[x] for x in tail])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text and the end id, as bytes."""
         parts = [(_CUT.split(t) if _LOOSE.search(t) else t.split(" ")) for t in texts]
-        self._learn(self.first, {p[0] for p in parts}, "")
         self._learn(self.later, {x for p in parts for x in p[1:]}, " ")
+        self._learn(self.first, {p[0] for p in parts}, "")
         later = self.later.__getitem__
         return [self.first[p[0]] + b"".join(map(later, p[1:])) + self.end for p in parts]
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from . import lines, mixing, near_copies, quality, tokens
+from . import chat, decontamination, lines, mixing, near_copies, quality, tokens, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,9 +41,14 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place, length and checksum in the written token shards."""
-    path = work_dir(spark, "tokens")
-    tokens.write_tokens(_table(spark, folder, "documents"), path, _tokenizer(), end_id=2)
-    return tokens.read_tokens(spark, path).select(
+    return encoded(_table(spark, folder, "documents"))
+
+
+def encoded(docs: DataFrame) -> DataFrame:
+    """Write ``docs`` to new token shards and read them back as digests."""
+    path = work_dir(docs.sparkSession, "tokens")
+    tokens.write_tokens(docs, path, _tokenizer(), end_id=2)
+    return tokens.read_tokens(docs.sparkSession, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
 
@@ -55,3 +60,26 @@ def _tokenizer() -> str:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies and whether it is the one to keep."""
     return near_copies.near_copies(_table(spark, folder, "documents"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity by a model trained on the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    scored = toxicity.score(docs, toxicity.train(docs, _table(spark, folder, "labels")))
+    return scored.select(
+        "doc_id",
+        toxicity.held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "offending",
+    )
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation rendered for each of its participants."""
+    return chat.perspectives(_table(spark, folder, "conversations"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold a benchmark item, exactly or edited."""
+    return decontamination.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

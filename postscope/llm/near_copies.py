@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
 from .common import written
+from .hashing import FACTOR, MIX, rolling, word_hashes
 
 SHINGLE = 5
 #: Bands and coordinates a band: a pair at 0.75 is missed once in 12,000.
@@ -32,40 +33,17 @@ BANDS, ROWS = 48, 6
 #: million, and few pairs below 0.6 stay under it.
 PLANES, WORDS, MOST_APART = 4, 4, 95
 
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_MIX = np.uint64(0xD6E8FEB86659FD93)
 _BLOCK = 1 << 13
 _PIVOTS = 4
 
 
-class _WordHashes(dict):
-    """64-bit hashes of words, computed once for each."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_word_hashes = _WordHashes()
-
-
 def shingles(text: str | None) -> np.ndarray:
     """The distinct shingles of a text as sorted 64-bit hashes.
 
     Words are separated by ASCII white space and A-Z lower-cased.  Fewer than
     five words are one shingle; a null or blank text has none."""
     words = (text or "").encode().lower().split()
-    hashes = np.fromiter(map(_word_hashes.__getitem__, words), np.uint64, len(words))
-    size = min(SHINGLE, len(words))
-    if not size:
-        return hashes
-    rolled = np.full(len(words) - size + 1, size, np.uint64)
-    for k in range(size):
-        rolled = rolled * _FACTOR + hashes[k : len(rolled) + k]
-        rolled ^= rolled >> np.uint64(29)
-    return np.unique(rolled * _MIX)
+    return np.unique(rolling(word_hashes(words), min(SHINGLE, len(words))))
 
 
 def signature(hashes: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
@@ -87,7 +65,7 @@ def signature(hashes: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
 def _band_keys(coordinates: np.ndarray) -> np.ndarray:
     keys = np.arange(BANDS, dtype=np.uint64)
     for row in coordinates.reshape(BANDS, ROWS).T:
-        keys = (keys * _FACTOR + row) * _MIX
+        keys = (keys * FACTOR + row) * MIX
         keys ^= keys >> np.uint64(31)
     return keys.view(np.int64)
 

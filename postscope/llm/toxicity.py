@@ -26,34 +26,51 @@ def _words(sentence: str) -> list[bytes]:
     return sentence.encode().translate(_LOWER, _PUNCTUATION).split()
 
 
+def _features(word: bytes) -> tuple[str, ...]:
+    """A word and its beginnings, which inflected forms of an insult share."""
+    text = word.decode(errors="replace")
+    return (text, *[f"{text[:n]}-" for n in range(4, min(len(text), 10) + 1)])
+
+
+class _Odds(dict):
+    """What each word adds to a sentence's log-odds, computed once for each."""
+
+    def __init__(self, weights: dict[str, float]) -> None:
+        self.weights = weights
+
+    def __missing__(self, word: bytes) -> float:
+        if len(self) > 500_000:
+            self.clear()
+        self[word] = value = sum(self.weights.get(f, 0.0) for f in _features(word))
+        return value
+
+
 @dataclass
 class ToxicityModel:
-    """Weights of words and the bias of a sentence."""
+    """Weights of words and beginnings of words, and the bias of a sentence."""
 
-    weights: dict[bytes, float]
+    weights: dict[str, float]
     bias: float
 
-    def sentences(self, text: str | None) -> tuple[list[str], np.ndarray]:
-        """The sentences that hold a known word, each with its log-odds, and
-        last the log-odds of all others, once each."""
-        sentences, odds, known = [], [], self.weights.keys()
+    def sentences(self, text: str | None, known: _Odds | None = None) -> tuple[list[str], np.ndarray]:
+        """The sentences of a text and their log-odds of being toxic."""
+        known = _Odds(self.weights) if known is None else known
         parts = [p for p in _END.split(text or "") if p.strip()] or [""]
-        for part in parts:
-            found = known & set(_words(part))
-            if found:
-                sentences.append(part)
-                odds.append(self.bias + sum(self.weights[w] for w in sorted(found)))
-        return sentences, np.array(odds + [self.bias] * (len(parts) - len(odds)))
+        odds = [self.bias + sum(map(known.__getitem__, sorted(set(_words(p))))) for p in parts]
+        return parts, np.array(odds)
 
 
-def fit(texts: list[str | None], toxic: np.ndarray, vocabulary: int = 2000, rounds: int = 400) -> ToxicityModel:
+def fit(texts: list[str | None], toxic: np.ndarray, vocabulary: int = 300, rounds: int = 400) -> ToxicityModel:
     """Train on whole documents and their labels (0 or 1).
 
-    The ``vocabulary`` words whose documents' labels differ most from the
-    others', measured in standard errors, get weights; a word needs three
+    The ``vocabulary`` words and beginnings whose documents' labels differ most from the
+    others', measured in standard errors, get weights; each needs three
     documents."""
     labels = toxic.astype(bool)
-    split = [[set(_words(p)) for p in _END.split(t or "") if p.strip()] or [set()] for t in texts]
+    split = [
+        [[f for w in sorted(set(_words(p))) for f in _features(w)] for p in _END.split(t or "") if p.strip()] or [[]]
+        for t in texts
+    ]
     counts, bad = Counter(), Counter()
     for document, label in zip(split, labels, strict=True):
         held = set().union(*document)
@@ -69,21 +86,23 @@ def fit(texts: list[str | None], toxic: np.ndarray, vocabulary: int = 2000, roun
     sentence_of, word_of, document_of = [], [], []
     for row, document in enumerate(split):
         for sentence in document:
-            found = [chosen[w] for w in sorted(sentence & chosen.keys())]
+            found = [chosen[f] for f in sentence if f in chosen]
             word_of += found
             sentence_of += [len(document_of)] * len(found)
             document_of.append(row)
     sentence_of, word_of, document_of = (np.array(x, np.int64) for x in (sentence_of, word_of, document_of))
     weights, moment, speed = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
     weights[-1] = -5.0
+    balance = np.where(labels, 0.5 / rate, 0.5 / (1 - rate))  # both labels weigh the same
     for step in range(1, rounds + 1):
         odds = np.bincount(sentence_of, weights[word_of], len(document_of)) + weights[-1]
         # The log of a document's chance to be clean is minus the sum of these.
         dirt = np.bincount(document_of, np.logaddexp(0, odds), len(labels))
         slope = np.where(labels, -1 / np.expm1(np.clip(dirt, 1e-6, 50)), 1.0)
         slope = np.clip(slope, -50, 1)[document_of] / (1 + np.exp(-odds))
+        slope *= balance[document_of]
         gradient = np.append(np.bincount(word_of, slope[sentence_of], len(chosen)), slope.sum()) / len(labels)
-        gradient[:-1] += 1e-3 * weights[:-1]
+        gradient[:-1] += 2e-4 * weights[:-1]
         moment = 0.9 * moment + 0.1 * gradient
         speed = 0.99 * speed + 0.01 * gradient**2
         weights -= 0.1 * moment / (1 - 0.9**step) / (np.sqrt(speed / (1 - 0.99**step)) + 1e-8)
@@ -118,11 +137,11 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores, offending = [], []
+            scores, offending, known = [], [], _Odds(shared.value.weights)
             for text in batch.column(1).to_pylist():
-                sentences, odds = shared.value.sentences(text)
+                sentences, odds = shared.value.sentences(text, known)
                 scores.append(-np.expm1(-np.logaddexp(0, odds).sum()))
-                offending.append([s for s, o in zip(sentences, odds, strict=False) if o > 0])
+                offending.append([s for s, o in zip(sentences, odds, strict=True) if o > 0])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(scores, pa.float64()), pa.array(offending, pa.list_(pa.string()))],
                 ["doc_id", "score", "offending"],

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from . import chat, decontamination, lines, mixing, near_copies, quality, tokens, toxicity
+from . import chat, decontamination, lines, mixing, near_copies, passages, quality, tokens, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +83,9 @@ def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold a benchmark item, exactly or edited."""
     return decontamination.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages that occur earlier."""
+    kept = passages.drop_repeated_passages(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -82,6 +82,10 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shard = pa.Table.from_batches(list(batches)) if (batches := [b for b in batches if b.num_rows]) else None
     if shard is None:
         return
+    # Rows equal in id and text bring the same segments: one of each is enough.
+    keys = [shard.column(c).to_numpy() for c in ("anchor", "start", "version")]
+    new = np.concatenate([[True], np.any([k[1:] != k[:-1] for k in keys], axis=0)])
+    shard = shard.filter(pa.array(new))
     words = [np.frombuffer(w, np.uint64) for w in shard.column("words").to_pylist()]
     sizes = np.array([len(w) for w in words])
     begins = np.concatenate([[0], np.cumsum(sizes + 1)])[:-1]
@@ -146,6 +150,9 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
         docs.mapInArrow(_find_segments, "doc_id long, version long, anchor long, digest long, start int, count int"),
         "segments",
     )
+    # An anchor that occurs once has no copies; most do.
+    often = segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    segments = written(segments.join(often, "anchor"), "repeated")
     place = F.struct("doc_id", "version", "start", "count")
     # One representative for each content, the earliest.
     first = written(
@@ -164,16 +171,15 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     )
     here = same(F.col("doc_id"), F.col("d")) & (F.col("version") == F.col("v"))
     versions = (
-        docs.dropDuplicates(["doc_id", "version"])
-        .join(wanted, here)
+        docs.join(wanted, here)
         .select("doc_id", "version", "text", "wanted")
         .mapInArrow(_read_words, "doc_id long, version long, anchor long, start int, words binary")
     )
     overlaps = (
-        versions.repartition(shards, "anchor").sortWithinPartitions("doc_id", "version", "start").mapInArrow(_search, _CUTS)
+        versions.repartition(shards, "anchor").sortWithinPartitions("doc_id", "version", "start", "anchor").mapInArrow(_search, _CUTS)
     )
     cuts = (
-        written(copies.unionByName(overlaps), "cuts")
+        copies.unionByName(overlaps)
         .groupBy(F.col("doc_id").alias("d"), F.col("version").alias("v"))
         .agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
     )

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 # date itself is checked by a strict parse.
 ISO_DATETIME = (
     r"^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?"
-    r"(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?$"
+    r"(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
 )
-_HAS_ZONE = r"(Z|[+-]\d\d:\d\d)$"
+_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+_OFFSET = r"([+-])(\d\d):(\d\d)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -45,14 +46,23 @@ def post_day(c: Column | str) -> Column:
     return F.when(c.rlike(ISO_DATETIME), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
 
 
+def written_day(c: Column | str) -> Column:
+    """``post_day`` that also takes a date without a time."""
+    c = _col(c)
+    return F.coalesce(post_day(c), F.when(c.rlike(_DATE), F.try_to_date(c, "yyyy-MM-dd")))
+
+
 def post_instant(c: Column | str) -> Column:
     """The instant a valid date-time text denotes; text without a zone is UTC."""
     c = _col(c)
-    # Normalise to yyyy-MM-ddTHH:mm[:ss...] with seconds present, then zone it.
-    full = F.regexp_replace(c, r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(?![:\d])", "$1T$2:00")
-    full = F.regexp_replace(full, r"^(\d{4}-\d{2}-\d{2}) ", "$1T")
-    zoned = F.when(full.rlike(_HAS_ZONE), full).otherwise(F.concat(full, F.lit("Z")))
-    return F.when(post_day(c).isNotNull(), F.try_to_timestamp(zoned))
+    clock = F.concat(F.substring(c, 1, 10), F.lit("T"), F.substring(c, 12, 5), F.lit(":"))
+    seconds = F.coalesce(F.nullif(F.regexp_extract(c, r"^.{16}:(\d\d(\.\d{1,6})?)", 1), F.lit("")), F.lit("00"))
+    local = F.try_to_timestamp(F.concat(clock, seconds, F.lit("Z")))
+    # Time zones stop at 18 hours, valid offsets do not: subtract them as numbers.
+    part = lambda k: F.coalesce(F.nullif(F.regexp_extract(c, _OFFSET, k), F.lit("")), F.lit("0")).cast("int")
+    minutes = part(2) * 60 + part(3)
+    minutes = F.when(F.regexp_extract(c, _OFFSET, 1) == "-", -minutes).otherwise(minutes)
+    return F.when(post_day(c).isNotNull(), local - F.make_dt_interval(mins=minutes))
 
 
 def post_day_utc(c: Column | str) -> Column:
@@ -69,6 +79,6 @@ def post_day_utc_label(c: Column | str) -> Column:
 # The same rules in DuckDB SQL, for checking reports against an independent
 # engine.  ``{c}`` is the date text column.
 POST_DAY_EXPR_SQL = (
-    "(CASE WHEN regexp_full_match({c}, '" + ISO_DATETIME[1:-1] + "') "
+    "(CASE WHEN regexp_full_match({c}, '" + ISO_DATETIME[1:-2] + "') "
     "THEN CAST(try_strptime(substr({c}, 1, 10), '%Y-%m-%d') AS DATE) END)"
 )

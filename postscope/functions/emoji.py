@@ -38,13 +38,30 @@ ZWJ = "\u200d"  # zero width joiner
 KEYCAP = "\u20e3"  # combining enclosing keycap
 
 
+# Emoji that versions of Unicode after 15.1 added; newer ``regex`` packages know
+# them, and they are no tokens here.
+LATER_EMOJI = [
+    (0x1F6D8, 0x1F6D9),
+    (0x1FA89, 0x1FA8F),
+    (0x1FABE, 0x1FABE),
+    (0x1FAC6, 0x1FAC6),
+    (0x1FAC8, 0x1FAC8),
+    (0x1FACC, 0x1FACD),
+    (0x1FADC, 0x1FADD),
+    (0x1FADF, 0x1FADF),
+    (0x1FAE9, 0x1FAEB),
+    (0x1FAEF, 0x1FAEF),
+    (0x1FAF9, 0x1FAFA),
+]
+
+
 def _property_ranges(prop: str, limit: int = 0x20000) -> list[tuple[int, int]]:
     """Code point ranges with a binary Unicode property, below ``limit``.
 
     Every emoji property lives in the first two planes."""
     text = "".join(chr(cp) for cp in range(limit) if not 0xD800 <= cp <= 0xDFFF)
     cps = [ord(ch) for m in regex.finditer(r"\p{%s}+" % prop, text) for ch in m.group()]
-    return _merge(cps)
+    return _subtract(_merge(cps), LATER_EMOJI)
 
 
 def _merge(cps: list[int]) -> list[tuple[int, int]]:
@@ -79,6 +96,8 @@ EMOJI_RANGES = _property_ranges("Emoji")
 PRESENTATION_RANGES = _property_ranges("Emoji_Presentation")
 MODIFIER_BASE_RANGES = _property_ranges("Emoji_Modifier_Base")
 
+# The blocks that hold all emoji of Unicode 15.1 outside ASCII.
+BLOCKS = [(0xA9, 0xA9), (0xAE, 0xAE), (0x203C, 0x3299), (0x1F000, 0x1FAFF)]
 # Characters that can start an element: Emoji, without ASCII and the regional
 # indicators (which only count in pairs).
 ELEMENT_RANGES = _subtract(_subtract(EMOJI_RANGES, ASCII), REGIONAL_INDICATORS)
@@ -110,10 +129,6 @@ EMOJI_TOKEN_PATTERN_PORTABLE = (
 # blocks; a position outside them is rejected with a handful of comparisons
 # instead of a walk through the full emoji classes.
 START_BLOCKS_CLASS = r"[0-9#*\xA9\xAE\x{203C}-\x{3299}\x{1F000}-\x{1FAFF}]"
-assert all(
-    lo in (0xA9, 0xAE) or 0x203C <= lo and hi <= 0x3299 or 0x1F000 <= lo and hi <= 0x1FAFF
-    for lo, hi in ELEMENT_RANGES + REGIONAL_INDICATORS
-)
 # Spark's pattern: the same grammar behind a single one-character look-ahead,
 # so most positions cost one small class test.  A keycap base (ASCII) goes to
 # the keycap alternative only; every other character skips it.

@@ -25,6 +25,11 @@ def day(c: str) -> str:
     return fill(POST_DAY_EXPR_SQL, c=c)
 
 
+def written_day(c: str) -> str:
+    """``day`` that also takes a date without a time."""
+    return f"coalesce({day(c)}, CASE WHEN length({c}) = 10 THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END)"
+
+
 def day_utc_label(c: str) -> str:
     """'yyyy-MM-dd' of the UTC date of the instant; text without a zone is UTC."""
     zoned = f"CASE WHEN regexp_matches({c}, '(Z|[+-]\\d\\d:\\d\\d)$') THEN {c} ELSE {c} || 'Z' END"

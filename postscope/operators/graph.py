@@ -6,10 +6,6 @@ Each iteration's result is checkpointed to the shared checkpoint folder,
 which cuts the lineage (the plan does not grow with the number of
 iterations) and lets a lost executor's work be recomputed from the last
 iteration instead of from the start.
-
-The edge table is hash-partitioned by its source once and checkpointed, and
-every rank table is partitioned by node with the same partition count, so the
-per-iteration join reuses that layout instead of shuffling the edges again.
 """
 
 from __future__ import annotations
@@ -20,16 +16,11 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root, work_dir
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-7,
-    max_iterations: int = 300,
 ) -> DataFrame:
     """PageRank of weighted directed edges ``(src, dst, weight)``.
 
@@ -39,7 +30,7 @@ def pagerank(
     ranks sum to 1.  Iterates until no rank changes by more than
     ``tolerance`` relative to itself.  Returns ``(node, rank)``."""
     checkpoint_root(nodes.sparkSession)
-    n_parts = _partitions(nodes)
+    nodes = nodes.select("node").checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
@@ -47,7 +38,6 @@ def pagerank(
     transitions = (
         edges.join(out_weight, "src")
         .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
-        .repartition(n_parts, "src")
         .checkpoint()
     )
     ranks = (
@@ -59,12 +49,11 @@ def pagerank(
             )
         )
         .withColumn("rank", F.lit(1.0 / n))
-        .repartition(n_parts, "node")
         .checkpoint()
     )
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
-    for _ in range(max_iterations):
+    while True:
         contributions = (
             transitions.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy("dst")
@@ -81,7 +70,6 @@ def pagerank(
                 ).alias("rank"),
                 F.col("rank").alias("previous"),
             )
-            .repartition(n_parts, "node")
             .checkpoint()
         )
         stats = new.agg(

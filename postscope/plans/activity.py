@@ -238,7 +238,7 @@ def posts_per_author(posts: DataFrame) -> DataFrame:
 
 def post_days(posts: DataFrame) -> DataFrame:
     """One row per distinct capture (id, scraped_at) with its written day."""
-    return posts.select("id", "scraped_at", dates.post_day("date").alias("day")).distinct()
+    return posts.select("id", "scraped_at", dates.written_day("date").alias("day")).distinct()
 
 
 def post_days_utc(posts: DataFrame) -> DataFrame:
@@ -337,7 +337,7 @@ POSTS_PER_AUTHOR_SQL = (
     "FROM (" + _DAYS + ") GROUP BY username"
 )
 
-POST_DAY_SQL = "SELECT DISTINCT id, timezone('UTC', scraped_at) AS scraped_at, " + sqltext.day("date") + " AS day FROM posts"
+POST_DAY_SQL = "SELECT DISTINCT id, timezone('UTC', scraped_at) AS scraped_at, " + sqltext.written_day("date") + " AS day FROM posts"
 
 INVALID_POST_DATES_SQL = (
     "SELECT date, count(*) AS posts, count(DISTINCT id) AS distinct_ids FROM posts "

@@ -2,12 +2,9 @@
 
 Two entry points, both with a declared schema and no inference pass:
 
-* ``read_posts_jsonl(spark, path)`` reads JSON Lines files with Spark's JSON
-  source in PERMISSIVE mode.  Blank lines are skipped, a cut-off line or a
-  bare scalar reads as an all-null record and a field of the wrong shape
-  (``user`` as a string) reads as null, so bad input never fails the job.
-  Spark's JSON source reads a line holding an array as one record per element
-  (``[]`` as none).  This is the reader behind the file-based reports.
+* ``read_posts_jsonl(spark, path)`` reads JSON Lines files as text and parses
+  each line as below: a line that is not one whole object is an all-null
+  record, so bad input never fails the job.
 * ``parse_post_lines(lines)`` parses a column of line text with strict JSON
   typing: every line is parsed into a VARIANT (wrapped two ways, so text
   trailing a complete value is caught), then each field is taken only when it
@@ -24,64 +21,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The delivered record format (camelCase keys), as far as the reports use it.
-USER_SCHEMA = T.StructType(
-    [
-        T.StructField("username", T.StringType()),
-        T.StructField("displayName", T.StringType()),
-        T.StructField("id", T.LongType()),
-        T.StructField("verified", T.BooleanType()),
-        T.StructField("followersCount", T.LongType()),
-    ]
-)
-POST_RECORD_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("url", T.StringType()),
-        T.StructField("date", T.StringType()),
-        T.StructField("content", T.StringType()),
-        T.StructField("user", USER_SCHEMA),
-        T.StructField("lang", T.StringType()),
-        T.StructField("replyCount", T.LongType()),
-        T.StructField("retweetCount", T.LongType()),
-        T.StructField("likeCount", T.LongType()),
-        T.StructField("quoteCount", T.LongType()),
-        T.StructField("conversationId", T.LongType()),
-        T.StructField(
-            "mentionedUsers",
-            T.ArrayType(
-                T.StructType(
-                    [T.StructField("username", T.StringType()), T.StructField("id", T.LongType())]
-                )
-            ),
-        ),
-        T.StructField("sourceLabel", T.StringType()),
-    ]
-)
-
 # Blank: empty or only white space (JSON white space plus other ASCII spaces).
 _BLANK = r"^[ \t\n\r\f\x0B]*$"
 _OBJECT_START = r"^[ \t\n\r]*\{"
 
 
-def read_posts_jsonl(
-    spark: SparkSession,
-    path: str | list[str],
-    schema: T.StructType | None = None,
-    strict: bool = False,
-) -> DataFrame:
-    """Read JSON Lines files of post records with a declared schema.
-
-    With ``strict``, lines are read as text and parsed by ``parse_post_lines``
-    instead: only a line that is exactly one JSON object gives a record
-    (text after the object, a top-level array or a wrong JSON type read as
-    null), at the price of a second parse per line."""
-    if not strict:
-        return (
-            spark.read.schema(schema or POST_RECORD_SCHEMA)
-            .option("mode", "PERMISSIVE")
-            .json(path)
-        )
+def read_posts_jsonl(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read JSON Lines files of post records.
+
+    Only a line that is exactly one JSON object gives a record.  Other lines
+    (cut off, followed by text, an array) are records with all fields null,
+    and blank lines are none."""
     lines = spark.read.text(path)
     parsed = parse_post_lines(lines, "value").where(F.col("line_kind") != "blank")
     return parsed.select(
@@ -150,6 +100,8 @@ def parse_post_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     fields id, url, date, content, lang, conversation_id, like_count,
     retweet_count, username and user_id.  Fields are null unless the line is
     an object and the value has the expected JSON type."""
+    # An object may repeat a key: the last value counts, as in most parsers.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     line = F.col(line_col)
     # Spark's JSON parsers stop after the first value and ignore what follows,
     # so completeness is tested by wrapping: a line is one JSON value exactly

@@ -15,7 +15,7 @@ def test_lists_every_report(capsys):
 
 
 def test_writes_a_report(spark, tmp_path):
-    from conftest import data_root
+    from table_folders import data_root
 
     out = str(tmp_path / "top")
     assert main(["top_mentions", os.path.join(data_root(), "sf0.001"), "--out", out]) == 0

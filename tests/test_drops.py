@@ -17,7 +17,7 @@ from postscope.streaming import arrivals
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request):
-    from conftest import data_root
+    from table_folders import data_root
 
     return os.path.join(data_root(), request.param)
 

@@ -46,7 +46,7 @@ FROM events
 
 @pytest.fixture(scope="module")
 def event_posts(spark):
-    from conftest import data_root
+    from table_folders import data_root
 
     spark.read.parquet(os.path.join(data_root(), "sf0.01", "events.parquet")).createOrReplaceTempView("events")
     derived = spark.sql(DERIVE)

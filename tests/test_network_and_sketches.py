@@ -17,7 +17,7 @@ from postscope.sources.posts import read_posts
 
 @pytest.fixture(scope="module")
 def folder():
-    from conftest import data_root
+    from table_folders import data_root
 
     return os.path.join(data_root(), "sf0.01")
 
@@ -212,3 +212,11 @@ def test_capture_delay_quantiles_rank_error(spark, folder, posts_py):
     for q, v in got.items():
         assert sum(1 for x in delays if x < v - 1e-6) <= (q + 0.01) * n
         assert sum(1 for x in delays if x <= v + 1e-6) >= (q - 0.01) * n
+
+
+def test_a_chain_of_two_thousand_nodes_is_one_component(spark):
+    from postscope.operators.graph import connected_components
+
+    nodes = spark.range(2001).withColumnRenamed("id", "node")
+    edges = spark.range(2000).selectExpr("id as src", "id + 1 as dst")
+    assert {r["component"] for r in connected_components(nodes, edges).collect()} == {0}

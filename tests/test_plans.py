@@ -14,7 +14,7 @@ from postscope.sources.posts import read_posts
 
 @pytest.fixture(scope="module")
 def posts(spark):
-    from conftest import data_root
+    from table_folders import data_root
 
     return read_posts(spark, os.path.join(data_root(), "sf0.01"))
 

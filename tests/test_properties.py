@@ -96,7 +96,7 @@ def test_posting_days_agree_with_python_rules(spark, batch):
 
 
 def test_reports_do_not_depend_on_partitioning(spark):
-    from conftest import data_root
+    from table_folders import data_root
 
     posts = read_posts(spark, os.path.join(data_root(), "sf0.001"))
     for report in (activity.busiest_days_top_author, emojis.top_emojis, mention_reports.top_mentions):

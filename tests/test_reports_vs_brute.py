@@ -17,7 +17,7 @@ from postscope.sources.posts import read_emoji_names, read_posts
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request):
-    from conftest import data_root
+    from table_folders import data_root
 
     root = data_root()
     return os.path.join(root, request.param)

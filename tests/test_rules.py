@@ -43,6 +43,9 @@ def one(spark, expr, value, dtype="string"):
         ("2022-09-12T10:61:00Z", None, None),
         ("Sep 12, 2022", None, None),
         ("2022-09-12", None, None),
+        ("2022-09-12T08:00:00Z\n", None, None),
+        ("2022-09-12T08:00:00+19:00", dt.date(2022, 9, 12), "2022-09-11"),
+        ("2022-09-12T08:00:00-23:59", dt.date(2022, 9, 12), "2022-09-13"),
     ],
 )
 def test_posting_days(spark, text, day, utc):
@@ -51,6 +54,16 @@ def test_posting_days(spark, text, day, utc):
     assert one(spark, dates.is_valid_post_date, text) is (day is not None)
 
 
+def test_written_day_takes_a_bare_date(spark):
+    assert one(spark, dates.written_day, "2022-09-12") == dt.date(2022, 9, 12)
+    assert one(spark, dates.written_day, "2022-09-12\n") is None
+    assert one(spark, dates.written_day, "2022-09-31") is None
+
+
+def test_emoji_newer_than_unicode_15_1_are_no_tokens(spark):
+    assert one(spark, emoji_tokens, "\U0001fae9 \U0001fae8") == ["\U0001fae8"]
+
+
 @pytest.mark.parametrize(
     "text, want",
     [

@@ -38,24 +38,25 @@ def test_declared_schema_keeps_it(spark, tmp_path):
 def test_strict_reading_takes_only_whole_objects(spark, tmp_path):
     path = tmp_path / "strict.jsonl"
     # Made-up lines: a good record, one with text after the object, an array
-    # of records and a wrong-typed date.
+    # of records and a repeated key and a
+    # wrong-typed date.
     path.write_text(
         "\n".join(
             [
                 '{"date": "2022-09-01T10:00:00Z", "user": {"username": "ana"}, "content": "@bo"}',
                 '{"date": "2022-09-01T11:00:00Z", "user": {"username": "bo"}} trailing',
                 '[{"date": "2022-09-01T12:00:00Z", "user": {"username": "cy"}}]',
+                '{"date": "x", "user": {"username": "eve"}, "date": "2022-09-01T13:00:00Z"}',
                 '{"date": 5, "user": {"username": "dee"}}',
             ]
         )
         + "\n",
         encoding="utf-8",
     )
-    strict = read_posts_jsonl(spark, str(path), strict=True).select("date", "user.username").collect()
-    assert {(r["date"], r["username"]) for r in strict if r["username"]} == {
+    rows = read_posts_jsonl(spark, str(path)).select("date", "user.username").collect()
+    assert {(r["date"], r["username"]) for r in rows if r["username"]} == {
         ("2022-09-01T10:00:00Z", "ana"),
         (None, "dee"),
+        ("2022-09-01T13:00:00Z", "eve"),
     }
-    assert len(strict) == 4
-    lenient = read_posts_jsonl(spark, str(path)).select("date", "user.username").collect()
-    assert {r["username"] for r in lenient} >= {"ana", "bo", "cy"}
+    assert len(rows) == 5

@@ -39,7 +39,8 @@ class WaveletMatrix:
 
 
 class FMIndex:
-    """Finds where patterns of up to 32 symbols first occur in ``text``."""
+    """Finds where patterns of up to 32 symbols first occur in ``text``, which
+    must end with a 0 that no pattern holds."""
 
     def __init__(self, text: np.ndarray) -> None:
         n = len(text)

@@ -8,34 +8,41 @@ offensive, so it can also point them out."""
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _END = re.compile(r"(?<=[.!?\n])")
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _PUNCTUATION = b".,;:!?\"'()*"
+_BUCKETS = 1 << 22
+
+
+def _sentences(text: str | None) -> list[str]:
+    """The sentences of a text; one empty sentence if there is none."""
+    return [part for part in _END.split(text or "") if part.strip()] or [""]
 
 
 def _words(sentence: str) -> list[bytes]:
     return sentence.encode().translate(_LOWER, _PUNCTUATION).split()
 
 
-def _features(word: bytes) -> tuple[str, ...]:
-    """A word and its beginnings, which inflected forms of an insult share."""
+def _features(word: bytes) -> list[int]:
+    """Hashes of a word and its beginnings, which forms of an insult share."""
     text = word.decode(errors="replace")
-    return (text, *[f"{text[:n]}-" for n in range(4, min(len(text), 10) + 1)])
+    parts = [text, *[f"{text[:n]}-" for n in range(4, min(len(text), 10) + 1)]]
+    return [xxhash.xxh32_intdigest(part) % _BUCKETS for part in parts]
 
 
 class _Odds(dict):
     """What each word adds to a sentence's log-odds, computed once for each."""
 
-    def __init__(self, weights: dict[str, float]) -> None:
+    def __init__(self, weights: dict[int, float]) -> None:
         self.weights = weights
 
     def __missing__(self, word: bytes) -> float:
@@ -49,13 +56,13 @@ class _Odds(dict):
 class ToxicityModel:
     """Weights of words and beginnings of words, and the bias of a sentence."""
 
-    weights: dict[str, float]
+    weights: dict[int, float]
     bias: float
 
     def sentences(self, text: str | None, known: _Odds | None = None) -> tuple[list[str], np.ndarray]:
         """The sentences of a text and their log-odds of being toxic."""
         known = _Odds(self.weights) if known is None else known
-        parts = [p for p in _END.split(text or "") if p.strip()] or [""]
+        parts = _sentences(text)
         odds = [self.bias + sum(map(known.__getitem__, sorted(set(_words(p))))) for p in parts]
         return parts, np.array(odds)
 
@@ -67,26 +74,23 @@ def fit(texts: list[str | None], toxic: np.ndarray, vocabulary: int = 300, round
     others', measured in standard errors, get weights; each needs three
     documents."""
     labels = toxic.astype(bool)
-    split = [
-        [[f for w in sorted(set(_words(p))) for f in _features(w)] for p in _END.split(t or "") if p.strip()] or [[]]
-        for t in texts
-    ]
-    counts, bad = Counter(), Counter()
-    for document, label in zip(split, labels, strict=True):
-        held = set().union(*document)
-        counts.update(held)
-        if label:
-            bad.update(held)
+    counts, bad = np.zeros(_BUCKETS, np.int32), np.zeros(_BUCKETS, np.int32)
+    for text, label in zip(texts, labels, strict=True):
+        held = np.array(sorted({f for w in set(_words(text or "")) for f in _features(w)}), np.int64)
+        counts[held] += 1
+        bad[held] += label
     rate = min(max(labels.mean() if len(labels) else 0.0, 1e-3), 1 - 1e-3)
-    score = {w: abs(bad[w] - n * rate) / (n * rate * (1 - rate)) ** 0.5 for w, n in counts.items() if n >= 3}
-    chosen = {w: k for k, w in enumerate(sorted(score, key=lambda w: (-score[w], w))[:vocabulary])}
+    common = np.flatnonzero(counts >= 3)
+    expected = counts[common] * rate
+    score = np.abs(bad[common] - expected) / np.sqrt(expected * (1 - rate))
+    chosen = {int(f): k for k, f in enumerate(common[np.argsort(-score, kind="stable")][:vocabulary])}
     if not chosen or labels.all() or not labels.any():
         return ToxicityModel({}, float(np.log(rate / (1 - rate))))
     # One entry for each known word of each sentence.
     sentence_of, word_of, document_of = [], [], []
-    for row, document in enumerate(split):
-        for sentence in document:
-            found = [chosen[f] for f in sentence if f in chosen]
+    for row, text in enumerate(texts):
+        for sentence in _sentences(text):
+            found = [chosen[f] for w in sorted(set(_words(sentence))) for f in _features(w) if f in chosen]
             word_of += found
             sentence_of += [len(document_of)] * len(found)
             document_of.append(row)
@@ -106,7 +110,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, vocabulary: int = 300, round
         moment = 0.9 * moment + 0.1 * gradient
         speed = 0.99 * speed + 0.01 * gradient**2
         weights -= 0.1 * moment / (1 - 0.9**step) / (np.sqrt(speed / (1 - 0.99**step)) + 1e-8)
-    return ToxicityModel({w: float(weights[k]) for w, k in chosen.items()}, float(weights[-1]))
+    return ToxicityModel({f: float(weights[k]) for f, k in chosen.items()}, float(weights[-1]))
 
 
 def held_out(doc_id: Column) -> Column:

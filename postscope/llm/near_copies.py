@@ -34,10 +34,6 @@ BANDS, ROWS = 48, 6
 #: pair at 0.75 differs in 60 of them on average; over 95 has odds of one in ten
 #: million, and few pairs below 0.6 stay under it.
 PLANES, WORDS, MOST_APART = 4, 4, 95
-#: Documents that the pivots leave apart get one bit of each of 2,048 coordinates.
-#: A pair at 0.75 differs in 256 on average and over 334 with the same odds of one
-#: in ten million; few pairs below 0.67 stay under it.
-LONG_WORDS, LONG_MOST_APART = 32, 334
 
 _BLOCK = 1 << 13
 _PIVOTS = 4
@@ -105,18 +101,11 @@ def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([ids, pa.array(found)], ["id", "shingle"])
 
 
-def _long_sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        bits = [signature(shingles(text), 64 * LONG_WORDS) & 1 for text in batch.column(1).to_pylist()]
-        packed = [np.packbits(b.astype(bool)).view(np.int64) for b in bits]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.list_(pa.int64()))], ["id", "long_sketch"])
-
-
 def _common_shingles(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """``nodes`` with ``n_common``: how many of a node's shingles another node has."""
+    texts = docs.join(nodes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     alone = (
-        _texts(docs, nodes)
-        .mapInArrow(_list_shingles, "id long, shingle long")
+        texts.mapInArrow(_list_shingles, "id long, shingle long")
         .groupBy("shingle")
         .agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"))
         .where("n = 1")
@@ -126,10 +115,6 @@ def _common_shingles(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     return nodes.join(alone, "id", "left").withColumn("n_common", F.col("n_shingles") - F.coalesce("alone", F.lit(0))).drop("alone")
 
 
-def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    return docs.join(nodes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-
-
 def _similar(percent: int):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, pivot = None, None
@@ -167,17 +152,6 @@ def _may_match(percent: int) -> Column:
     return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (apart <= most)
 
 
-def _may_link(percent: int) -> Column:
-    """A closer look than ``_may_match``: two sets share at most what either has
-    in common with any other, and their long sketches differ in few bits."""
-    share = F.least("n_common", "other_n_common")
-    apart = F.lit(0)
-    for k in range(LONG_WORDS):
-        apart = apart + F.bit_count(F.get("long_sketch", F.lit(k)).bitwiseXOR(F.get("other_long_sketch", F.lit(k))))
-    most = LONG_MOST_APART if percent >= 75 else 64 * LONG_WORDS
-    return ((100 + percent) * share >= percent * (F.col("n_shingles") + F.col("other_n_shingles"))) & (apart <= most)
-
-
 def _others(nodes: DataFrame) -> DataFrame:
     return nodes.select([F.col(c).alias(c if c == "key" else f"other_{c}") for c in nodes.columns])
 
@@ -242,18 +216,18 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     mixed = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
     apart = written(placed.join(mixed.select("key"), "key"), "apart")
     plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    linkable = written(
-        _common_shingles(nodes.join(apart.select("id").distinct(), "id"), plain)
-        .where(100 * F.col("n_common") >= percent * F.col("n_shingles"))
-        .drop("sketch"),
-        "linkable",
+    linkable = _common_shingles(nodes.join(apart.select("id").distinct(), "id"), plain).where(
+        100 * F.col("n_common") >= percent * F.col("n_shingles")
+    )
+    apart = written(apart.join(linkable, "id"), "apart")
+    # Two sets share at most what either has in common with any other.
+    may_share = (100 + percent) * F.least("n_common", "other_n_common") >= percent * (
+        F.col("n_shingles") + F.col("other_n_shingles")
     )
-    sketches = _texts(plain, linkable).mapInArrow(_long_sketch, "id long, long_sketch array<long>")
-    apart = written(apart.join(linkable.join(sketches, "id"), "id"), "apart")
     rest = written(
         apart.join(_others(apart), "key")
         .where((F.col("id") > F.col("other_id")) & (F.col("component") != F.col("other_component")))
-        .where(_may_link(percent))
+        .where(may_share & _may_match(percent))
         .select(F.col("id").alias("src"), F.col("other_id").alias("dst"))
         .distinct()
         .join(tried, ["src", "dst"], "left_anti"),

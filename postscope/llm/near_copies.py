@@ -102,8 +102,11 @@ def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _common_shingles(nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """``nodes`` with ``n_common``: how many of a node's shingles another node has."""
-    texts = docs.join(nodes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """``nodes`` with ``n_common``: how many of a node's shingles another node has.
+
+    All shingles of an id that several rows share count as common."""
+    texts = docs.join(nodes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    repeated = texts.groupBy(F.col("doc_id").alias("id")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     alone = (
         texts.mapInArrow(_list_shingles, "id long, shingle long")
         .groupBy("shingle")
@@ -111,6 +114,7 @@ def _common_shingles(nodes: DataFrame, docs: DataFrame) -> DataFrame:
         .where("n = 1")
         .groupBy("id")
         .agg(F.count(F.lit(1)).alias("alone"))
+        .join(repeated, "id", "left_anti")
     )
     return nodes.join(alone, "id", "left").withColumn("n_common", F.col("n_shingles") - F.coalesce("alone", F.lit(0))).drop("alone")
 

@@ -211,8 +211,9 @@ def quarantine_post_lines(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_post_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Loads the delivered lines into a posts table and a quarantine under the
     shared folder and returns the posts table."""
-    posts_path, _ = drops.ingest_post_lines(spark, read_post_lines(spark, folder), work_dir(spark, "ingest"))
-    return drops.read_ingested(spark, posts_path)
+    out = work_dir(spark, "ingest")
+    drops.ingest_post_lines(spark, read_post_lines(spark, folder), out)
+    return drops.read_ingested(spark, out)
 
 
 # Mention network

@@ -34,11 +34,6 @@ def top_k(df: DataFrame, k: int, order: Order) -> DataFrame:
     return df.orderBy(*_cols(order)).limit(k)
 
 
-def with_rank(df: DataFrame, order: Order, name: str = "rank") -> DataFrame:
-    """Number the rows of a small, already limited result 1..n in ``order``."""
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*_cols(order))))
-
-
 def top_n_per_group(
     df: DataFrame, group: Sequence[str], n: int, order: Order, rank_col: str = "rank"
 ) -> DataFrame:

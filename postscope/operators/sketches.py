@@ -58,12 +58,13 @@ def _cells(value: F.Column, depth: int, width: int) -> F.Column:
     )
 
 
-def count_min(values: DataFrame, column: str, depth: int = 5, width: int = 8192) -> DataFrame:
-    """The count-min sketch of ``column``: ``(row, cell, total)`` rows."""
+def count_min(counts: DataFrame, column: str, count: str, depth: int = 5, width: int = 8192) -> DataFrame:
+    """The count-min sketch, ``(row, cell, total)`` rows, of values of ``column``
+    that occur ``count`` times each."""
     return (
-        values.select(F.explode(_cells(F.col(column), depth, width)).alias("c"))
+        counts.select(F.explode(_cells(F.col(column), depth, width)).alias("c"), count)
         .groupBy("c.row", "c.cell")
-        .agg(F.count(F.lit(1)).alias("total"))
+        .agg(F.sum(count).alias("total"))
     )
 
 

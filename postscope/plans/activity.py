@@ -12,7 +12,8 @@ campaign days carry three times the usual volume):
    aggregation again leaves at most one row per day per task.
 
 The ten days are then chosen by ``TakeOrderedAndProject``.  The plan scans
-the posts once, reads only ``date`` and ``user.username``, and holds no join.
+the posts once and reads only ``date`` and ``user.username``; its one join, of
+counts with each day's largest count, finds tied authors.
 
 All reports take the day from ``functions.dates.post_day`` (the date as
 written); the UTC variant takes ``post_day_utc_label``.
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import dates, sqltext
@@ -134,7 +135,8 @@ def top_days_author_breakdown(posts: DataFrame, k: int = 10) -> DataFrame:
     The top days are at most ``k`` rows, so broadcasting them is safe; the
     per-author counts are never shuffled again."""
     counts = day_author_counts(posts)
-    days = busiest_days(counts, k).select("day", "day_posts")
+    totals = counts.groupBy("day").agg(F.sum("user_posts").alias("day_posts"))
+    days = top_k(totals, k, [F.desc("day_posts"), F.asc("day")])
     return counts.join(F.broadcast(days), "day").select(
         "day", "username", "user_posts", "day_posts"
     )
@@ -147,23 +149,14 @@ def author_day_rank(posts: DataFrame) -> DataFrame:
     share a rank); ``row_rank`` is the position by posts descending, then
     username.
 
-    No day is sorted in a single task.  ``day_rank`` comes from a histogram
-    of post counts per day (one row per distinct count), whose running totals
-    are joined back by (day, count).  ``row_rank`` uses ``positions_within``,
-    which spreads a day's authors over range partitions."""
+    No day is sorted in a single task: ``positions_within`` spreads a day's
+    authors over range partitions.  Authors with equal posts share the first of
+    their positions as ``day_rank``."""
     counts = day_author_counts(posts).where(F.col("username").isNotNull())
-    histogram = counts.groupBy("day", "user_posts").agg(F.count(F.lit(1)).alias("authors"))
-    above = Window.partitionBy("day").orderBy(F.desc("user_posts")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    ranks = histogram.select(
-        "day",
-        "user_posts",
-        (F.coalesce(F.sum("authors").over(above), F.lit(0)) + 1).cast("int").alias("day_rank"),
-    )
     positioned = positions_within(
         counts, ["day"], [F.desc("user_posts"), F.asc("username")], name="row_rank"
     )
+    ranks = positioned.groupBy("day", "user_posts").agg(F.min("row_rank").alias("day_rank"))
     return positioned.join(ranks, ["day", "user_posts"]).select(
         "day", "username", "user_posts", "day_rank", "row_rank"
     )

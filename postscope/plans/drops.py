@@ -13,6 +13,8 @@ a quarantined row with its reason for ingest.
 
 from __future__ import annotations
 
+import time
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,63 +120,43 @@ def parsed_posts(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_partitioned(df: DataFrame, path: str, by: str) -> None:
-    """Replace exactly the ``by`` partitions present in ``df``; others stay.
-
-    A rerun after a stop rewrites the same partitions with the same rows, so
-    each partition is loaded once however often the job runs."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(by)
-        .parquet(path)
-    )
-
-
-def ingest_post_lines(spark: SparkSession, lines: DataFrame, out: str) -> tuple[str, str]:
-    """Load delivered lines into ``<out>/posts`` and ``<out>/quarantine``,
-    partitioned by delivered file.  Returns the two table paths.
-
-    Both outputs come from one parse of each line: the parse is kept in
-    executor memory and disk for the two writes.  Its lineage is only the
-    read and the parse, so a lost executor's share is simply parsed again;
-    nothing needs to be checkpointed."""
-    parsed = (
-        parse_post_lines(lines)
-        .where(F.col("line_kind") != "blank")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    posts_path, quarantine_path = f"{out}/posts", f"{out}/quarantine"
-    write_partitioned(
-        parsed.where(F.col("line_kind") == "object").select("file", "line_no", *POST_FIELDS),
-        posts_path,
-        "file",
-    )
-    write_partitioned(
-        parsed.select("file", "line_no", "line", quarantine_reason().alias("reason")).where(
-            F.col("reason").isNotNull()
-        ),
-        quarantine_path,
-        "file",
-    )
-    parsed.unpersist()
-    return posts_path, quarantine_path
-
-
-INGESTED_POSTS_SCHEMA = (
-    "file string, line_no bigint, id bigint, url string, date string, content string, "
+INGESTED_SCHEMAS = {
+    "posts": "file string, line_no bigint, id bigint, url string, date string, content string, "
     "lang string, conversation_id bigint, like_count bigint, retweet_count bigint, "
-    "username string, user_id bigint"
-)
-
+    "username string, user_id bigint",
+    "quarantine": "file string, line_no bigint, line string, reason string",
+}
+
+
+def ingest_post_lines(spark: SparkSession, lines: DataFrame, out: str) -> None:
+    """Load delivered lines into the tables ``posts`` and ``quarantine`` of ``out``.
+
+    Every call writes a load of its own and, last of all, lists the files it
+    loaded in the small table ``loads``.  A file counts by its latest listed
+    load, so a rerun after a stop or with a corrected file replaces all that
+    earlier loads took from it, good lines and bad.
+
+    Both tables come from one parse of each line, kept in executor memory and
+    disk.  Its lineage is only the read and the parse, so a lost executor's
+    share is simply parsed again; nothing needs to be checkpointed."""
+    parsed = parse_post_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    load = time.time_ns()
+    posts = parsed.where(F.col("line_kind") == "object").select("file", "line_no", *POST_FIELDS)
+    posts.write.parquet(f"{out}/posts/load={load}")
+    bad = parsed.select("file", "line_no", "line", quarantine_reason().alias("reason"))
+    bad.where(F.col("reason").isNotNull()).write.parquet(f"{out}/quarantine/load={load}")
+    files = parsed.select("file").distinct().withColumn("load", F.lit(load))
+    files.write.mode("append").parquet(f"{out}/loads")
+    parsed.unpersist()
 
-def read_ingested(spark: SparkSession, path: str) -> DataFrame:
-    """The ingested posts table, ``file`` back as an ordinary leading column.
 
-    The schema is declared so file names are never re-typed by partition
-    value inference."""
-    df = spark.read.schema(INGESTED_POSTS_SCHEMA).parquet(path)
-    return df.select("file", *[c for c in df.columns if c != "file"])
+def read_ingested(spark: SparkSession, out: str, table: str = "posts") -> DataFrame:
+    """The ingested ``posts`` or ``quarantine``: each file's latest load."""
+    latest = spark.read.schema("file string, load bigint").parquet(f"{out}/loads").groupBy("file").agg(
+        F.max("load").alias("load")
+    )
+    rows = spark.read.schema(f"{INGESTED_SCHEMAS[table]}, load bigint").parquet(f"{out}/{table}")
+    return rows.join(latest, ["file", "load"], "left_semi").drop("load")
 
 
 # The line-based jobs above in DuckDB SQL over the table ``post_lines`` -------

@@ -1,38 +1,34 @@
 """Emoji suggestion: learn which emoji authors attach to which words.
 
-The suggester pools, over the words of a post, each word's estimate of which
-emoji goes with it.  Counted over the training posts that carry emoji (N of
-them): n(e) posts with emoji e, n(w) with word w, n(w, e) with both.  Each
-word's estimate is shrunk towards the overall frequency P(e) = n(e) / N,
+Words are hashed into a fixed number of buckets.  Over the N training posts
+that carry emoji, n(e) have emoji e, n(b) have a word of bucket b and n(b, e)
+have both.  Each bucket's estimate is shrunk towards the overall frequency
+P(e) = n(e) / N,
 
-    P(e | w) = (n(w, e) + m * P(e)) / (n(w) + m),
+    P(e | b) = (n(b, e) + m * P(e)) / (n(b) + m),
 
-and an emoji's score for a post with words W is the average of P(e | w) over
-W (a word the model does not know contributes P(e)):
+and an emoji's score for a post is the average of P(e | b) over the post's
+buckets; a bucket without training posts contributes P(e).  Averaging keeps
+many weakly informative words from outvoting the overall frequency.  Ties go to
+the smaller key.
 
-    score(e) = P(e) + sum over w in W of (P(e | w) - P(e)) / |W|.
-
-The model stores only the pairs where a word raises an emoji (P(e | w) above
-P(e), seen in at least ``min_support`` posts), so scoring a post joins its
-words to a sparse table.  Averaging keeps many weakly informative words from
-outvoting the prior: without evidence the suggestion is the most frequent
-emoji, and a word moves it only as far as the data supports.  Ties go to the
-smaller key.
-
-Training is a handful of aggregations with map-side partial counts; word-emoji
-pairs are generated per post from that post's distinct words and distinct
-emoji.  Scoring is a join of post words to the model, a sum per (post, emoji)
-and an arg-max per post.
+The model is a matrix of buckets by emoji, so its size is set by two parameters
+and not by the data.  It is counted by Spark with map-side partial counts, sent
+to every executor once, and scores each post where it lies.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.emoji import EMOJI_TOKEN_PATTERN, emoji_display, emoji_keys
 from ..operators.captures import latest_captures
-from ..operators.ranking import leader, top_k
+from ..operators.ranking import top_k
 from ..session import checkpoint_root
 
 _NOISE = r"@[\p{L}\p{N}_]+|https?://\S+"
@@ -58,96 +54,78 @@ def training_posts(posts: DataFrame) -> DataFrame:
     return latest.where("has_text").select("id", "words", "keys")
 
 
-def train(
-    examples: DataFrame, min_support: int = 3, shrinkage: float = 20.0
-) -> tuple[DataFrame, DataFrame]:
-    """``(model, prior)`` from training examples ``(id, words, keys)``:
-    model ``(word, emoji_key, raise)`` with ``raise = P(e | w) - P(e)`` and
-    prior ``(emoji_key, p)``."""
+@dataclass(frozen=True)
+class Model:
+    """``emojis`` in key order, their overall frequency ``prior``, and for each
+    bucket of words how far it moves each frequency (``raised``)."""
+
+    emojis: list[str]
+    prior: np.ndarray
+    raised: np.ndarray
+
+
+def word_buckets(n: int) -> F.Column:
+    """The distinct buckets, of ``n``, that a post's ``words`` fall into."""
+    return F.array_distinct(F.transform("words", lambda w: F.pmod(F.xxhash64(w), F.lit(n)).cast("int")))
+
+
+def train(examples: DataFrame, buckets: int = 4096, most: int = 512, shrinkage: float = 20.0) -> Model:
+    """The model of training examples ``(id, words, keys)``.
+
+    It suggests the ``most`` most used emoji.  At most ``buckets * most`` counts
+    reach the driver."""
     tagged = examples.where(F.size("keys") > 0)
-    n_posts = float(tagged.count())
-    prior = (
-        tagged.select(F.explode("keys").alias("emoji_key"))
-        .groupBy("emoji_key")
-        .agg((F.count(F.lit(1)) / F.lit(n_posts)).alias("p"))
-    )
-    word_freq = tagged.select(F.explode("words").alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("n_w")
-    )
+    n_posts = tagged.count()
+    used = tagged.select(F.explode("keys").alias("emoji_key")).groupBy("emoji_key").agg(F.count(F.lit(1)).alias("n"))
+    top = sorted(tuple(r) for r in top_k(used, most, [F.desc("n"), F.asc("emoji_key")]).collect())
+    emojis, prior = [key for key, _ in top], np.array([n / n_posts for _, n in top])
+    if not emojis:
+        return Model(emojis, prior, np.zeros((buckets, 0)))
+    labels = examples.sparkSession.createDataFrame(list(enumerate(emojis)), "label int, emoji_key string")
+
+    placed = tagged.select(F.explode(word_buckets(buckets)).alias("bucket"), "keys")
+    posts_of = np.zeros((buckets, 1))
+    seen = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).toArrow()
+    posts_of[seen["bucket"].to_numpy(), 0] = seen["n"].to_numpy()
+    both = np.zeros((buckets, len(emojis)))
     pairs = (
-        tagged.select(F.explode("words").alias("word"), "keys")
-        .select("word", F.explode("keys").alias("emoji_key"))
-        .groupBy("word", "emoji_key")
-        .agg(F.count(F.lit(1)).alias("n_we"))
-        .where(F.col("n_we") >= min_support)
-    )
-    m = F.lit(shrinkage)
-    model = (
-        pairs.join(word_freq, "word")
-        .join(prior, "emoji_key")
-        .select(
-            "word",
-            "emoji_key",
-            ((F.col("n_we") + m * F.col("p")) / (F.col("n_w") + m) - F.col("p")).alias("raise"),
-        )
-        .where(F.col("raise") > 0)
+        placed.select("bucket", F.explode("keys").alias("emoji_key"))
+        .join(F.broadcast(labels), "emoji_key")
+        .groupBy("bucket", "label")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .toArrow()
     )
-    return model, prior
+    both[pairs["bucket"].to_numpy(), pairs["label"].to_numpy()] = pairs["n"].to_numpy()
+    return Model(emojis, prior, (both + shrinkage * prior) / (posts_of + shrinkage) - prior)
 
 
-def most_frequent_emoji(examples: DataFrame) -> str | None:
-    """The most frequent emoji key, the suggestion without evidence."""
-    counts = examples.select(F.explode("keys").alias("emoji_key")).groupBy("emoji_key").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    best = top_k(counts, 1, [F.desc("n"), F.asc("emoji_key")]).first()
-    return best["emoji_key"] if best else None
-
-
-def suggest(
-    examples: DataFrame, model: DataFrame, prior: DataFrame, fallback: str | None
-) -> DataFrame:
-    """Suggestion per example ``(id, words, ...)``: ``id``, ``emoji_key``, ``score``."""
-    fallback_row = prior.where(F.col("emoji_key") == F.lit(fallback)).first()
-    base = fallback_row["p"] if fallback_row else 0.0
-    # Scores are floating-point sums, so the arg-max is one aggregate over
-    # each post's candidates (never an equality join against a recomputed
-    # maximum, whose summation order could differ).
-    evidence = (
-        examples.select("id", F.size("words").alias("n_words"), F.explode("words").alias("word"))
-        .join(model, "word")
-        .groupBy("id", "emoji_key")
-        .agg(F.sum(F.col("raise") / F.col("n_words")).alias("lift"))
-        .join(prior, "emoji_key")
-        .select("id", "emoji_key", (F.col("p") + F.col("lift")).alias("score"))
-        .groupBy("id")
-        .agg(leader("score", "emoji_key", nulls_lose=False).alias("b"))
-        .select("id", F.col("b.key").alias("emoji_key"), F.col("b.count").alias("score"))
-    )
-    beats_prior = (F.col("score") > F.lit(base)) | (
-        (F.col("score") == F.lit(base)) & (F.col("emoji_key") < F.lit(fallback))
-    )
-    return (
-        examples.select("id")
-        .join(evidence, "id", "left")
-        .select(
-            "id",
-            F.when(beats_prior, F.col("emoji_key")).otherwise(F.lit(fallback).cast("string")).alias("emoji_key"),
-            F.when(beats_prior, F.col("score")).otherwise(F.lit(base)).alias("score"),
-        )
-    )
+def suggest(examples: DataFrame, model: Model) -> DataFrame:
+    """``examples`` with the suggested ``emoji_key`` and its ``score``; a null
+    key when the model was trained on no emoji."""
+    if not model.emojis:
+        return examples.withColumns({"emoji_key": F.lit(None).cast("string"), "score": F.lit(0.0)})
+    shared = examples.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("emoji_key string, score double")
+    def best(buckets: pd.Series) -> pd.DataFrame:
+        known, rows = shared.value, []
+        for found in buckets:
+            scores = known.prior + known.raised[found].mean(axis=0) if len(found) else known.prior
+            at = int(scores.argmax())
+            rows.append((known.emojis[at], float(scores[at])))
+        return pd.DataFrame(rows, columns=["emoji_key", "score"])
 
+    scored = examples.withColumn("_best", best(word_buckets(len(model.raised))))
+    return scored.select(*examples.columns, "_best.emoji_key", "_best.score")
 
-def emoji_suggestions(posts: DataFrame, min_support: int = 3) -> DataFrame:
+
+def emoji_suggestions(posts: DataFrame) -> DataFrame:
     """Train on every post and suggest an emoji for every post with text:
     ``id``, ``emoji`` (display), ``emoji_key``, ``score`` and ``hit`` (whether
     the post itself carries the suggested emoji; null for emoji-free posts)."""
     checkpoint_root(posts.sparkSession)
     examples = training_posts(posts).checkpoint()
-    model, prior = train(examples, min_support)
-    fallback = most_frequent_emoji(examples)
-    suggestions = suggest(examples, model, prior, fallback)
-    return suggestions.join(examples.select("id", "keys"), "id").select(
+    return suggest(examples, train(examples)).select(
         "id",
         emoji_display("emoji_key").alias("emoji"),
         "emoji_key",
@@ -156,11 +134,7 @@ def emoji_suggestions(posts: DataFrame, min_support: int = 3) -> DataFrame:
     )
 
 
-def accuracy(suggestions: DataFrame, examples: DataFrame) -> float:
-    """Share of emoji-carrying examples whose suggestion is among their emoji."""
-    row = (
-        suggestions.join(examples.where(F.size("keys") > 0).select("id", "keys"), "id")
-        .agg(F.avg(F.array_contains("keys", F.col("emoji_key")).cast("double")))
-        .first()
-    )
-    return float(row[0] or 0.0)
+def accuracy(suggestions: DataFrame) -> float:
+    """Share of emoji-carrying posts whose suggestion is among their emoji."""
+    hit = F.array_contains("keys", F.col("emoji_key")).cast("double")
+    return float(suggestions.where(F.size("keys") > 0).agg(F.avg(hit)).first()[0] or 0.0)

@@ -1,10 +1,7 @@
 """Streams that pass posts on: first arrivals, watermarked day counts, drops.
 
-* ``start_first_arrivals`` emits each post id once, from its first capture.
-  The "seen" flag of every id is keyed state in the checkpoint, partitioned
-  by id across the cluster; within one micro-batch the capture with the
-  smallest ``scraped_at`` is the one passed on.  The sink is Spark's file sink,
-  whose commit log makes the output exactly-once across restarts.
+* ``start_first_arrivals`` emits each post id once, from its first capture;
+  within one micro-batch that is the one with the smallest ``scraped_at``.
 * ``start_posts_per_utc_day`` counts posts per UTC posting day, closing each
   day once the watermark (latest posting time seen minus the lateness
   allowance) passes its end; captures for closed days are dropped.
@@ -14,13 +11,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions import dates
 from ..plans.drops import POST_FIELDS
@@ -29,58 +22,56 @@ from ..sources.jsonl import parse_post_lines, quarantine_reason
 FIRST_ARRIVAL_COLUMNS = "id bigint, scraped_at timestamp, username string, date string, content string, like_count bigint"
 
 
-def _first_capture(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    seen = state.exists
-    first = None
-    for pdf in batches:
-        if seen or pdf.empty:
-            continue
-        # Earliest capture first; a capture without a time sorts last.
-        row = pdf.sort_values("scraped_at", kind="stable", na_position="last").head(1)
-        if first is None or (
-            pd.notna(row["scraped_at"].iloc[0])
-            and (pd.isna(first["scraped_at"].iloc[0]) or row["scraped_at"].iloc[0] < first["scraped_at"].iloc[0])
-        ):
-            first = row
-    if first is not None:
-        state.update((True,))
-        yield first
-
-
-def first_arrivals(posts: DataFrame) -> DataFrame:
-    """Streaming DataFrame of each id's first capture."""
-    return (
-        posts.select(
-            "id", "scraped_at", F.col("user.username").alias("username"), "date", "content", "like_count"
-        )
-        .groupBy("id")
-        .applyInPandasWithState(
-            _first_capture,
-            outputStructType=FIRST_ARRIVAL_COLUMNS,
-            stateStructType="seen boolean",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
+def first_captures(posts: DataFrame) -> DataFrame:
+    """Each id's earliest capture; one without a time comes last."""
+    capture = F.struct(
+        F.col("scraped_at").isNull(), "scraped_at", F.col("user.username").alias("username"), "date", "content", "like_count"
+    )
+    return posts.groupBy("id").agg(F.min(capture).alias("first")).select(
+        "id", "first.scraped_at", "first.username", "first.date", "first.content", "first.like_count"
     )
 
 
 def start_first_arrivals(
     posts: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Write each post id's first capture to the Parquet table ``out``."""
+    """Write each post id's first capture to the table ``out``.
+
+    Each micro-batch writes its own ``batch_id`` partition, replaced if it is
+    replayed.  Ids that an earlier partition holds are left out: only the id
+    column of the table is read for that, and it meets the micro-batch's ids
+    before anything is shuffled when those are few."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        first = first_captures(batch).persist()
+        new = first
+        if batch_id > 0:
+            ids = first.select(F.col("id").alias("arrived"))
+            earlier = _written_arrivals(batch.sparkSession, out).where(F.col("batch_id") < batch_id)
+            known = earlier.select(F.col("id").alias("known")).join(
+                ids, F.col("known").eqNullSafe(F.col("arrived")), "left_semi"
+            )
+            new = first.join(known, F.col("id").eqNullSafe(F.col("known")), "left_anti")
+        new.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        first.unpersist()
+
     return (
-        first_arrivals(posts)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", out)
+        posts.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
+def _written_arrivals(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(f"{FIRST_ARRIVAL_COLUMNS}, batch_id bigint").parquet(out)
+
+
+def read_first_arrivals(spark: SparkSession, out: str) -> DataFrame:
+    """Every post passed on so far."""
+    return _written_arrivals(spark, out).drop("batch_id")
+
+
 def posts_per_utc_day(posts: DataFrame, lateness: str = "2 days") -> DataFrame:
     """Streaming counts per UTC posting day, closed after ``lateness``."""
     timed = posts.select(dates.post_instant("date").alias("posted_at")).where(
@@ -120,28 +111,40 @@ def start_posts_per_utc_day(
 def drops_stream(
     spark: SparkSession, path: str, files_per_batch: int = 1, file_name: Column | None = None
 ) -> DataFrame:
-    """Newly delivered JSON Lines files as (file, line_no, line) rows.
+    """Lines of newly delivered JSON Lines files with the block they come from.
 
-    Each file is read whole and split on '\\n', so line numbers are exact and
-    a trailing '\\r' stays part of its line.  ``file_name`` derives the file's
-    name from the ``_metadata`` column; by default it is the file name."""
-    files = (
+    Lines end at '\\n', so a trailing '\\r' stays part of its line.  Large files
+    are read in blocks by many tasks.  ``file_name`` derives the file's name from
+    the ``_metadata`` column; by default it is the file name."""
+    lines = (
         spark.readStream.format("text")
-        .option("wholetext", True)
+        .option("lineSep", "\n")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(path)
         .select("value", "_metadata")
     )
-    name = file_name if file_name is not None else F.col("_metadata.file_name")
-    lines = files.select(
-        name.alias("file"),
-        F.posexplode(F.split("value", "\n")).alias("pos", "line"),
-        F.size(F.split("value", "\n")).alias("n"),
-        F.col("value").endswith("\n").alias("ends_nl"),
+    return lines.select(
+        (file_name if file_name is not None else F.col("_metadata.file_name")).alias("file"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
     )
-    return lines.where(~(F.col("ends_nl") & (F.col("pos") == F.col("n") - 1))).select(
-        "file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``file, line_no, line`` of lines read block by block.
+
+    A task reads the lines of a block one after another, so a line's place in its
+    block is a difference of row numbers; the lines of a file's earlier blocks
+    are added from a table of one row per block."""
+    placed = lines.withColumn("at", F.monotonically_increasing_id())
+    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        placed.groupBy("path", "block")
+        .agg(F.min("at").alias("start"), F.count(F.lit(1)).alias("n"))
+        .select("path", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("start") + 1).alias("shift"))
     )
+    return placed.join(blocks, ["path", "block"]).select("file", (F.col("at") + F.col("shift")).alias("line_no"), "line")
 
 
 def start_ingest_drops(
@@ -153,7 +156,7 @@ def start_ingest_drops(
     checkpoint hands every file to exactly one committed micro-batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_post_lines(batch).where(F.col("line_kind") != "blank").persist()
+        parsed = parse_post_lines(number_lines(batch)).where(F.col("line_kind") != "blank").persist()
         parsed.where(F.col("line_kind") == "object").select("file", "line_no", *POST_FIELDS).write.mode(
             "overwrite"
         ).parquet(f"{out}/posts/batch_id={batch_id}")

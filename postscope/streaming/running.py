@@ -71,6 +71,12 @@ def read_snapshot(spark: SparkSession, out: str, before: int | None = None) -> D
     return snaps.where(F.col("batch_id") == newest).drop("batch_id")
 
 
+def current(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """The newest snapshot under ``out``; no rows when none holds any."""
+    snap = read_snapshot(spark, out)
+    return spark.createDataFrame([], schema) if snap is None else snap
+
+
 class Snapshots:
     """The snapshot table of one running report.
 
@@ -107,7 +113,15 @@ def _start(
     trigger: dict | None,
     name: str | None,
 ) -> StreamingQuery:
-    writer = agg.writeStream.outputMode("update").foreachBatch(handle).option(
+    def once(updates: DataFrame, batch_id: int) -> None:
+        # The stateful stage runs once, however often a report reads its updates.
+        updates = updates.persist()
+        try:
+            handle(updates, batch_id)
+        finally:
+            updates.unpersist()
+
+    writer = agg.writeStream.outputMode("update").foreachBatch(once).option(
         "checkpointLocation", checkpoint
     )
     if name:
@@ -166,15 +180,13 @@ def start_top_emojis(
     )
 
 
-def read_top_mentions(spark: SparkSession, out: str) -> DataFrame | None:
-    snap = read_snapshot(spark, out)
-    return None if snap is None else snap.orderBy(F.desc("mentions"), F.asc("username"))
+def read_top_mentions(spark: SparkSession, out: str) -> DataFrame:
+    snap = current(spark, out, "username string, mentions bigint")
+    return snap.orderBy(F.desc("mentions"), F.asc("username"))
 
 
-def read_top_emojis(spark: SparkSession, out: str) -> DataFrame | None:
-    snap = read_snapshot(spark, out)
-    if snap is None:
-        return None
+def read_top_emojis(spark: SparkSession, out: str) -> DataFrame:
+    snap = current(spark, out, "emoji_key string, occurrences bigint")
     ordered = snap.orderBy(F.desc("occurrences"), F.asc("emoji_key"))
     return ordered.select(emoji_display("emoji_key").alias("emoji"), "occurrences")
 
@@ -202,8 +214,8 @@ def start_posts_per_day(
     return _start(counts, handle, checkpoint, trigger, name)
 
 
-def read_posts_per_day(spark: SparkSession, out: str) -> DataFrame | None:
-    return read_snapshot(spark, out)
+def read_posts_per_day(spark: SparkSession, out: str) -> DataFrame:
+    return current(spark, out, "day date, posts bigint")
 
 
 # Running busiest days with their top authors ---------------------------------
@@ -229,7 +241,6 @@ def start_busiest_days_top_author(
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        updates = updates.persist()
         day_updates = updates.where(F.col("level") == 1).select("day", F.col("n").alias("day_posts"))
         pair_updates = updates.where(F.col("level") == 0).select(
             "day", "username", F.col("n").alias("user_posts")
@@ -248,11 +259,10 @@ def start_busiest_days_top_author(
             top_out,
             batch_id,
         )
-        updates.unpersist()
 
     return _start(counts, handle, checkpoint, trigger, name)
 
 
-def read_busiest_days_top_author(spark: SparkSession, out: str) -> DataFrame | None:
-    snap = read_snapshot(spark, f"{out}/top")
-    return None if snap is None else snap.orderBy(F.desc("day_posts"), F.asc("day"))
+def read_busiest_days_top_author(spark: SparkSession, out: str) -> DataFrame:
+    snap = current(spark, f"{out}/top", "day date, username string, day_posts bigint, user_posts bigint")
+    return snap.orderBy(F.desc("day_posts"), F.asc("day"))

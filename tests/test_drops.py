@@ -74,16 +74,49 @@ def test_quarantine_reasons_match_python_json(spark, folder):
 def test_ingest_rerun_loads_each_file_once(spark, folder, tmp_path):
     lines = read_post_lines(spark, folder)
     out = str(tmp_path / "ingest")
-    posts_path, quarantine_path = drops.ingest_post_lines(spark, lines, out)
-    first = sorted(tuple(r) for r in drops.read_ingested(spark, posts_path).collect())
-    again = drops.ingest_post_lines(spark, lines, out)
-    assert again == (posts_path, quarantine_path)
-    second = sorted(tuple(r) for r in drops.read_ingested(spark, posts_path).collect())
+    drops.ingest_post_lines(spark, lines, out)
+    first = sorted(tuple(r) for r in drops.read_ingested(spark, out).collect())
+    drops.ingest_post_lines(spark, lines, out)
+    second = sorted(tuple(r) for r in drops.read_ingested(spark, out).collect())
     assert first == second
-    objects = drops.parsed_posts(lines).count()
-    assert len(first) == objects
-    bad = drops.quarantine_post_lines(lines).count()
-    assert spark.read.parquet(quarantine_path).count() == bad
+    assert len(first) == drops.parsed_posts(lines).count()
+    assert drops.read_ingested(spark, out, "quarantine").count() == drops.quarantine_post_lines(lines).count()
+
+
+def test_a_corrected_file_replaces_its_rows_and_clears_its_bad_lines(spark, tmp_path):
+    out = str(tmp_path / "ingest")
+    schema = "file string, line_no bigint, line string"
+    # Made-up deliveries: file a is cut off at first and delivered again.
+    drops.ingest_post_lines(
+        spark, spark.createDataFrame([("a", 1, '{"id": 1}'), ("a", 2, '{"id": 2'), ("b", 1, '{"id": 3}')], schema), out
+    )
+    assert [r["file"] for r in drops.read_ingested(spark, out, "quarantine").collect()] == ["a"]
+    drops.ingest_post_lines(spark, spark.createDataFrame([("a", 1, '{"id": 1}'), ("a", 2, '{"id": 2}')], schema), out)
+    assert drops.read_ingested(spark, out, "quarantine").count() == 0
+    got = sorted((r["file"], r["line_no"], r["id"]) for r in drops.read_ingested(spark, out).collect())
+    assert got == [("a", 1, 1), ("a", 2, 2), ("b", 1, 3)]
+
+
+def test_lines_of_a_file_read_in_blocks_are_numbered_through(spark, tmp_path):
+    name = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(name)
+    # Made-up lines, some blank, in a file of many blocks.
+    want = [f"line {i}" * (i % 4) for i in range(500)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "drop.jsonl").write_bytes("\n".join(want).encode() + b"\n")
+    seen = []
+
+    def keep(batch, _):
+        seen.extend((r["line_no"], r["line"]) for r in arrivals.number_lines(batch).collect())
+
+    spark.conf.set(name, "512")
+    try:
+        stream = arrivals.drops_stream(spark, str(tmp_path / "in"))
+        query = stream.writeStream.foreachBatch(keep).option("checkpointLocation", str(tmp_path / "ck"))
+        query.trigger(availableNow=True).start().awaitTermination()
+    finally:
+        spark.conf.set(name, usual)
+    assert sorted(seen) == list(enumerate(want, 1))
 
 
 def test_stream_ingest_matches_batch_ingest_across_restarts(spark, folder, tmp_path):

@@ -163,10 +163,10 @@ def test_suggestions_do_no_worse_than_the_most_frequent_emoji_on_held_out_posts(
     examples = suggest.training_posts(read_posts(spark, folder))
     fold = F.pmod(F.xxhash64("id"), F.lit(5))
     train, test = examples.where(fold != 0), examples.where(fold == 0)
-    model, prior = suggest.train(train)
-    fallback = suggest.most_frequent_emoji(train)
-    held_out = suggest.accuracy(suggest.suggest(test, model, prior, fallback), test)
-    baseline = suggest.accuracy(test.select("id").withColumn("emoji_key", F.lit(fallback)), test)
+    model = suggest.train(train)
+    fallback = model.emojis[model.prior.argmax()]
+    held_out = suggest.accuracy(suggest.suggest(test, model))
+    baseline = suggest.accuracy(test.withColumn("emoji_key", F.lit(fallback)))
     print(f"held-out hit rate {held_out:.3f}, most frequent emoji {baseline:.3f}")
     assert held_out >= baseline
 
@@ -189,14 +189,35 @@ def test_suggestions_learn_word_associations(spark):
     examples = suggest.training_posts(posts)
     fold = F.col("id") % 4
     train, test = examples.where(fold != 0), examples.where(fold == 0)
-    model, prior = suggest.train(train)
-    fallback = suggest.most_frequent_emoji(train)
-    held_out = suggest.accuracy(suggest.suggest(test, model, prior, fallback), test)
-    baseline = suggest.accuracy(test.select("id").withColumn("emoji_key", F.lit(fallback)), test)
+    model = suggest.train(train)
+    fallback = model.emojis[model.prior.argmax()]
+    held_out = suggest.accuracy(suggest.suggest(test, model))
+    baseline = suggest.accuracy(test.withColumn("emoji_key", F.lit(fallback)))
     assert fallback == "❤"
     assert held_out > 0.95 > baseline
 
 
+def test_suggestion_scores_follow_their_formula(spark):
+    # Made-up examples; their five words fall into different buckets.
+    rows = [(1, ["ab", "cd"], ["x"]), (2, ["ab"], ["y"]), (3, ["cd", "ef"], ["x", "y"]), (4, ["gh"], ["z"]), (5, ["ab", "new"], [])]
+    examples = spark.createDataFrame(rows, "id bigint, words array<string>, keys array<string>")
+    tagged = [r for r in rows if r[2]]
+    prior = {e: sum(e in r[2] for r in tagged) / len(tagged) for e in "xyz"}
+
+    def score(words, e):
+        def share(w):
+            posts = [r for r in tagged if w in r[1]]
+            return (sum(e in r[2] for r in posts) + 2 * prior[e]) / (len(posts) + 2)
+
+        return sum(map(share, words)) / len(words)
+
+    got = suggest.suggest(examples, suggest.train(examples, shrinkage=2.0)).collect()
+    for row in got:
+        best = min("xyz", key=lambda e: (-round(score(row["words"], e), 9), e))
+        assert row["emoji_key"] == best
+        assert row["score"] == pytest.approx(score(row["words"], best))
+
+
 def test_capture_delay_quantiles_rank_error(spark, folder, posts_py):
     delays = []
     for p in posts_py:

@@ -96,7 +96,7 @@ def test_first_arrivals_emit_each_post_once(spark, posts, tmp_path):
         _deliver(spark, path, inbox, f"c{i}")
         stream = running.posts_stream(spark, inbox + "/*/*.parquet")
         _run(arrivals.start_first_arrivals(stream, out, ck))
-    got = spark.read.parquet(out)
+    got = arrivals.read_first_arrivals(spark, out)
     assert got.count() == got.select("id").distinct().count()
     first = (
         posts.groupBy("id")
@@ -106,25 +106,27 @@ def test_first_arrivals_emit_each_post_once(spark, posts, tmp_path):
     assert rows(got) == rows(first)
 
 
-def test_watermarked_days_close_and_drop_late_posts(spark, posts, tmp_path):
-    root = str(tmp_path)
-    staged = _write_chunks(posts, root, 3)
-    inbox, out, ck = f"{root}/inbox", f"{root}/days", f"{root}/days-ck"
-    for i, path in enumerate(staged):
-        _deliver(spark, path, inbox, f"c{i}")
+def test_watermarked_days_close_and_drop_late_posts(spark, tmp_path):
+    # Made-up posting days of three deliveries; each ends with a post that moves
+    # the watermark to two days before it.
+    deliveries = [[1, 1, 2, 10], [2, 9, 20], [10, 19, 30]]
+    inbox, out, ck = f"{tmp_path}/inbox", f"{tmp_path}/days", f"{tmp_path}/days-ck"
+    for i, days in enumerate(deliveries):
+        made = spark.createDataFrame([(f"2022-09-{d:02d}T12:00:00Z",) for d in days], "date string")
+        made.coalesce(1).write.parquet(f"{inbox}/c{i}")
         stream = running.posts_stream(spark, inbox + "/*/*.parquet")
         _run(arrivals.start_posts_per_utc_day(stream, out, ck, lateness="2 days"))
-    got = {r["day"]: r["posts"] for r in spark.read.schema("day date, posts bigint").parquet(out).collect()}
-    exact = {
-        r["day"]: r["posts"]
-        for r in posts.select(F.to_date(F.to_utc_timestamp(
-            activity.dates.post_instant("date"), "UTC")).alias("day"))
-        .where(F.col("day").isNotNull())
-        .groupBy("day").count().withColumnRenamed("count", "posts").collect()
-    }
-    assert got, "some days closed"
-    for day, n in got.items():
-        assert 0 < n <= exact[day]
+    got = {r["day"].day: r["posts"] for r in spark.read.schema("day date, posts bigint").parquet(out).collect()}
+    # Days 2 and 10 were closed when their second posts came; day 30 is open.
+    assert got == {1: 2, 2: 1, 9: 1, 10: 1, 19: 1, 20: 1}
+
+
+def test_reports_without_rows_are_empty(spark, posts, tmp_path):
+    inbox = f"{tmp_path}/inbox"
+    posts.limit(0).coalesce(1).write.parquet(f"{inbox}/none")
+    stream = running.posts_stream(spark, inbox + "/*/*.parquet")
+    _run(running.start_top_emojis(stream, f"{tmp_path}/e", f"{tmp_path}/e-ck"))
+    assert running.read_top_emojis(spark, f"{tmp_path}/e").collect() == []
 
 
 def test_running_top_k_with_many_ties(spark, tmp_path):

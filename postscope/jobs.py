@@ -116,6 +116,10 @@ def daily_top_mentions(spark: SparkSession, folder: str) -> DataFrame:
     return mentions.daily_top_mentions(read_posts(spark, folder))
 
 
+def trending_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    return mentions.trending_mentions(read_posts(spark, folder))
+
+
 def mention_activity_span(spark: SparkSession, folder: str) -> DataFrame:
     return mentions.mention_activity_span(read_posts(spark, folder))
 

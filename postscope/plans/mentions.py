@@ -11,7 +11,7 @@ per mention of a hot handle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import dates, sqltext
@@ -121,6 +121,22 @@ def daily_top_mentions(posts: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
+def trending_mentions(posts: DataFrame, n: int = 10) -> DataFrame:
+    """Per day, the ``n`` handles whose mentions rise most above their own daily
+    average of the seven days ``before``; days without a full week before them
+    are left out.
+
+    The average looks back over one row per handle and day, so a handle that
+    everybody mentions is no larger than the number of days."""
+    week = Window.partitionBy("username").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    counts = mention_counts_per_day(posts).withColumn("before", F.coalesce(F.sum("mentions").over(week), F.lit(0)))
+    first_day = posts.select(dates.post_day("date").alias("day")).agg(F.min("day")).scalar()
+    rise = 7 * F.col("mentions") - F.col("before")  # in sevenths, so that ties are exact
+    rising = counts.where((rise > 0) & (F.col("day") >= F.date_add(first_day, 7)))
+    ranked = top_n_per_group(rising, ["day"], n, [rise.desc(), F.desc("mentions"), F.asc("username")])
+    return ranked.select("day", "rank", "username", "mentions", "before")
+
+
 def mention_activity_span(posts: DataFrame) -> DataFrame:
     """Per handle: first and last day mentioned, days with a mention, mentions."""
     return (
@@ -286,6 +302,17 @@ DAILY_TOP_MENTIONS_SQL = (
     + MENTION_COUNTS_PER_DAY_SQL + ")) WHERE day_rank <= 3"
 )
 
+TRENDING_MENTIONS_SQL = (
+    "WITH c AS (" + MENTION_COUNTS_PER_DAY_SQL + "), "
+    "b AS (SELECT c.day, c.username, c.mentions, CAST(coalesce(sum(p.mentions), 0) AS BIGINT) AS before "
+    "FROM c LEFT JOIN c AS p ON p.username = c.username AND p.day < c.day AND p.day >= c.day - 7 "
+    "GROUP BY c.day, c.username, c.mentions), "
+    "r AS (SELECT *, CAST(row_number() OVER (PARTITION BY day "
+    "ORDER BY 7 * mentions - before DESC, mentions DESC, username) AS INTEGER) AS rank FROM b "
+    "WHERE 7 * mentions > before AND day >= 7 + (SELECT min(" + sqltext.day("date") + ") FROM posts)) "
+    "SELECT day, rank, username, mentions, before FROM r WHERE rank <= 10"
+)
+
 MENTION_ACTIVITY_SPAN_SQL = (
     "SELECT username, min(day) AS first_day, max(day) AS last_day, count(DISTINCT day) AS days, "
     "count(*) AS mentions FROM (" + _DATED_MENTIONS + ") GROUP BY username"

@@ -1,10 +1,11 @@
 """Benchmark decontamination: find test items inside training documents.
 
-Runs of four words that an item shares with a document are seeds.  Seeds that
-are common in the corpus for what their item is are dropped, the others join
-documents to items, and a Smith-Waterman alignment of the words around the
-seeds scores the match.  The alignment forgives changed, missing and added
-words, so edited and paraphrased copies are found, and chance runs are not.
+Runs of four words that an item shares with a document are seeds.  Every seed,
+however common, joins its documents to its items, and a Smith-Waterman
+alignment of the words around the seeds scores the match.  The alignment
+forgives changed, missing and added words, so edited and paraphrased copies are
+found, and chance runs are not.  Pairs that share little more than a stock
+phrase are told apart by a bound on their score, without an alignment.
 
 Tasks look for seeds with a bit table of fixed size, whatever the number of
 items; only runs that hit it are shuffled."""
@@ -74,13 +75,20 @@ def alignment(item: np.ndarray, passage: np.ndarray) -> float:
     return best / len(item)
 
 
-def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def most_possible(item: np.ndarray, passage: np.ndarray) -> float:
+    """A bound that ``alignment`` never exceeds, from shared pairs of words: each
+    stretch of matches after the first takes a word's score for the edit before it."""
+    return (1 + np.isin(rolling(item, 2), rolling(passage, 2)).sum()) / max(len(item), 1)
+
+
+def _score(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         last, passage_words, scores = None, None, []
         for text, item, start, end in zip(*[batch.column(k).to_pylist() for k in range(2, 6)], strict=True):
             if text != last:
                 last, passage_words = text, word_hashes(item_words(text))
-            scores.append(alignment(word_hashes(item_words(item)), passage_words[max(start, 0) : max(end, 0)]))
+            item_hashes, passage = word_hashes(item_words(item)), passage_words[max(start, 0) : max(end, 0)]
+            scores.append(alignment(item_hashes, passage) if most_possible(item_hashes, passage) >= least else None)
         yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(scores, pa.float64())], ["doc_id", "item_id", "score"])
 
 
@@ -111,21 +119,10 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataF
         words[word] = bits
     table = spark.sparkContext.broadcast(words.view(np.uint8))
     runs = written(docs.mapInArrow(lambda batches: _runs(batches, table.value), schema), "runs")
-    hits = written(
-        runs.select(F.col("key").alias("doc_id"), "hash", F.col("pos").alias("at")).join(
-            seeds.select("hash").distinct(), "hash", "left_semi"
-        ),
-        "hits",
-    )
-    # A seed is rare if it is not far more frequent than its item's others: all
-    # seeds of an item that leaked often are frequent alike, stock phrases stand out.
-    frequency = hits.select("hash", "doc_id").distinct().groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
-    counted = seeds.join(frequency, "hash")
-    usual = counted.groupBy("key").agg(F.percentile_approx("n", 0.5).alias("usual"))
-    rare = counted.join(usual, "key").where("n <= 10 + 4 * usual").select("hash", "key", "pos", "n_words")
     start = F.col("at") - F.col("pos")
     regions = (
-        hits.join(rare, "hash")
+        runs.select(F.col("key").alias("doc_id"), "hash", F.col("pos").alias("at"))
+        .join(seeds, "hash")
         .groupBy("doc_id", F.col("key").alias("item_id"), F.floor(start / F.col("n_words")).alias("part"))
         .agg(
             F.min(start - F.col("n_words") / 2).cast("long").alias("start"),
@@ -138,6 +135,6 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataF
         regions.join(items.withColumnRenamed("text", "item"), "item_id")
         .join(texts, "doc_id")
         .select("doc_id", "item_id", "text", "item", "start", "end")
-        .mapInArrow(_score, "doc_id long, item_id long, score double")
+        .mapInArrow(lambda batches: _score(batches, least), "doc_id long, item_id long, score double")
     )
     return aligned.groupBy("doc_id", "item_id").agg(F.max("score").alias("score")).where(F.col("score") >= least)

@@ -73,6 +73,25 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark, docs, no_docs, ed
     assert decontamination.contaminated(no_docs, items).count() == 0
 
 
+def test_edited_copies_are_found_however_many_there_are(spark):
+    # A made-up item: one exact copy, 30 copies with every seventh word changed,
+    # 30 that keep a single run of four words, and 30 that share only that run.
+    item = [f"w{k}" for k in range(59)]
+    edited = [w if k % 7 else "changed" for k, w in enumerate(item)]
+    sparse = [w if k < 4 or k % 4 else "changed" for k, w in enumerate(item)]
+    texts = [item, *[edited] * 30, *[sparse] * 30, *[[*item[:4], *["other"] * 60]] * 30]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert sorted(r["doc_id"] for r in decontamination.contaminated(docs, items).collect()) == list(range(61))
+
+
+def test_bound_on_alignments_holds():
+    random = np.random.default_rng(3)
+    for _ in range(500):
+        item, passage = (random.integers(0, 4, random.integers(1, 30)).astype(np.uint64) for _ in range(2))
+        assert decontamination.alignment(item, passage) <= decontamination.most_possible(item, passage)
+
+
 def test_toxic_sentences_are_located(spark, docs, no_docs):
     # Made-up sentences; "blorp" stands for an insult.
     texts = [f"Fine day {k % 7}. " + ("You blorp! " if k % 4 == 0 else "") + f"See you {k % 5}." for k in range(200)]

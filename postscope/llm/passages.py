@@ -5,7 +5,11 @@ hash, its anchor.  Equal windows have equal anchors, so sending passages to
 shards by their anchors brings all copies together however the corpus is
 split.  A passage that recurs unchanged keeps one representative; where
 versions of a passage differ, the representatives form an FM-index for each
-shard, and backward search finds the windows that an earlier one holds."""
+shard, and backward search finds the windows that an earlier one holds.
+
+A phrase that stands in a large share of all documents, with other words around
+it each time, has more versions than one shard can hold.  The windows of such
+versions are grouped by their contents instead, which spreads them evenly."""
 
 from __future__ import annotations
 
@@ -22,6 +26,8 @@ from .hashing import FACTOR, MIX, rolling, word_hashes
 
 WINDOW = 20
 _RUN = 4
+#: The most versions of a passage that one shard indexes.
+_INDEXED = 1000
 _CUTS = "doc_id long, version long, start int, end int"
 
 
@@ -77,6 +83,26 @@ def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _read_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, anchors, starts, windows = [], [], [], []
+        for row, (text, wanted) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)):
+            found = rolling(word_hashes((text or "").encode().split()), WINDOW).view(np.int64)
+            for segment in wanted:
+                at = np.arange(segment["start"], segment["start"] + segment["count"], dtype=np.int32)
+                rows.append(np.full(len(at), row))
+                anchors.append(np.full(len(at), segment["anchor"]))
+                starts.append(at)
+                windows.append(found[at])
+        if rows:
+            at = pa.array(np.concatenate(rows))
+            columns = [pa.array(np.concatenate(c)) for c in (anchors, starts, windows)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(at), batch.column(1).take(at), *columns],
+                ["doc_id", "version", "anchor", "start", "window"],
+            )
+
+
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Index a shard's segments and report windows that an earlier one holds."""
     shard = pa.Table.from_batches(list(batches)) if (batches := [b for b in batches if b.num_rows]) else None
@@ -163,23 +189,45 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
         .where(place != F.col("first"))
         .select("doc_id", "version", "start", (F.col("start") + F.col("count") + (WINDOW - 1)).alias("end"))
     )
-    several = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("versions")).where("versions > 1").select("anchor")
-    wanted = (
-        first.join(several, "anchor")
-        .groupBy(F.col("first.doc_id").alias("d"), F.col("first.version").alias("v"))
-        .agg(F.collect_list(F.struct("anchor", "first.start", "first.count")).alias("wanted"))
+    several = written(
+        first.groupBy("anchor").agg(F.count(F.lit(1)).alias("versions")).where("versions > 1"), "several"
     )
     here = same(F.col("doc_id"), F.col("d")) & (F.col("version") == F.col("v"))
-    versions = (
-        docs.join(wanted, here)
-        .select("doc_id", "version", "text", "wanted")
-        .mapInArrow(_read_words, "doc_id long, version long, anchor long, start int, words binary")
+
+    def wanted(anchors: DataFrame) -> DataFrame:
+        return (
+            first.join(anchors.select("anchor"), "anchor")
+            .groupBy(F.col("first.doc_id").alias("d"), F.col("first.version").alias("v"))
+            .agg(F.collect_list(F.struct("anchor", "first.start", "first.count")).alias("wanted"))
+        )
+
+    def texts(wanted: DataFrame) -> DataFrame:
+        return docs.join(wanted, here).select("doc_id", "version", "text", "wanted")
+
+    versions = texts(wanted(several.where(F.col("versions") <= _INDEXED))).mapInArrow(
+        _read_words, "doc_id long, version long, anchor long, start int, words binary"
+    )
+    # Few anchors are crowded: written, their small size is known and saves shuffles.
+    crowded = written(several.where(F.col("versions") > _INDEXED), "crowded")
+    windows = written(
+        texts(written(wanted(crowded), "crowded-texts")).mapInArrow(
+            _read_windows, "doc_id long, version long, anchor long, start int, window long"
+        ),
+        "windows",
+    )
+    spot = F.struct("doc_id", "version", "start")
+    earliest = windows.groupBy("anchor", "window").agg(F.min(spot).alias("earliest"), F.count(F.lit(1)).alias("n"))
+    recurring = (
+        windows.join(earliest.where("n > 1"), ["anchor", "window"])
+        .where(spot != F.col("earliest"))
+        .select("doc_id", "version", "start", (F.col("start") + WINDOW).alias("end"))
     )
     overlaps = (
         versions.repartition(shards, "anchor").sortWithinPartitions("doc_id", "version", "start", "anchor").mapInArrow(_search, _CUTS)
     )
     cuts = (
         copies.unionByName(overlaps)
+        .unionByName(recurring)
         .groupBy(F.col("doc_id").alias("d"), F.col("version").alias("v"))
         .agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
     )

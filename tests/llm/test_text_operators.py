@@ -74,3 +74,22 @@ def test_repeated_passages(docs, odd_rows, no_docs):
         want[doc_id, *done[doc_id, text or ""]] += 1
     assert got == want
     assert passages.drop_repeated_passages(no_docs).count() == 0
+
+
+def test_a_phrase_in_very_many_documents_is_not_indexed_in_one_task(spark, monkeypatch):
+    # Made-up notices: 24 words that never change between a number and a name.
+    notice = " ".join(f"n{k}" for k in range(24))
+    rows = [(k, f"a{k} b{k} {notice} c{k % 1100} d{k % 1100}") for k in range(1200)]
+    search = passages._search
+
+    def limited(batches):
+        batches = list(batches)
+        anchors = Counter(a for b in batches for a in b.column("anchor").to_pylist())
+        assert max(anchors.values(), default=0) <= 1000
+        yield from search(iter(batches))
+
+    monkeypatch.setattr(passages, "_search", limited)
+    got = passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    # The first document keeps all; the last hundred also repeat an earlier ending.
+    want = {k: f"a{k} b{k}" + ("" if k >= 1100 else f" c{k} d{k}") for k in range(1, 1200)} | {0: rows[0][1]}
+    assert {r["doc_id"]: r["text"] for r in got} == want

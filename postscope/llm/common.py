@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +37,22 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def same(left: Column, right: Column) -> Column:
     """Equality in which two nulls are equal."""
     return left.eqNullSafe(right)
+
+
+def row_ranges(column: pa.Array, most: int = 4 << 20) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of rows, each with about ``most`` bytes (of a text
+    column) or items (of a list column), or one row."""
+    length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+    ends = np.cumsum(pc.fill_null(length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        end = max(int(np.searchsorted(ends, before + most, "right")), start + 1)
+        yield start, end
+        start = end
+
+
+def list_column(values: np.ndarray, sizes: list[int] | np.ndarray) -> pa.ListArray:
+    """A column of lists: ``values`` cut into lists of the given ``sizes``."""
+    offsets = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))

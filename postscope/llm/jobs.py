@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from . import chat, decontamination, lines, mixing, near_copies, passages, quality, tokens, toxicity
+from . import byte_pairs, chat, decontamination, lines, mixing, near_copies, passages, quality, tokens, toxicity
+from .token_alignment import Alignment
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,8 +54,30 @@ def encoded(docs: DataFrame) -> DataFrame:
     )
 
 
-def _tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def _tokenizer(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's token ids, and the text that they decode to."""
+    ids = byte_pairs.encode(_table(spark, folder, "documents"), _tokenizer())
+    return byte_pairs.decode(ids, _tokenizer()).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens of each document correspond, and how usual
+    their links are in the corpus."""
+    aligned = Alignment(_table(spark, folder, "documents"), _tokenizer(), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    groups = aligned.groups().select("row", "doc_id", "n_a", "n_b", "n_groups", "n_links", digest)
+    return groups.join(aligned.link_scores(), "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

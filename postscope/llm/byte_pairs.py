@@ -30,7 +30,7 @@ from .common import list_column, row_ranges
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _NONE, _END = np.int32(2**31 - 2), np.int32(2**31 - 1)  # no such pair; end of a word
-_REMEMBERED = 500_000
+_REMEMBERED = 150_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -64,6 +64,10 @@ class BytePairs:
         self.words = regex.compile(PATTERN)
         self.known = dict(self.special)
 
+    def forget(self) -> None:
+        """Give back the memory of the words seen so far."""
+        self.known = dict(self.special)
+
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of parts."""
         pair = left * np.int64(len(self.bytes)) + right
@@ -115,7 +119,7 @@ class BytePairs:
             for t in texts
         ]
         if len(self.known) > _REMEMBERED:
-            self.known = dict(self.special)
+            self.forget()
         new = list(set().union(*split) - self.known.keys())
         self.known.update(zip(new, self.merge([w.encode() for w in new]), strict=True))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
@@ -143,7 +147,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(definition.value)
         for batch in batches:
-            for start, end in row_ranges(batch.column(1)):
+            for start, end in row_ranges(batch.column(1), 2 << 20):
                 rows = batch.slice(start, end - start)
                 ids = vocabulary.encode([t or "" for t in rows.column(1).to_pylist()])
                 column = list_column(np.frombuffer(b"".join(ids), np.int32), [len(x) // 4 for x in ids])
@@ -162,7 +166,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(definition.value)
         for batch in batches:
-            for start, end in row_ranges(batch.column(1)):
+            for start, end in row_ranges(batch.column(1), 1 << 20):
                 rows = batch.slice(start, end - start)
                 texts = [vocabulary.decode(ids or []) for ids in rows.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])

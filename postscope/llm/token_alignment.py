@@ -36,8 +36,8 @@ from .common import list_column, row_ranges, written
 _PIECE = 1 << 16
 #: The most id pairs whose counts are sent to every task, 17 bytes each.
 FREQUENT = 1 << 19
-_TOKENS = 1 << 20
-_REMEMBERED = 250_000
+_TOKENS = 1 << 18
+_REMEMBERED = 150_000
 _LOOSE = re.compile(r" (?=\s|\Z)|\A ")
 
 
@@ -105,6 +105,11 @@ class Tokenizers:
         self.known: tuple[dict[str, bytes], ...] = ({}, {})
         self.changed: set[str] = set()  # words that a side doesn't give back
 
+    def forget(self) -> None:
+        """Give back the memory of the words seen so far."""
+        self.known, self.changed = ({}, {}), set()
+        self.a.forget()
+
     def _encode(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
         a = self.a.encode([" " + t for t in texts], special=False)
         found = self.b.encode(texts, num_threads=1)
@@ -130,7 +135,7 @@ class Tokenizers:
         or before other white space are encoded whole."""
         split = [t.split(" ") if t and self.by_word and not _LOOSE.search(t) else [] for t in texts]
         if len(self.known[0]) > _REMEMBERED:
-            self.known, self.changed = ({}, {}), set()
+            self.forget()
         new = list(set().union(*split) - self.known[0].keys())
         for known, ids in zip(self.known, self._encode(new), strict=True):
             known.update(zip(new, ids, strict=True))
@@ -210,7 +215,7 @@ class Alignment:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokenizers = _tokenizers(*stated.value)
             for batch in batches:
-                for start, end in row_ranges(batch.column(2)):
+                for start, end in row_ranges(batch.column(2), 2 << 20):
                     rows = batch.slice(start, end - start)
                     sides = tokenizers.encode(rows.column(2).to_pylist())
                     columns = [list_column(np.frombuffer(b"".join(s), np.int32), [len(x) // 4 for x in s]) for s in sides]
@@ -229,6 +234,7 @@ class Alignment:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokenizers = _tokenizers(*stated.value)
+            tokenizers.forget()  # texts are encoded by now
             for batch in batches:
                 for start, end in row_ranges(batch.column(2), _TOKENS):
                     rows = batch.slice(start, end - start)

@@ -37,6 +37,12 @@ def day_utc_label(c: str) -> str:
     return f"(CASE WHEN {day(c)} IS NOT NULL THEN {utc} END)"
 
 
+def instant(c: str) -> str:
+    """The UTC timestamp of the instant; text without a zone is UTC."""
+    zoned = f"CASE WHEN regexp_matches({c}, '(Z|[+-]\\d\\d:\\d\\d)$') THEN {c} ELSE {c} || 'Z' END"
+    return f"(CASE WHEN {day(c)} IS NOT NULL THEN timezone('UTC', CAST({zoned} AS TIMESTAMPTZ)) END)"
+
+
 def mentions(c: str) -> str:
     return fill(MENTIONS_EXPR_SQL, c=c)
 

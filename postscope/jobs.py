@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import activity, approximate, drops, emojis, mentions, network, suggest
+from .plans import activity, approximate, daily, discussions, drops, emojis, mentions, network, sessions, suggest
 from .session import work_dir
 from .sources.posts import read_emoji_names, read_post_lines, read_posts
 
@@ -278,3 +278,27 @@ def top_conversations(spark: SparkSession, folder: str) -> DataFrame:
 
 def capture_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approximate.capture_delay_quantiles(read_posts(spark, folder))
+
+
+# Discussions, sessions and the nightly report
+def reply_trees(spark: SparkSession, folder: str) -> DataFrame:
+    return discussions.reply_trees(read_posts(spark, folder))
+
+
+def likes_when_answered(spark: SparkSession, folder: str) -> DataFrame:
+    return discussions.likes_when_answered(read_posts(spark, folder))
+
+
+def author_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.author_sessions(read_posts(spark, folder))
+
+
+def mention_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    return network.mention_triangles(read_posts(spark, folder))
+
+
+def daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the nightly report to a new working folder and read it."""
+    out = work_dir(spark, "daily")
+    daily.publish_daily_report(spark, read_posts(spark, folder), read_post_lines(spark, folder), out)
+    return daily.read_daily_report(spark, out)

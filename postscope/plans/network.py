@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import sqltext
 from ..operators.graph import connected_components, pagerank
-from ..session import checkpoint_root
+from ..session import checkpoint_root, written
 from .mentions import mention_edges, mention_rows
 
 
@@ -48,6 +48,46 @@ def mention_components(posts: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("node", "component", "size")
 
 
+def mention_triangles(posts: DataFrame) -> DataFrame:
+    """Every three accounts that all mention each other, with the mentions among
+    them: ``username_a, username_b, username_c, mentions``, names in order.
+
+    Each link belongs to its end with fewer links.  Pairs of links are formed only
+    at that end, so an account that half the network is linked with adds no more
+    pairs than its partners have links of their own."""
+    sent = mention_edges(posts).where("author is not null and author != username")
+    pair = [F.least("author", "username").alias("a"), F.greatest("author", "username").alias("b")]
+    links = written(
+        sent.groupBy(*pair).agg(F.count(F.lit(1)).alias("ways"), F.sum("mentions").alias("n")).where("ways = 2").drop("ways"), "mutual-links"
+    )
+    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
+    ranked = links.join(ends.select(F.col("node").alias("a"), F.col("links").alias("links_a")), "a").join(
+        ends.select(F.col("node").alias("b"), F.col("links").alias("links_b")), "b"
+    )
+    first = F.struct("links_a", "a") < F.struct(F.col("links_b").alias("links_a"), F.col("b").alias("a"))
+    owned = written(
+        ranked.select(F.when(first, F.col("a")).otherwise(F.col("b")).alias("owner"), F.when(first, F.col("b")).otherwise(F.col("a")).alias("other"), "n"),
+        "owned-links",
+    )
+    wedges = (
+        owned.join(owned.select("owner", F.col("other").alias("third"), F.col("n").alias("m")), "owner")
+        .where("other < third")
+        .select("owner", "other", "third", (F.col("n") + F.col("m")).alias("two"))
+    )
+    closed = wedges.join(links, (F.col("other") == F.col("a")) & (F.col("third") == F.col("b")))
+    names = F.array_sort(F.array("owner", "other", "third"))
+    return closed.select(*[names[k].alias(f"username_{c}") for k, c in enumerate("abc")], (F.col("two") + F.col("n")).alias("mentions"))
+
+
+# The triangles in DuckDB SQL over ``posts``.
+MENTION_TRIANGLES_SQL = (
+    'WITH m AS (SELECT "user".username AS s, unnest(' + sqltext.mentions("content") + ") AS t FROM posts), "
+    "sent AS (SELECT s, t, count(*) AS n FROM m WHERE s IS NOT NULL AND s <> t GROUP BY s, t), "
+    "links AS (SELECT x.s AS a, x.t AS b, x.n + y.n AS n FROM sent x JOIN sent y ON x.s = y.t AND x.t = y.s WHERE x.s < x.t) "
+    "SELECT x.a, x.b, y.b, x.n + y.n + z.n FROM links x JOIN links y ON x.b = y.a JOIN links z ON z.a = x.a AND z.b = y.b"
+)
+
+
 # The communities in DuckDB SQL over ``posts``: every node reaches the nodes
 # of its component through the undirected edges, and takes the smallest.
 _MENTIONED = sqltext.mentions("content")

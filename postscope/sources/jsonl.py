@@ -31,8 +31,8 @@ def read_posts_jsonl(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
     Only a line that is exactly one JSON object gives a record.  Other lines
     (cut off, followed by text, an array) are records with all fields null,
-    and blank lines are none."""
-    lines = spark.read.text(path)
+    and blank lines are none.  Only ``\\n`` ends a line; ``\\r`` is white space."""
+    lines = spark.read.option("lineSep", "\n").text(path)
     parsed = parse_post_lines(lines, "value").where(F.col("line_kind") != "blank")
     return parsed.select(
         "id",
@@ -99,7 +99,9 @@ def parse_post_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     whose ``date`` or ``content`` is neither a string nor null), plus the
     fields id, url, date, content, lang, conversation_id, like_count,
     retweet_count, username and user_id.  Fields are null unless the line is
-    an object and the value has the expected JSON type."""
+    an object and the value has the expected JSON type.
+
+    Turns on ``spark.sql.variant.allowDuplicateKeys`` in the session."""
     # An object may repeat a key: the last value counts, as in most parsers.
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     line = F.col(line_col)
@@ -109,9 +111,13 @@ def parse_post_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     # text after the value breaks at least one of the two).
     as_item = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
     as_member = F.try_parse_json(F.concat(F.lit('{"k":'), line, F.lit("}")))
+    # Without a "]" of its own, a line can only add items, which the first shows.
+    followed = F.when(line.contains("]"), as_member.isNull()).otherwise(
+        F.variant_get(as_item, "$[1]", "variant").isNotNull()
+    )
     kind = (
         F.when(line.rlike(_BLANK), F.lit("blank"))
-        .when(as_item.isNull() | as_member.isNull(), F.lit("not_json"))
+        .when(as_item.isNull() | followed, F.lit("not_json"))
         .when(~line.rlike(_OBJECT_START), F.lit("not_object"))
         .otherwise(F.lit("object"))
     )

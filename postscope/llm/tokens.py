@@ -22,75 +22,95 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.dataset as ds
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from .byte_pairs import PATTERN
+from .common import row_ranges
 from .files import new_file, read_file, store
 from .key_index import KeyIndex
 
-_LOOSE = re.compile(r" (?=\s|\Z)")
-_BLANK = re.compile(r"\s|\A\Z")
-_CUT = re.compile(r" (?=\S)")
-#: Words with a stop or comma, also two joined by a line break: each piece
-#: stands for itself in a byte-level pattern.
-_PIECES = re.compile(r"([^\W_]+)([.,]?)(?:(\n)([^\W_]+)([.,]?))?")
-_REMEMBERED = 500_000
-_CHUNK = 16 << 20
+_CHUNK = 12 << 20
+#: A space before other white space or at the end.  All other spaces belong to the
+#: word after them, whatever stands before.
+_LOOSE = r" (?:[\s\x0B\x1C-\x1F\x{85}\p{Z}]|\z)"
+_REMEMBERED = 800_000
 
 
 class Encoder:
-    """Encodes texts, remembering the ids of the words it has seen.
+    """Encodes texts by the tokenizer library, each different word once a batch.
 
-    A byte-level pattern never joins a space that precedes a visible character
-    to what stands before it, so texts are cut there and each different word is
-    encoded once.  Names of special tokens in a text are ordinary text."""
+    Words are told apart by Arrow, and the ids of a batch are put together by
+    NumPy.  Words are cut by the byte-level pattern, and only pieces not seen
+    lately go to the library.  Texts with loose spaces are cut by the pattern as a
+    whole; texts that name a special token go to the library as they are."""
 
     def __init__(self, definition: str, end_id: int) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         largest = max(self.tokenizer.get_vocab_size(), end_id + 1)
         self.dtype = np.dtype("<u2" if largest <= 1 << 16 else "<u4")
         self.end = np.array([end_id], self.dtype).tobytes()
         (self.line_break,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
-
-    def _learn(self, known: dict[str, bytes], parts: set[str], space: str) -> None:
-        if len(known) > _REMEMBERED:
-            known.clear()
-        new = [p for p in parts if p not in known]
-        cut = {p: m.groups("") for p in new if (m := _PIECES.fullmatch(p)) and m[1] != p}
-        if cut:
-            self._learn(self.first, {x for m in cut.values() for x in m[1:]}, "")
-            self._learn(known, {m[0] for m in cut.values()}, space)
-        rest = [p for p in new if p not in cut and p not in known]
-        visible = [p for p in rest if not _BLANK.search(p)]
-        # Many words in one call, told apart by the line breaks between them.
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or r"(?!)")
+        self.cut = regex.compile(PATTERN).findall
+        self.pieces: dict[str, bytes] = {}
+
+    def _library(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, self.dtype) for x in found]
+
+    def _join(self, split: list[list[str]]) -> list[bytes]:
+        """The ids of texts that are cut into pieces."""
+        if len(self.pieces) > _REMEMBERED:
+            self.pieces.clear()
+        new = set().union(*split) - self.pieces.keys()
+        blank = [p for p in new if p.isspace()]
+        self.pieces.update(zip(blank, [x.tobytes() for x in self._library(blank)], strict=True))
+        # Many pieces in one call, told apart by the line breaks between them.
+        visible, size = list(new.difference(blank)), self.dtype.itemsize
         groups = [visible[k : k + 256] for k in range(0, len(visible), 256)]
-        joined = ["\n".join([space + p for p in group]) for group in groups]
-        for group, got in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False), strict=True):
-            ids = np.array(got.ids, self.dtype)
-            data, size = ids.tobytes(), self.dtype.itemsize
-            breaks = (np.flatnonzero(ids == self.line_break) * size).tolist()
-            for part, start, end in zip(group, [-size, *breaks], [*breaks, len(data)], strict=True):
-                known[part] = data[start + size : end]
-        for part in rest:
-            if part not in known:
-                ids = self.tokenizer.encode(space + part, add_special_tokens=False).ids
-                known[part] = np.array(ids, self.dtype).tobytes()
-        for part, (head, *tail) in cut.items():
-            known[part] = known[head] + b"".join([self.first[x] for x in tail])
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text and the end id, as bytes."""
-        parts = [(_CUT.split(t) if _LOOSE.search(t) else t.split(" ")) for t in texts]
-        self._learn(self.later, {x for p in parts for x in p[1:]}, " ")
-        self._learn(self.first, {p[0] for p in parts}, "")
-        later = self.later.__getitem__
-        return [self.first[p[0]] + b"".join(map(later, p[1:])) + self.end for p in parts]
+        for group, ids in zip(groups, self._library(["\n".join(g) for g in groups]), strict=True):
+            data, breaks = ids.tobytes(), (np.flatnonzero(ids == self.line_break) * size).tolist()
+            self.pieces.update(
+                zip(group, [data[x + size : y] for x, y in zip([-size, *breaks], [*breaks, len(data)], strict=True)], strict=True)
+            )
+        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in split]
+
+    def _spaced(self, texts: pa.Array) -> list[bytes]:
+        """The ids of texts whose spaces all begin a word."""
+        split = pc.split_pattern(texts, " ")
+        found = split.flatten().dictionary_encode()
+        words, heads = found.dictionary.to_pylist(), pc.list_element(split, 0).to_pylist()
+        ids = self._join([*[self.cut(" " + w) for w in words], *map(self.cut, heads)])
+        # A text's first word has no space before it.
+        at = split.offsets.to_numpy().astype(np.int64) - split.offsets[0].as_py()
+        word = found.indices.to_numpy().astype(np.int64)
+        word[at[:-1]] = np.arange(len(words), len(ids))
+        pool = np.frombuffer(b"".join(ids), self.dtype)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.dtype.itemsize
+        starts, counts = (np.cumsum(sizes) - sizes)[word], sizes[word]
+        ends = np.cumsum(counts)
+        data = pool[np.repeat(starts - (ends - counts), counts) + np.arange(counts.sum())].tobytes()
+        cuts = (np.append(0, ends)[at] * self.dtype.itemsize).tolist()
+        return [data[x:y] for x, y in zip(cuts, cuts[1:], strict=False)]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text and the end id, as bytes; no text is null."""
+        loose = pc.match_substring_regex(texts, _LOOSE)
+        spaced = iter(self._spaced(texts.filter(pc.invert(loose))) if pc.any(pc.invert(loose)).as_py() else [])
+        whole = texts.filter(loose).to_pylist()
+        cut = iter(self._join([self.cut(t) for t in whole]))
+        ids = [next(cut if x else spaced) for x in loose.to_pylist()]
+        named = [k for k, t in enumerate(texts.to_pylist()) if self.special.search(t)]
+        for k, found in zip(named, self._library(texts.take(pa.array(named, pa.int64())).to_pylist()), strict=True):
+            ids[k] = found.tobytes()
+        return [x + self.end for x in ids]
 
 
 @lru_cache(maxsize=2)
@@ -99,18 +119,6 @@ def _encoder(definition: str, end_id: int) -> Encoder:
     return Encoder(definition, end_id)
 
 
-def _batches(texts: list[str], most: int = 4 << 20) -> Iterator[list[str]]:
-    """The texts in groups of about ``most`` characters."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text)
-        size += len(text)
-        if size >= most:
-            yield group
-            group, size = [], 0
-    yield group
-
-
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, shards: int | None = None) -> None:
     """Encode ``doc_id, text`` to token shards in the new folder ``path``.
 
@@ -134,8 +142,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, shards
                 ids = batch.column(0)
                 n_null += ids.null_count
                 keys.append(ids.fill_null(0).to_numpy(zero_copy_only=False))
-                for texts in _batches(batch.column(1).to_pylist()):
-                    encoded = encoder.encode(texts)
+                for start, end in row_ranges(batch.column(1), _CHUNK):
+                    encoded = encoder.encode(batch.column(1).slice(start, end - start))
                     sizes.extend(len(x) // encoder.dtype.itemsize for x in encoded)
                     out.write(b"".join(encoded))
         if not sizes:
@@ -184,6 +192,12 @@ class Shard:
         a, b = (int(self.starts[x]) * self.dtype.itemsize for x in (row, end))
         return np.frombuffer(self.file.read_at(b - a, a), self.dtype)
 
+    def places(self) -> np.ndarray:
+        """Where the index finds each document, in order of their ids."""
+        known = self.keys[self.n_null :]
+        repeats = np.arange(len(known)) - np.searchsorted(known, known)
+        return np.concatenate([np.arange(self.n_null), self.rows[self.index.find(known)] + repeats])
+
     def find(self, doc_id: int) -> list[np.ndarray]:
         """The ids of each row with this document id."""
         slot = int(self.index.find(np.array([doc_id]))[0])
@@ -215,20 +229,23 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     before it) and ``ids`` (binary, little-endian unsigned 32-bit integers)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _encoder.cache_clear()  # its pieces have served; give back their memory
         for batch in batches:
             for at in batch.to_pylist():
                 shard = Shard(path, at["shard"])
                 keys, starts = shard.keys, shard.starts
+                places = shard.places()
                 row = 0
                 while row < len(keys):
                     end = int(np.searchsorted(starts, starts[row] + _CHUNK // 4, "right")) - 1
                     end = min(max(end, row + 1), len(keys))
-                    offsets = ((starts[row : end + 1] - starts[row]) * 4).astype(np.int32)
+                    begins = starts[places[row:end]]
+                    offsets = ((np.append(begins, starts[end]) - starts[row]) * 4).astype(np.int32)
                     ids = shard.ids(row, end).astype("<u4")
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array(keys[row:end], mask=np.arange(row, end) < shard.n_null),
-                            pa.array(starts[row:end] + at["base"]),
+                            pa.array(begins + at["base"]),
                             pa.Array.from_buffers(pa.binary(), end - row, [None, pa.py_buffer(offsets), pa.py_buffer(ids)]),
                         ],
                         ["doc_id", "start", "ids"],

@@ -33,6 +33,9 @@ def test_fm_index_finds_first_occurrences():
 
 def test_token_shards_round_trip(spark, docs, odd_rows, tmp_path):
     path, file = str(tmp_path / "tokens"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    named = "see <|endoftext|> here, a  b \u3000c "  # made up: a special token's name and loose spaces
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame([(70, named)], "doc_id long, text string"))
+    odd_rows = [*odd_rows, (70, named)]
     tokens.write_tokens(docs, path, file, end_id=2)
     tokenizer = Tokenizer.from_file(file)
     want = sorted(((r[0], [*tokenizer.encode(r[1] or "").ids, 2]) for r in odd_rows), key=lambda r: (r[0] is not None, r))

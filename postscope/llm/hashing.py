@@ -13,7 +13,7 @@ class _Known(dict):
     """64-bit hashes of words, computed once for each while memory is bounded."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value

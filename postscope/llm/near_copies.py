@@ -10,7 +10,7 @@ Groups of copies stay cheap at any size.  Documents with equal sets are one
 node.  In a bucket, all are first compared with a few pivots and linked groups
 are merged.  Documents of a bucket that are still in different groups are then
 compared with each other, unless the shingles that occur in no other such
-document are too many for any link.  So no link is lost, and neither a family
+document are too many for any link or long sketches differ too much.  So no link is lost, and neither a family
 of copies nor the looser versions around it are expanded into their pairs."""
 
 from __future__ import annotations
@@ -34,6 +34,10 @@ BANDS, ROWS = 48, 6
 #: pair at 0.75 differs in 60 of them on average; over 95 has odds of one in ten
 #: million, and few pairs below 0.6 stay under it.
 PLANES, WORDS, MOST_APART = 4, 4, 95
+#: Documents that the pivots leave apart get one bit of each of 2,048 coordinates.
+#: A pair at 0.75 differs in 256 on average and over 334 with the same odds of one
+#: in ten million; few pairs below 0.67 stay under it.
+LONG_WORDS, LONG_MOST_APART = 32, 334
 
 _BLOCK = 1 << 13
 _PIVOTS = 4
@@ -101,6 +105,13 @@ def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([ids, pa.array(found)], ["id", "shingle"])
 
 
+def _long_sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bits = [signature(shingles(text), 64 * LONG_WORDS) & 1 for text in batch.column(1).to_pylist()]
+        packed = [np.packbits(b.astype(bool)).view(np.int64) for b in bits]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.list_(pa.int64()))], ["id", "long_sketch"])
+
+
 def _common_shingles(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """``nodes`` with ``n_common``: how many of a node's shingles another node has.
 
@@ -156,6 +167,17 @@ def _may_match(percent: int) -> Column:
     return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (apart <= most)
 
 
+def _may_link(percent: int) -> Column:
+    """A closer look than ``_may_match``: two sets share at most what either has
+    in common with any other, and their long sketches differ in few bits."""
+    share = F.least("n_common", "other_n_common")
+    apart = F.lit(0)
+    for k in range(LONG_WORDS):
+        apart = apart + F.bit_count(F.get("long_sketch", F.lit(k)).bitwiseXOR(F.get("other_long_sketch", F.lit(k))))
+    most = LONG_MOST_APART if percent >= 75 else 64 * LONG_WORDS
+    return ((100 + percent) * share >= percent * (F.col("n_shingles") + F.col("other_n_shingles"))) & (apart <= most)
+
+
 def _others(nodes: DataFrame) -> DataFrame:
     return nodes.select([F.col(c).alias(c if c == "key" else f"other_{c}") for c in nodes.columns])
 
@@ -180,8 +202,20 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
     usable = described.where("doc_id is not null and n_shingles > 0")
     classes = written(usable.groupBy("digest").agg(F.min("doc_id").alias("id")), "classes")
-    chosen = usable.join(classes, "digest").where("doc_id = id").dropDuplicates(["id"])
+    # An id with several texts is a node with several sets, linked with whatever any
+    # of them is a copy of.
+    chosen = usable.join(classes, "digest").where("doc_id = id").dropDuplicates(["id", "digest"])
     nodes = chosen.select("id", "n_shingles", "sketch")
+    node_ids = classes.select(F.col("id").alias("node")).distinct()
+    several_texts = usable.groupBy("doc_id").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a < b")
+    shared_ids = (
+        usable.join(several_texts.select("doc_id"), "doc_id")
+        .join(classes, "digest")
+        .groupBy("doc_id")
+        .agg(F.min("id").alias("dst"), F.collect_set("id").alias("src"))
+        .select(F.explode("src").alias("src"), "dst")
+        .where("src != dst")
+    )
     buckets = written(chosen.select(F.explode("bands").alias("key"), "id"), "buckets")
 
     # Pivots of a bucket: the document that shares most buckets with others, as
@@ -212,26 +246,27 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
     candidates = tried.select(F.col("src").alias("doc_id")).union(tried.select("dst")).distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(candidates, "doc_id", "left_semi")
-    links = written(_links(tried, texts, percent), "links")
-    groups = written(connected_components(nodes.select(F.col("id").alias("node")), links), "groups")
+    links = written(_links(tried, texts, percent).unionByName(shared_ids), "links")
+    groups = written(connected_components(node_ids, links), "groups")
 
     # What the pivots left apart: pairs of a bucket that are in different groups.
     placed = shared.join(groups.withColumnRenamed("node", "id"), "id").select("key", "id", "component")
     mixed = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
     apart = written(placed.join(mixed.select("key"), "key"), "apart")
     plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    linkable = _common_shingles(nodes.join(apart.select("id").distinct(), "id"), plain).where(
-        100 * F.col("n_common") >= percent * F.col("n_shingles")
-    )
-    apart = written(apart.join(linkable, "id"), "apart")
-    # Two sets share at most what either has in common with any other.
-    may_share = (100 + percent) * F.least("n_common", "other_n_common") >= percent * (
-        F.col("n_shingles") + F.col("other_n_shingles")
+    linkable = written(
+        _common_shingles(nodes.join(apart.select("id").distinct(), "id"), plain)
+        .where(100 * F.col("n_common") >= percent * F.col("n_shingles"))
+        .drop("sketch"),
+        "linkable",
     )
+    sketched = plain.join(linkable.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sketches = sketched.mapInArrow(_long_sketch, "id long, long_sketch array<long>")
+    apart = written(apart.join(linkable.join(sketches, "id"), "id"), "apart")
     rest = written(
         apart.join(_others(apart), "key")
         .where((F.col("id") > F.col("other_id")) & (F.col("component") != F.col("other_component")))
-        .where(may_share & _may_match(percent))
+        .where(_may_link(percent))
         .select(F.col("id").alias("src"), F.col("other_id").alias("dst"))
         .distinct()
         .join(tried, ["src", "dst"], "left_anti"),
@@ -240,7 +275,7 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     more = written(_links(rest, plain, percent), "links")
     if not more.isEmpty():
         merged = more.union(groups.select("node", "component"))
-        groups = connected_components(nodes.select(F.col("id").alias("node")), merged)
+        groups = connected_components(node_ids, merged)
     member = classes.join(groups, F.col("id") == F.col("node")).select("digest", "component")
     return (
         described.join(member, "digest", "left")

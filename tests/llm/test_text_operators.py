@@ -3,6 +3,7 @@ an empty table."""
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -59,6 +60,31 @@ def test_near_copies_of_odd_rows(docs, no_docs):
     assert near_copies.near_copies(no_docs).count() == 0
 
 
+def test_near_copies_equal_all_pairs_compared(spark):
+    # A made-up family: versions of one text with more and more own words, exact
+    # copies of some, and an id that two versions and a stranger share.
+    rng = random.Random(7)
+    base = [f"w{k}" for k in range(120)]
+    texts = {}
+    for k in range(150):
+        own = set(rng.sample(range(120), rng.randint(0, 7)))
+        texts[k + 1] = [" ".join(f"x{k}v{i}" if i in own else w for i, w in enumerate(base))]
+    texts |= {1000 + k: list(texts[k]) for k in range(1, 150, 9)}
+    lone = [" ".join(f"{p}{k}" for k in range(60)) for p in ("p", "q")]
+    texts |= {2000: [lone[0], lone[1]], 2001: [lone[1]], 2002: [lone[0]]}
+    sets = {i: [set(near_copies.shingles(t).tolist()) for t in ts] for i, ts in texts.items()}
+    label = {i: i for i in sets}
+    for a in sorted(sets):
+        for b in sets:
+            if a < b and any(4 * len(x & y) >= 3 * len(x | y) for x in sets[a] for y in sets[b]) and label[a] != label[b]:
+                old, new = max(label[a], label[b]), min(label[a], label[b])
+                label = {i: new if v == old else v for i, v in label.items()}
+    rows = [(i, t) for i, ts in texts.items() for t in ts]
+    got = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in got} == set(label.items())
+    assert len(got) == len(rows) and all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
+
+
 def test_repeated_passages(docs, odd_rows, no_docs):
     got = Counter((r["doc_id"], r["text"], r["n_removed"]) for r in passages.drop_repeated_passages(docs).collect())
     seen, want, done = set(), Counter(), {}

@@ -86,8 +86,9 @@ def mix(
 
     ``docs`` has ``doc_id``, ``source`` and ``text``; a document's ``size`` is
     its number of words.  Returns ``doc_id, source, size, source_size, target,
-    copies``: every input row once, with the words its source holds and should
-    give, and how many copies the mix takes (possibly none).
+    copies, version``: every input row once, with the words its source holds and
+    should give, how many copies the mix takes (possibly none), and a hash of its
+    text.
 
     The draw depends only on ``seed``, id and text, so reruns agree.  Rows
     equal in id and text are drawn alike.  A null source is a source; null and
@@ -134,9 +135,22 @@ def mix(
         "source_size",
         "target",
         (F.col("whole") + F.when(drawn, 1).otherwise(0)).alias("copies"),
+        "version",
     )
 
 
+def take_copies(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+    """The rows of ``docs``, each as often as ``mixed``, the result of ``mix`` on
+    them, takes it.  Rows that share an id are told apart by text and source."""
+    copies = mixed.where("copies > 0").select(
+        F.col("doc_id").alias("i"), F.col("source").alias("s"), F.col("version").alias("v"), F.col("copies").cast("int").alias("n")
+    )
+    version = F.xxhash64(F.coalesce("text", F.lit("")))
+    here = same(F.col("doc_id"), F.col("i")) & same(F.col("source"), F.col("s")) & (version == F.col("v"))
+    taken = docs.join(copies.distinct(), here)
+    return taken.select(*[F.col(c) for c in docs.columns], F.explode(F.sequence(F.lit(1), "n")).alias("_copy")).drop("_copy")
+
+
 def _cuts(ranked: DataFrame, left: DataFrame) -> DataFrame:
     """Per source, the last document to draw as ``(rank, doc_id, version)``."""
     bound = left.withColumn("digits", F.lit(0).cast("long"))

@@ -7,39 +7,48 @@ written before the next one reads it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postscope.llm import decontamination, mixing, near_copies, toxicity
-from postscope.llm.common import same, written
+from postscope.llm.common import written
 from postscope.llm.jobs import encoded
 
 
+def _key() -> Column:
+    """Tells rows apart that share an id or have none; equal rows fare alike."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(_key().alias("doc_id"), "text")
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    return docs.join(rejected.select(F.col("doc_id").alias("rejected")).distinct(), _key() == F.col("rejected"), "left_anti")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a model trained on the labels does not reject."""
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    rejected = toxicity.score(docs, model).where("score >= 0.5").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, toxicity.score(_keyed(docs), model).where("score >= 0.5"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies.  Rows that share an id are one
+    document; rows without an id stay."""
     dropped = near_copies.near_copies(docs).where("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that hold no benchmark item."""
-    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = decontamination.contaminated(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, decontamination.contaminated(_keyed(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The weighted mix: each document as often as the mix takes it."""
-    copies = mixing.mix(docs).select(F.col("doc_id").alias("id"), F.col("copies").cast("int").alias("copies")).distinct()
-    repeated = docs.join(copies, same(F.col("doc_id"), F.col("id"))).where("copies > 0")
-    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    return mixing.take_copies(docs, mixing.mix(docs))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

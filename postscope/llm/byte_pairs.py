@@ -30,7 +30,7 @@ from .common import list_column, row_ranges
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _NONE, _END = np.int32(2**31 - 2), np.int32(2**31 - 1)  # no such pair; end of a word
-_REMEMBERED = 150_000
+_REMEMBERED = 250_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -147,11 +147,12 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(definition.value)
         for batch in batches:
-            for start, end in row_ranges(batch.column(1), 2 << 20):
+            for start, end in row_ranges(batch.column(1)):
                 rows = batch.slice(start, end - start)
                 ids = vocabulary.encode([t or "" for t in rows.column(1).to_pylist()])
                 column = list_column(np.frombuffer(b"".join(ids), np.int32), [len(x) // 4 for x in ids])
                 yield pa.RecordBatch.from_arrays([rows.column(0), column], ["doc_id", "ids"])
+            pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids array<int>")
 

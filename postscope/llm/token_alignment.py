@@ -37,7 +37,6 @@ _PIECE = 1 << 16
 #: The most id pairs whose counts are sent to every task, 17 bytes each.
 FREQUENT = 1 << 19
 _TOKENS = 1 << 18
-_REMEMBERED = 150_000
 _LOOSE = re.compile(r" (?=\s|\Z)|\A ")
 
 
@@ -102,13 +101,6 @@ class Tokenizers:
 
         # Both sides treat a word and the space before it alike wherever it stands.
         self.by_word = not any("▁" in n.lstrip("▁") for n in names)
-        self.known: tuple[dict[str, bytes], ...] = ({}, {})
-        self.changed: set[str] = set()  # words that a side doesn't give back
-
-    def forget(self) -> None:
-        """Give back the memory of the words seen so far."""
-        self.known, self.changed = ({}, {}), set()
-        self.a.forget()
 
     def _encode(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
         a = self.a.encode([" " + t for t in texts], special=False)
@@ -131,22 +123,19 @@ class Tokenizers:
         """Both sides' ids of each text, as 32-bit integers; none where a side
         doesn't give the bytes of the text after a space.
 
-        The ids of words are remembered; texts with spaces in a row, at either end
-        or before other white space are encoded whole."""
+        Each different word is encoded once; texts with spaces in a row, at either
+        end or before other white space are encoded whole."""
         split = [t.split(" ") if t and self.by_word and not _LOOSE.search(t) else [] for t in texts]
-        if len(self.known[0]) > _REMEMBERED:
-            self.forget()
-        new = list(set().union(*split) - self.known[0].keys())
-        for known, ids in zip(self.known, self._encode(new), strict=True):
-            known.update(zip(new, ids, strict=True))
-        self.changed |= {w for w in new if not self.known[0][w]}
-        sides = tuple([b"".join(map(k.__getitem__, words)) for words in split] for k in self.known)
+        words = list(set().union(*split))
+        known = [dict(zip(words, ids, strict=True)) for ids in self._encode(words)]
+        changed = {w for w, ids in known[0].items() if not ids}  # words that a side doesn't give back
+        sides = tuple([b"".join(map(k.__getitem__, words)) for words in split] for k in known)
         whole = [k for k, t in enumerate(texts) if t and not split[k]]
         for side, ids in zip(sides, self._encode([texts[k] for k in whole]), strict=True):
             for k, found in zip(whole, ids, strict=True):
                 side[k] = found
         for k, words in enumerate(split):
-            if not self.changed.isdisjoint(words):
+            if changed and not changed.isdisjoint(words):
                 sides[0][k] = sides[1][k] = b""
         return sides
 
@@ -215,11 +204,12 @@ class Alignment:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokenizers = _tokenizers(*stated.value)
             for batch in batches:
-                for start, end in row_ranges(batch.column(2), 2 << 20):
+                for start, end in row_ranges(batch.column(2)):
                     rows = batch.slice(start, end - start)
                     sides = tokenizers.encode(rows.column(2).to_pylist())
                     columns = [list_column(np.frombuffer(b"".join(s), np.int32), [len(x) // 4 for x in s]) for s in sides]
                     yield pa.RecordBatch.from_arrays([*rows.columns[:2], *columns], ["row", "doc_id", "a", "b"])
+                pa.default_memory_pool().release_unused()
 
         #: ``row, doc_id, a, b``: the ids of both sides.
         self.tokens = written(
@@ -234,11 +224,12 @@ class Alignment:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokenizers = _tokenizers(*stated.value)
-            tokenizers.forget()  # texts are encoded by now
+            tokenizers.a.forget()  # texts are encoded by now
             for batch in batches:
                 for start, end in row_ranges(batch.column(2), _TOKENS):
                     rows = batch.slice(start, end - start)
                     yield from emit(tokenizers, rows, Aligned(tokenizers, rows))
+                pa.default_memory_pool().release_unused()
 
         return self.tokens.mapInArrow(run, schema)
 

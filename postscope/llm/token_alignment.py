@@ -31,12 +31,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from .byte_pairs import BytePairs
-from .common import list_column, row_ranges, written
+from .common import row_ranges, written
 
 _PIECE = 1 << 16
 #: The most id pairs whose counts are sent to every task, 17 bytes each.
 FREQUENT = 1 << 19
-_TOKENS = 1 << 18
+_ID_BYTES = 1 << 19  # of one side's ids, aligned at a time
 _LOOSE = re.compile(r" (?=\s|\Z)|\A ")
 
 
@@ -99,6 +99,7 @@ class Tokenizers:
         n_a, n_b = len(self.a_sizes), len(self.b_sizes)
         self.names = [f"{k}{c}" for n, marks in ((n_a, ",|"), (n_b, ",;")) for c in marks for k in range(n)]
 
+        self.dtype = np.dtype("<u2" if max(n_a, n_b) <= 1 << 16 else "<u4")
         # Both sides treat a word and the space before it alike wherever it stands.
         self.by_word = not any("▁" in n.lstrip("▁") for n in names)
 
@@ -140,13 +141,26 @@ class Tokenizers:
         return sides
 
 
+def _id_column(ids: list[bytes], dtype: np.dtype) -> pa.Array:
+    """Lists of 32-bit ids as binary values of ``dtype``."""
+    ends = np.cumsum([0, *map(len, ids)]) // 4 * dtype.itemsize
+    data = np.frombuffer(b"".join(ids), np.int32).astype(dtype)
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+
+
+def _read_ids(column: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a column, one row's after another's, and where each row begins."""
+    _, offsets, data = column.buffers()
+    at = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
+    ids = np.frombuffer(data or b"", np.uint8)[at[0] : at[-1]].view(dtype).astype(np.int32)
+    return ids, (at - at[0]) // dtype.itemsize
+
+
 class Aligned:
     """The links of a range of documents, from their ids."""
 
     def __init__(self, tokenizers: Tokenizers, rows: pa.RecordBatch) -> None:
-        lists = [rows.column(k) for k in (2, 3)]
-        self.a, self.b = (x.flatten().to_numpy() for x in lists)
-        self.a_at, self.b_at = (x.offsets.to_numpy().astype(np.int64) - x.offsets[0].as_py() for x in lists)
+        (self.a, self.a_at), (self.b, self.b_at) = (_read_ids(rows.column(k), tokenizers.dtype) for k in (2, 3))
         ends = np.cumsum(tokenizers.a_sizes[self.a]), np.cumsum(tokenizers.b_sizes[self.b])
         self.links = align(*ends)
         self.at = np.searchsorted(self.links.a, self.a_at)  # each document's first link
@@ -207,15 +221,16 @@ class Alignment:
                 for start, end in row_ranges(batch.column(2)):
                     rows = batch.slice(start, end - start)
                     sides = tokenizers.encode(rows.column(2).to_pylist())
-                    columns = [list_column(np.frombuffer(b"".join(s), np.int32), [len(x) // 4 for x in s]) for s in sides]
+                    columns = [_id_column(ids, tokenizers.dtype) for ids in sides]
                     yield pa.RecordBatch.from_arrays([*rows.columns[:2], *columns], ["row", "doc_id", "a", "b"])
                 pa.default_memory_pool().release_unused()
 
-        #: ``row, doc_id, a, b``: the ids of both sides.
+        #: ``row, doc_id, a, b``: the ids of both sides, as little-endian integers of
+        #: 16 bits if both vocabularies allow, else 32.
         self.tokens = written(
             docs.select(
                 F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text"
-            ).mapInArrow(run, "row long, doc_id long, a array<int>, b array<int>"),
+            ).mapInArrow(run, "row long, doc_id long, a binary, b binary"),
             "tokens",
         )
 
@@ -226,7 +241,7 @@ class Alignment:
             tokenizers = _tokenizers(*stated.value)
             tokenizers.a.forget()  # texts are encoded by now
             for batch in batches:
-                for start, end in row_ranges(batch.column(2), _TOKENS):
+                for start, end in row_ranges(batch.column(2), _ID_BYTES):
                     rows = batch.slice(start, end - start)
                     yield from emit(tokenizers, rows, Aligned(tokenizers, rows))
                 pa.default_memory_pool().release_unused()

@@ -10,8 +10,9 @@ Groups of copies stay cheap at any size.  Documents with equal sets are one
 node.  In a bucket, all are first compared with a few pivots and linked groups
 are merged.  Documents of a bucket that are still in different groups are then
 compared with each other, unless the shingles that occur in no other such
-document are too many for any link or long sketches differ too much.  So no link is lost, and neither a family
-of copies nor the looser versions around it are expanded into their pairs."""
+document are too many for any link or long sketches differ too much; a pair is
+made only in the first bucket that it shares.  So no link is lost, and a family
+of copies is not expanded into its pairs."""
 
 from __future__ import annotations
 
@@ -178,6 +179,16 @@ def _may_link(percent: int) -> Column:
     return ((100 + percent) * share >= percent * (F.col("n_shingles") + F.col("other_n_shingles"))) & (apart <= most)
 
 
+def _short(key: Column) -> Column:
+    """The upper half of a bucket's key."""
+    return F.shiftright(key, 32).cast("int")
+
+
+def _first_shared() -> Column:
+    """Whether ``key`` is the first bucket that a node and another share."""
+    return F.get(F.array_intersect("short_keys", "other_short_keys"), F.lit(0)) == _short(F.col("key"))
+
+
 def _others(nodes: DataFrame) -> DataFrame:
     return nodes.select([F.col(c).alias(c if c == "key" else f"other_{c}") for c in nodes.columns])
 
@@ -205,7 +216,7 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     # An id with several texts is a node with several sets, linked with whatever any
     # of them is a copy of.
     chosen = usable.join(classes, "digest").where("doc_id = id").dropDuplicates(["id", "digest"])
-    nodes = chosen.select("id", "n_shingles", "sketch")
+    nodes = chosen.select("id", "n_shingles", "sketch", "bands")
     node_ids = classes.select(F.col("id").alias("node")).distinct()
     several_texts = usable.groupBy("doc_id").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a < b")
     shared_ids = (
@@ -257,7 +268,8 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     linkable = written(
         _common_shingles(nodes.join(apart.select("id").distinct(), "id"), plain)
         .where(100 * F.col("n_common") >= percent * F.col("n_shingles"))
-        .drop("sketch"),
+        .withColumn("short_keys", F.transform("bands", _short))
+        .drop("sketch", "bands"),
         "linkable",
     )
     sketched = plain.join(linkable.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
@@ -266,7 +278,7 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     rest = written(
         apart.join(_others(apart), "key")
         .where((F.col("id") > F.col("other_id")) & (F.col("component") != F.col("other_component")))
-        .where(_may_link(percent))
+        .where(_may_link(percent) & _first_shared())
         .select(F.col("id").alias("src"), F.col("other_id").alias("dst"))
         .distinct()
         .join(tried, ["src", "dst"], "left_anti"),

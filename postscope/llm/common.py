@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import work_dir
+from .files import store
 
 #: Characters that separate words: space, tab, line feed, vertical tab, form
 #: feed and carriage return.
@@ -34,6 +36,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def briefly_written(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``written``, but the files go at the end of the ``with`` block: for a
+    large step that only the next written step reads."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    yield df.sparkSession.read.schema(df.schema).parquet(path)
+    files, folder = store(path)
+    files.delete_dir(folder)
+
+
 def same(left: Column, right: Column) -> Column:
     """Equality in which two nulls are equal."""
     return left.eqNullSafe(right)

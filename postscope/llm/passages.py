@@ -20,12 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import same, written
+from .common import briefly_written, same, written
 from .fm_index import FMIndex
 from .hashing import FACTOR, MIX, rolling, word_hashes
 
 WINDOW = 20
-_RUN = 4
+#: Words of an anchor: shorter runs recur by chance, and more so in a larger corpus.
+_RUN = 8
 #: The most versions of a passage that one shard indexes.
 _INDEXED = 1000
 _CUTS = "doc_id long, version long, start int, end int"
@@ -172,13 +173,11 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("version"), "text"
     )
-    segments = written(
-        docs.mapInArrow(_find_segments, "doc_id long, version long, anchor long, digest long, start int, count int"),
-        "segments",
-    )
-    # An anchor that occurs once has no copies; most do.
-    often = segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    segments = written(segments.join(often, "anchor"), "repeated")
+    found = docs.mapInArrow(_find_segments, "doc_id long, version long, anchor long, digest long, start int, count int")
+    with briefly_written(found, "segments") as every:
+        # An anchor that occurs once has no copies; most do.
+        often = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+        segments = written(every.join(often, "anchor"), "repeated")
     place = F.struct("doc_id", "version", "start", "count")
     # One representative for each content, the earliest.
     first = written(

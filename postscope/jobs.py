@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import activity, approximate, daily, discussions, drops, emojis, mentions, network, sessions, suggest
+from .plans import activity, approximate, bursts, daily, discussions, drops, emojis, mentions, network, sessions, suggest
 from .session import work_dir
 from .sources.posts import read_emoji_names, read_post_lines, read_posts
 
@@ -297,6 +297,14 @@ def mention_triangles(spark: SparkSession, folder: str) -> DataFrame:
     return network.mention_triangles(read_posts(spark, folder))
 
 
+def mention_cores(spark: SparkSession, folder: str) -> DataFrame:
+    return network.mention_cores(read_posts(spark, folder))
+
+
+def mention_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    return bursts.mention_bursts(read_posts(spark, folder))
+
+
 def daily_report(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the nightly report to a new working folder and read it."""
     out = work_dir(spark, "daily")

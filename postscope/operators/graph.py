@@ -1,6 +1,7 @@
-"""Iterative graph algorithms on DataFrames: PageRank and connected components.
+"""Iterative graph algorithms on DataFrames: PageRank, connected components and
+core numbers.
 
-Both run as a loop of joins and aggregations on the cluster; the driver only
+All run as a loop of joins and aggregations on the cluster; the driver only
 holds a few scalars per iteration (the dangling mass, the largest change).
 Each iteration's result is checkpointed to the shared checkpoint folder,
 which cuts the lineage (the plan does not grow with the number of
@@ -10,10 +11,10 @@ iteration instead of from the start.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root, work_dir
+from ..session import checkpoint_root, work_dir, written
 
 
 def pagerank(
@@ -135,3 +136,25 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return nodes.join(links.withColumnRenamed("a", "node"), "node", "left").select(
         "node", F.coalesce("b", "node").alias("component")
     )
+
+
+def core_numbers(links: DataFrame) -> DataFrame:
+    """How deep in the graph's dense core each node lies: ``node, links, core``.
+
+    ``links`` has each pair ``(a, b)`` of different linked nodes once.  ``core`` is
+    the greatest k for which a group of nodes with at least k links each among
+    themselves holds the node.
+
+    Every node starts with its number of links and then takes, in each round, the
+    greatest k for which k neighbours have at least k, until nothing changes.  A
+    hub's neighbours are counted by value inside tasks, never gathered."""
+    both = written(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "links")
+    degrees = written(both.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("links")), "degrees")
+    state, before = degrees.select("node", F.col("links").alias("core")), None
+    while (total := state.agg(F.sum("core")).first()[0]) != before:
+        before = total
+        levels = both.join(state.withColumnRenamed("node", "b"), "b").groupBy("a", "core").agg(F.count(F.lit(1)).alias("n"))
+        at_least = F.sum("n").over(Window.partitionBy("a").orderBy(F.desc("core")))
+        reached = levels.withColumn("core", F.least("core", at_least))
+        state = written(reached.groupBy(F.col("a").alias("node")).agg(F.max("core").alias("core")), "cores")
+    return degrees.join(state, "node").select("node", "links", F.col("core").cast("int").alias("core"))

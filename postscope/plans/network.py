@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import sqltext
-from ..operators.graph import connected_components, pagerank
+from ..operators.graph import connected_components, core_numbers, pagerank
 from ..session import checkpoint_root, written
 from .mentions import mention_edges, mention_rows
 
@@ -79,6 +79,15 @@ def mention_triangles(posts: DataFrame) -> DataFrame:
     return closed.select(*[names[k].alias(f"username_{c}") for k, c in enumerate("abc")], (F.col("two") + F.col("n")).alias("mentions"))
 
 
+def mention_cores(posts: DataFrame) -> DataFrame:
+    """Every account that mentions another or is mentioned by one, with the number
+    of accounts it is linked with and its depth in the core of the network:
+    ``username, links, core``."""
+    sent = mention_edges(posts).where("author is not null and author != username")
+    links = sent.select(F.least("author", "username").alias("a"), F.greatest("author", "username").alias("b")).distinct()
+    return core_numbers(links).withColumnRenamed("node", "username")
+
+
 # The triangles in DuckDB SQL over ``posts``.
 MENTION_TRIANGLES_SQL = (
     'WITH m AS (SELECT "user".username AS s, unnest(' + sqltext.mentions("content") + ") AS t FROM posts), "

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import activity, approximate, bursts, daily, discussions, drops, emojis, mentions, network, sessions, suggest
+from .plans import activity, approximate, bursts, daily, discussions, drops, emojis, mentions, network, rules, sessions, suggest
 from .session import work_dir
-from .sources.posts import read_emoji_names, read_post_lines, read_posts
+from .sources.posts import read_emoji_names, read_post_lines, read_posts, read_topic_posts
 
 
 # Busiest days and authors
@@ -305,6 +305,10 @@ def mention_bursts(spark: SparkSession, folder: str) -> DataFrame:
     return bursts.mention_bursts(read_posts(spark, folder))
 
 
+def topic_emoji_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return rules.topic_emoji_rules(read_topic_posts(spark, folder))
+
+
 def daily_report(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the nightly report to a new working folder and read it."""
     out = work_dir(spark, "daily")

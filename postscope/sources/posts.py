@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 POSTS = "posts"
 POST_LINES = "post_lines"
 EMOJI_NAMES = "emoji_names"
+TOPIC_POSTS = "topic_posts"
 
 
 # The captured posts table as DDL, declared for stream sources (which never
@@ -44,3 +45,7 @@ def read_post_lines(spark: SparkSession, folder: str) -> DataFrame:
 def read_emoji_names(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, EMOJI_NAMES)
 
+
+
+def read_topic_posts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, TOPIC_POSTS)

@@ -9,7 +9,7 @@ import math
 
 import duckdb
 
-TABLES = ("posts", "post_lines", "emoji_names")
+TABLES = ("posts", "post_lines", "emoji_names", "topic_posts")
 
 
 def duck_rows(folder: str, sql: str) -> list[tuple]:

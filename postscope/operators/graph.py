@@ -147,14 +147,32 @@ def core_numbers(links: DataFrame) -> DataFrame:
 
     Every node starts with its number of links and then takes, in each round, the
     greatest k for which k neighbours have at least k, until nothing changes.  A
-    hub's neighbours are counted by value inside tasks, never gathered."""
-    both = written(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "links")
-    degrees = written(both.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("links")), "degrees")
-    state, before = degrees.select("node", F.col("links").alias("core")), None
+    hub's neighbours are counted by value inside tasks, never gathered.
+
+    The links are dealt out by neighbour once; a round moves only the nodes' values
+    and the counts, as numbers, and sends no table through the driver."""
+    spark = links.sparkSession
+    checkpoint_root(spark)
+    links = written(links.select("a", "b"), "links")
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"))
+    nodes = written(
+        ends.groupBy("node").agg(F.count(F.lit(1)).alias("links")).withColumn("id", F.monotonically_increasing_id()), "nodes"
+    )
+    first, second = nodes.select(F.col("node").alias("a"), F.col("id").alias("i")), nodes.select(F.col("node").alias("b"), F.col("id").alias("j"))
+    numbered = links.join(first.hint("merge"), "a").join(second.hint("merge"), "b")
+    both = (
+        numbered.select(F.explode(F.array(F.struct("i", "j"), F.struct(F.col("j").alias("i"), F.col("i").alias("j")))).alias("link"))
+        .select("link.i", "link.j")
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "j")
+        .sortWithinPartitions("j")
+        .checkpoint()
+    )
+    state, before = nodes.select("id", F.col("links").alias("core")), None
     while (total := state.agg(F.sum("core")).first()[0]) != before:
         before = total
-        levels = both.join(state.withColumnRenamed("node", "b"), "b").groupBy("a", "core").agg(F.count(F.lit(1)).alias("n"))
-        at_least = F.sum("n").over(Window.partitionBy("a").orderBy(F.desc("core")))
+        near = both.join(state.withColumnRenamed("id", "j").hint("merge"), "j")
+        levels = near.groupBy("i", "core").agg(F.count(F.lit(1)).alias("n"))
+        at_least = F.sum("n").over(Window.partitionBy("i").orderBy(F.desc("core")))
         reached = levels.withColumn("core", F.least("core", at_least))
-        state = written(reached.groupBy(F.col("a").alias("node")).agg(F.max("core").alias("core")), "cores")
-    return degrees.join(state, "node").select("node", "links", F.col("core").cast("int").alias("core"))
+        state = written(reached.groupBy(F.col("i").alias("id")).agg(F.max("core").alias("core")), "cores")
+    return nodes.join(state.hint("merge"), "id").select("node", "links", F.col("core").cast("int").alias("core"))

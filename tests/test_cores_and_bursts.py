@@ -9,6 +9,7 @@ import random
 
 import pytest
 
+from postscope.operators import graph
 from postscope.operators.graph import core_numbers
 from postscope.plans import bursts, network
 
@@ -39,6 +40,20 @@ def test_cores_equal_peeling(spark):
     assert got == _peeled(links)
 
 
+def test_cores_send_no_table_through_the_driver(spark, monkeypatch):
+    plans, write = [], graph.written
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(graph, "written", noted)
+    cores = core_numbers(spark.createDataFrame([(1, 2), (2, 3), (1, 3), (3, 4)], "a long, b long"))
+    plans.append(cores._jdf.queryExecution().executedPlan().toString())
+    assert {tuple(r) for r in cores.collect()} == {(1, 2, 2), (2, 2, 2), (3, 3, 2), (4, 1, 1)}
+    assert sum("Join" in p for p in plans) > 1 and not any("Broadcast" in p for p in plans)
+
+
 def test_accounts_are_linked_once_and_not_with_themselves(spark):
     # Made-up posts.
     said = [("ann", "@bob @bob @ann"), ("bob", "@ann @cat"), ("cat", "@ann"), ("hub", "@ann"), (None, "@dan"), ("eve", "@eve"), ("fay", None)]

@@ -240,6 +240,10 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
         .select("key", F.col("any").bitwiseXOR(flip).alias("any"), "n")
     )
     shared = written(buckets.join(several, "key"), "shared")
+    # Only documents that share a bucket are looked at again: their texts are picked
+    # out once, and no later step moves the others.
+    met = shared.select(F.col("id").alias("doc_id")).distinct()
+    texts = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(met, "doc_id", "left_semi"), "texts")
     company = shared.groupBy("id").agg(F.sum("n").alias("company"))
     central = (
         shared.join(company, "id").groupBy("key").agg(F.max(F.struct("company", "id")).alias("most"))
@@ -256,23 +260,22 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
         "tried",
     )
     candidates = tried.select(F.col("src").alias("doc_id")).union(tried.select("dst")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(candidates, "doc_id", "left_semi")
-    links = written(_links(tried, texts, percent).unionByName(shared_ids), "links")
+    compared = texts.join(candidates, "doc_id", "left_semi")
+    links = written(_links(tried, compared, percent).unionByName(shared_ids), "links")
     groups = written(connected_components(node_ids, links), "groups")
 
     # What the pivots left apart: pairs of a bucket that are in different groups.
     placed = shared.join(groups.withColumnRenamed("node", "id"), "id").select("key", "id", "component")
     mixed = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
     apart = written(placed.join(mixed.select("key"), "key"), "apart")
-    plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     linkable = written(
-        _common_shingles(nodes.join(apart.select("id").distinct(), "id"), plain)
+        _common_shingles(nodes.join(apart.select("id").distinct(), "id"), texts)
         .where(100 * F.col("n_common") >= percent * F.col("n_shingles"))
         .withColumn("short_keys", F.transform("bands", _short))
         .drop("sketch", "bands"),
         "linkable",
     )
-    sketched = plain.join(linkable.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sketched = texts.join(linkable.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sketches = sketched.mapInArrow(_long_sketch, "id long, long_sketch array<long>")
     apart = written(apart.join(linkable.join(sketches, "id"), "id"), "apart")
     rest = written(
@@ -284,7 +287,7 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
         .join(tried, ["src", "dst"], "left_anti"),
         "rest",
     )
-    more = written(_links(rest, plain, percent), "links")
+    more = written(_links(rest, texts, percent), "links")
     if not more.isEmpty():
         merged = more.union(groups.select("node", "component"))
         groups = connected_components(node_ids, merged)

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from postscope.llm import lines, mixing, near_copies, passages, quality
@@ -14,6 +15,22 @@ from postscope.llm import lines, mixing, near_copies, passages, quality
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
+@pytest.fixture
+def counted(spark):
+    """Makes documents that count how many of their rows are read.  No table is
+    small enough for a broadcast, as in a large corpus."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield lambda rows: spark.createDataFrame(rows, "doc_id long, text string").mapInArrow(count, "doc_id long, text string"), read
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_shared_lines(spark, docs, no_docs):
     few = spark.createDataFrame(
         [(1, "Home \nown"), (2, " home\n\nHOME"), (3, None), (4, "")], "doc_id long, text string"
@@ -85,6 +102,15 @@ def test_near_copies_equal_all_pairs_compared(spark):
     assert len(got) == len(rows) and all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
 
 
+def test_near_copies_read_all_texts_twice(counted):
+    # Made-up documents: groups of three that share most of their words.
+    docs, read = counted
+    rows = [(k, " ".join(f"w{k // 3}x{i}" for i in range(80)) + f" own{k}" * (k % 3)) for k in range(90)]
+    got = near_copies.near_copies(docs(rows)).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in got} == {(k, k - k % 3) for k in range(90)}
+    assert read.value == 2 * len(rows)
+
+
 def test_repeated_passages(docs, odd_rows, no_docs):
     got = Counter((r["doc_id"], r["text"], r["n_removed"]) for r in passages.drop_repeated_passages(docs).collect())
     seen, want, done = set(), Counter(), {}

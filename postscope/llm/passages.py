@@ -208,11 +208,12 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     )
     # Few anchors are crowded: written, their small size is known and saves shuffles.
     crowded = written(several.where(F.col("versions") > _INDEXED), "crowded")
-    windows = written(
-        texts(written(wanted(crowded), "crowded-texts")).mapInArrow(
-            _read_windows, "doc_id long, version long, anchor long, start int, window long"
-        ),
-        "windows",
+    # Dealt out before their two uses, the windows are read once, and from the same
+    # shuffled texts as the versions and the final cut.
+    windows = (
+        texts(written(wanted(crowded), "crowded-texts"))
+        .mapInArrow(_read_windows, "doc_id long, version long, anchor long, start int, window long")
+        .repartition(shards, "doc_id", "start")
     )
     spot = F.struct("doc_id", "version", "start")
     earliest = windows.groupBy("anchor", "window").agg(F.min(spot).alias("earliest"), F.count(F.lit(1)).alias("n"))

@@ -145,3 +145,13 @@ def test_a_phrase_in_very_many_documents_is_not_indexed_in_one_task(spark, monke
     # The first document keeps all; the last hundred also repeat an earlier ending.
     want = {k: f"a{k} b{k}" + ("" if k >= 1100 else f" c{k} d{k}") for k in range(1, 1200)} | {0: rows[0][1]}
     assert {r["doc_id"]: r["text"] for r in got} == want
+
+
+def test_repeated_passages_read_all_texts_twice(counted, monkeypatch):
+    # Made-up notices with a number before and a name behind, some of them repeated.
+    docs, read = counted
+    monkeypatch.setattr(passages, "_INDEXED", 10)
+    rows = [(k, f"a{k} b{k} " + " ".join(f"n{k % 2 * k // 9}x{i}" for i in range(24)) + f" c{k} d{k}") for k in range(90)]
+    got = passages.drop_repeated_passages(docs(rows)).collect()
+    assert sum(r["n_removed"] for r in got) == 24 * (90 - len({k % 2 * k // 9 for k in range(90)}))
+    assert read.value == 2 * len(rows)

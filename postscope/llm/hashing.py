near_duplicates: word hashes and signatures take less CPU time

Symptom: most of the time of near_duplicates went into Python, which hashes each text's words, sorts its shingles and computes 288 signature coordinates.
Evidence: on 0.51 GB of documents Python took 402 CPU seconds a GB, the JVM 175 and GC 6. In a profile, a store of known word hashes cost more than hashing each word, np.unique took 7 times as long as a sort, and the signature's arrays didn't fit a core's cache.
Fix: words are hashed directly, shingles sorted and compared with their neighbours, and signatures computed in blocks that stay in the cache, with one product less for each rank. All hashes, signatures and results are the same as before.
Effect: at 0.6 GB of input CPU 1261 -> 892 s, shuffle 1.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.53 GB, longest task 39 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 9629 -> 6338 s, shuffle 30.91 -> 30.91 GB, spill 0.21 -> 0.00 GB, read 25.14 -> 25.14 GB, longest task 178 -> 107 s, peak JVM execution memory of a task 950 -> 1040 MB; with hot keys, at 0.6 GB of input CPU 4878 -> 4922 s, shuffle 1.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 404 -> 470 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -9,22 +9,10 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
-class _Known(dict):
-    """64-bit hashes of words, computed once for each while memory is bounded."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 200_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_known = _Known()
-
-
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """One 64-bit hash per word."""
-    return np.fromiter(map(_known.__getitem__, words), np.uint64, len(words))
+    digests = b"".join(map(xxhash.xxh3_64_digest, words))  # each is eight bytes, the highest first
+    return np.frombuffer(digests, ">u8").astype(np.uint64)
 
 
 def rolling(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -36,3 +24,11 @@ def rolling(hashes: np.ndarray, size: int) -> np.ndarray:
         rolled = rolled * FACTOR + hashes[k : len(rolled) + k]
         rolled ^= rolled >> np.uint64(29)
     return rolled * MIX
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The distinct hashes in ascending order."""
+    ordered = np.sort(hashes)
+    first = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=first[1:])
+    return ordered[first]

@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from .common import written
-from .hashing import FACTOR, MIX, rolling, word_hashes
+from .common import list_column, written
+from .hashing import FACTOR, MIX, distinct, rolling, word_hashes
 
 SHINGLE = 5
 #: Bands and coordinates a band: a pair at 0.75 is missed once in 12,000.
@@ -40,7 +40,8 @@ PLANES, WORDS, MOST_APART = 4, 4, 95
 #: in ten million; few pairs below 0.67 stay under it.
 LONG_WORDS, LONG_MOST_APART = 32, 334
 
-_BLOCK = 1 << 13
+#: Ranks computed at once: few enough to stay in a core's cache.
+_BLOCK = 1 << 16
 _PIVOTS = 4
 
 
@@ -50,49 +51,59 @@ def shingles(text: str | None) -> np.ndarray:
     Words are separated by ASCII white space and A-Z lower-cased.  Fewer than
     five words are one shingle; a null or blank text has none."""
     words = (text or "").encode().lower().split()
-    return np.unique(rolling(word_hashes(words), min(SHINGLE, len(words))))
+    return distinct(rolling(word_hashes(words), min(SHINGLE, len(words))))
 
 
 def signature(hashes: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
     """The ``size`` coordinates of a set of shingles."""
-    place = (hashes ^ (hashes >> np.uint64(32))).astype(np.uint32)  # first permutation's circle
-    turns = np.arange(size, dtype=np.uint32)[:, None]
+    place = (hashes ^ (hashes >> np.uint64(32))).astype(np.uint32)[:, None]  # first permutation's circle
+    turns = np.arange(size, dtype=np.uint32)
+    # The second permutation: each step can be undone, so no two places tie.  It
+    # begins with a product, taken here of places and turns before they are added.
+    place, turns = place * np.uint32(0x85EBCA6B), turns * np.uint32(0x85EBCA6B)
     lowest = np.full(size, np.iinfo(np.uint32).max, np.uint32)
-    for at in range(0, len(place), _BLOCK):
-        rank = place[None, at : at + _BLOCK] + turns
-        # The second permutation: each step can be undone, so no two places tie.
-        rank *= np.uint32(0x85EBCA6B)
+    step = _BLOCK // size
+    for at in range(0, len(place), step):
+        rank = place[at : at + step] + turns
         rank ^= rank >> np.uint32(15)
         rank *= np.uint32(0xC2B2AE35)
         rank ^= rank >> np.uint32(16)
-        np.minimum(lowest, rank.min(axis=1), out=lowest)
+        np.minimum(lowest, rank.min(axis=0), out=lowest)
     return lowest
 
 
 def _band_keys(coordinates: np.ndarray) -> np.ndarray:
+    """The bucket keys of signatures, one row each."""
     keys = np.arange(BANDS, dtype=np.uint64)
-    for row in coordinates.reshape(BANDS, ROWS).T:
-        keys = (keys * FACTOR + row) * MIX
+    for row in range(ROWS):
+        keys = (keys * FACTOR + coordinates[:, row::ROWS]) * MIX
         keys ^= keys >> np.uint64(31)
     return keys.view(np.int64)
 
 
-def _sketch(coordinates: np.ndarray) -> np.ndarray:
-    planes = (coordinates[: 64 * WORDS] >> np.arange(PLANES, dtype=np.uint32)[:, None]) & 1
-    return np.packbits(planes.astype(bool)).view(np.int64)
+def _sketches(coordinates: np.ndarray) -> np.ndarray:
+    planes = [coordinates[:, : 64 * WORDS] >> np.uint32(k) & np.uint32(1) for k in range(PLANES)]
+    return np.hstack([np.packbits(plane.astype(bool), axis=1) for plane in planes]).view(np.int64)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [shingles(text) for text in batch.column(1).to_pylist()]
-        signatures, none = [signature(s) if len(s) else None for s in sets], np.zeros(0, np.int64)
+        sizes, digests, signatures = [], [], []
+        for text in batch.column(1).to_pylist():
+            found = shingles(text)
+            sizes.append(len(found))
+            digests.append(xxhash.xxh3_128_digest(found.tobytes()))
+            if len(found):
+                signatures.append(signature(found))
+        coordinates = np.array(signatures, np.uint32).reshape(-1, BANDS * ROWS)
+        some = np.array(sizes) > 0  # a document without words has no signature
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0),
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                pa.array([_band_keys(s) if s is not None else none for s in signatures], pa.list_(pa.int64())),
-                pa.array([_sketch(s) if s is not None else none for s in signatures], pa.list_(pa.int64())),
+                pa.array(sizes, pa.int64()),
+                pa.array(digests, pa.binary()),
+                list_column(_band_keys(coordinates).ravel(), BANDS * some),
+                list_column(_sketches(coordinates).ravel(), PLANES * WORDS * some),
             ],
             ["doc_id", "n_shingles", "digest", "bands", "sketch"],
         )

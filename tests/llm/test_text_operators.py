@@ -5,8 +5,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +80,31 @@ def test_near_copies_of_odd_rows(docs, no_docs):
     assert near_copies.near_copies(no_docs).count() == 0
 
 
+def test_signature_of_a_long_text_is_exact_and_made_in_small_pieces():
+    hashes = np.random.default_rng(7).integers(0, 1 << 64, 20_000, np.uint64)
+    tracemalloc.start()
+    got = near_copies.signature(hashes)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 2_000_000
+    places = [(h ^ h >> 32) % (1 << 32) for h in hashes.tolist()]
+    for turn in (0, 1, 287):
+        ranks = [(p + turn) * 0x85EBCA6B % (1 << 32) for p in places]
+        ranks = [(r ^ r >> 15) * 0xC2B2AE35 % (1 << 32) for r in ranks]
+        assert got[turn] == min(r ^ r >> 16 for r in ranks)
+
+
+def test_texts_without_words_have_no_buckets_beside_others():
+    texts = [None, "one two", "", " \t\n", "One  TWO", "a b c d e f a b c d e"]
+    batch = pa.RecordBatch.from_arrays([pa.array([1, None, 3, 4, 5, 6]), pa.array(texts)], ["doc_id", "text"])
+    described = next(near_copies._describe(iter([batch]))).to_pydict()
+    assert described["doc_id"] == [1, None, 3, 4, 5, 6] and described["n_shingles"] == [0, 1, 0, 0, 1, 6]
+    assert [len(b) for b in described["bands"]] == [0, 48, 0, 0, 48, 48]
+    assert [len(s) for s in described["sketch"]] == [0, 16, 0, 0, 16, 16]
+    for column in ("digest", "bands", "sketch"):
+        assert described[column][1] == described[column][4] != described[column][5]
+
+
 def test_near_copies_equal_all_pairs_compared(spark):
     # A made-up family: versions of one text with more and more own words, exact
     # copies of some, and an id that two versions and a stranger share.

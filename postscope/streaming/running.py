@@ -13,8 +13,8 @@ newest snapshot.
 Top-k reports are maintained incrementally.  Counts in an append-only stream
 only grow, so a key that was outside the previous top k and did not change in
 this micro-batch cannot enter it: the new top k is the top k of the previous
-snapshot overlaid with the keys this micro-batch updated.  Each micro-batch
-therefore touches only the keys it updated plus k rows, never the whole state.
+snapshot and of the keys this micro-batch updated.  Each micro-batch therefore
+touches only the keys it updated plus k rows, never the whole state.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ..functions import dates
 from ..functions.emoji import emoji_display, emoji_keys
@@ -87,23 +88,28 @@ class Snapshots:
     def __init__(self, out: str):
         self.out = out
         self.last: int | None = None
+        self.schema: StructType | None = None
 
     def previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         if self.last is not None and self.last < batch_id:
-            return spark.read.parquet(f"{self.out}/batch_id={self.last}")
+            return spark.read.schema(self.schema).parquet(f"{self.out}/batch_id={self.last}")
         return read_snapshot(spark, self.out, before=batch_id)
 
     def write(self, df: DataFrame, batch_id: int) -> DataFrame:
         write_snapshot(df, self.out, batch_id)
-        self.last = batch_id
-        return df.sparkSession.read.parquet(f"{self.out}/batch_id={batch_id}")
+        self.last, self.schema = batch_id, df.schema
+        return df.sparkSession.read.schema(df.schema).parquet(f"{self.out}/batch_id={batch_id}")
 
 
-def _overlay(prev: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """``updates`` plus the rows of ``prev`` whose keys were not updated."""
+def _latest(prev: DataFrame | None, updates: DataFrame, key: str, count: str) -> DataFrame:
+    """The latest count of each key of ``prev`` and ``updates``: counts only grow, so
+    it is the largest.
+
+    ``updates`` is read once.  Spark doesn't find its stored rows where a plan reads
+    it a second time, and would run the stateful stage again."""
     if prev is None:
         return updates
-    return updates.unionByName(prev.join(updates.select(*keys), keys, "left_anti"))
+    return updates.unionByName(prev).groupBy(key).agg(F.max(count).alias(count))
 
 
 def _start(
@@ -146,8 +152,12 @@ def _start_running_top_k(
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         prev = snapshots.previous(updates.sparkSession, batch_id)
-        merged = _overlay(prev, updates.select(key, count), [key])
-        snapshots.write(top_k(merged, k, order), batch_id)
+        top = top_k(updates.select(key, count), k, order)
+        if prev is not None:
+            # An older count of an updated key is no more than its new one, which the
+            # top of the updates holds or leaves behind k others.
+            top = top_k(_latest(prev, top, key, count), k, order)
+        snapshots.write(top, batch_id)
 
     return _start(counts, handle, checkpoint, trigger, name)
 
@@ -209,7 +219,7 @@ def start_posts_per_day(
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         prev = snapshots.previous(updates.sparkSession, batch_id)
-        snapshots.write(_overlay(prev, updates, ["day"]), batch_id)
+        snapshots.write(_latest(prev, updates, "day", "posts"), batch_id)
 
     return _start(counts, handle, checkpoint, trigger, name)
 
@@ -245,7 +255,7 @@ def start_busiest_days_top_author(
         pair_updates = updates.where(F.col("level") == 0).select(
             "day", "username", F.col("n").alias("user_posts")
         )
-        day_totals = _overlay(days_snaps.previous(spark, batch_id), day_updates, ["day"])
+        day_totals = _latest(days_snaps.previous(spark, batch_id), day_updates, "day", "day_posts")
         prev_leaders = leader_snaps.previous(spark, batch_id)
         candidates = pair_updates if prev_leaders is None else pair_updates.unionByName(prev_leaders)
         leaders = candidates.groupBy("day").agg(leader("user_posts", "username").alias("b")).select(

@@ -164,3 +164,18 @@ def test_running_top_k_with_many_ties(spark, tmp_path):
     assert [tuple(r) for r in running.read_top_emojis(spark, f"{root}/e").collect()] == [
         tuple(r) for r in emojis.top_emojis(batch_posts, k=3).collect()
     ]
+
+
+def test_each_micro_batch_updates_its_state_once(spark, tmp_path):
+    # Made-up posts: every delivery mentions the same two handles, with one emoji, on one day.
+    inbox = f"{tmp_path}/inbox"
+    for batch in range(3):
+        rows = [(k, "2022-09-01T10:00:00Z", "@a @b \U0001f64f") for k in range(batch + 1)]
+        spark.createDataFrame(rows, "id bigint, date string, content string").coalesce(1).write.parquet(f"{inbox}/b{batch}")
+    stream = running.posts_stream(spark, f"{inbox}/*/*.parquet")
+    reports = [(running.start_top_mentions, 2), (running.start_top_emojis, 1), (running.start_posts_per_day, 1)]
+    for start, keys in reports:
+        query = start(stream, f"{tmp_path}/{start.__name__}", f"{tmp_path}/{start.__name__}-ck")
+        _run(query)
+        assert [p.stateOperators[0].numRowsUpdated for p in query.recentProgress if p.numInputRows] == [keys] * 3
+    assert [tuple(r) for r in running.read_top_mentions(spark, f"{tmp_path}/start_top_mentions").collect()] == [("a", 6), ("b", 6)]
